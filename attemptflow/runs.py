@@ -1,0 +1,767 @@
+"""Every job and report, runnable against a folder of Parquet tables.
+
+Each function takes a session and the folder holding the stored tables
+(``raw_stats.parquet``, ``api_responses.parquet``, ...) and returns a
+DataFrame. Read-only reports read the folder directly. Jobs that write work
+on a fresh copy of the store made under the cluster's shared checkpoint folder
+(``spark.checkpoint.dir``), so they never change the folder they read, and
+return the tables or files they produced, read back.
+
+The default dates are the logical run dates the bundled examples use; pass
+another ``ds`` to report on another week.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from attemptflow.functions.dates import as_date, monday_of
+from attemptflow.operators import activity, api_quality, approx, quality, reconcile, reports
+from attemptflow.plans import checks, loading, reporting, transform
+from attemptflow.session import new_run_dir
+from attemptflow.sinks.constraints import ConstraintError, violations
+from attemptflow.sinks.export import (
+    read_csv,
+    snapshot_export_path,
+    summary_export_path,
+    write_single_csv,
+)
+from attemptflow.sinks.warehouse import (
+    AGG_STATS,
+    AGG_TYPE_METRICS,
+    AGG_USER_ATTEMPTS,
+    RAW_STATS,
+    Warehouse,
+)
+from attemptflow.sources.api import api_records
+from attemptflow.sources.tables import read_table
+
+
+def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_table(spark, tables_dir, name)
+
+
+def store_copy(spark: SparkSession, tables_dir: str,
+               names: tuple[str, ...] = ("raw_stats", "agg_stats", "agg_user_attempts",
+                                         "agg_type_metrics")) -> tuple[Warehouse, str]:
+    """A fresh store under the shared folder, filled from the folder's tables.
+
+    Returns the store and the run folder (exports go to ``<run>/exports``).
+    """
+    run_dir = new_run_dir(spark, "store")
+    database = "attemptflow_" + run_dir.rsplit("-", 1)[-1]
+    wh = Warehouse(spark, database, f"{run_dir}/tables")
+    for name in names:
+        spec = wh.ensure(name)
+        wh.replace_partitions(spec.name, _t(spark, tables_dir, name))
+    return wh, run_dir
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now().replace(microsecond=0)
+
+
+# -- reports over the loaded attempts ------------------------------------------
+
+# Reference SQL (DuckDB) for user_attempts at its default date.
+USER_ATTEMPTS_SQL = """
+SELECT DATE '2026-03-08' AS report_date, lti_user_id, CAST(count(*) AS INTEGER) AS attempts_count
+FROM raw_stats
+WHERE upload_period = DATE '2026-03-02'
+GROUP BY lti_user_id
+"""
+
+
+def user_attempts(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") -> DataFrame:
+    """Attempts per learner in the week of ``ds``."""
+    return reports.user_attempts(_t(spark, tables_dir, "raw_stats"), ds)
+
+
+# Reference SQL (DuckDB) for type_metrics at its default date.
+TYPE_METRICS_SQL = """
+SELECT DATE '2026-03-08' AS report_date, attempt_type,
+       avg(CASE WHEN is_correct THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS correct_ratio
+FROM raw_stats
+GROUP BY attempt_type
+"""
+
+
+def type_metrics(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") -> DataFrame:
+    """Correct ratio per attempt type over all loaded history."""
+    return reports.type_metrics(_t(spark, tables_dir, "raw_stats"), ds)
+
+
+# Reference SQL (DuckDB) for type_metrics_as_of at its default date.
+TYPE_METRICS_AS_OF_SQL = """
+SELECT DATE '2026-02-15' AS report_date, attempt_type, count(*) AS attempts,
+       avg(CASE WHEN is_correct THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS correct_ratio
+FROM raw_stats
+WHERE upload_period <= DATE '2026-02-09'
+GROUP BY attempt_type
+"""
+
+
+def type_metrics_as_of(spark: SparkSession, tables_dir: str, ds: str = "2026-02-15"
+                       ) -> DataFrame:
+    """Correct ratio per attempt type over the weeks up to the week of ``ds``."""
+    return reports.type_metrics_as_of(_t(spark, tables_dir, "raw_stats"), ds)
+
+
+# Reference SQL (DuckDB) for weekly_type_counts at its default date.
+WEEKLY_TYPE_COUNTS_SQL = """
+SELECT DATE '2026-03-08' AS report_date, attempt_type, CAST(count(*) AS INTEGER) AS attempts,
+       CAST(count(DISTINCT lti_user_id) AS INTEGER) AS learners
+FROM raw_stats
+WHERE upload_period = DATE '2026-03-02'
+GROUP BY attempt_type
+"""
+
+
+def weekly_type_counts(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") -> DataFrame:
+    """Attempts and learners per attempt type in the week of ``ds``."""
+    return reports.weekly_type_counts(_t(spark, tables_dir, "raw_stats"), ds)
+
+
+def period_summary(spark: SparkSession, tables_dir: str, ds: str = "2026-03-01") -> DataFrame:
+    """The summary row of the week of ``ds``."""
+    return reports.period_summary(_t(spark, tables_dir, "raw_stats"), ds, _now())
+
+
+def period_summary_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary rows of every loaded week."""
+    return reports.period_summary_all(_t(spark, tables_dir, "raw_stats"), _now())
+
+
+# Reference SQL (DuckDB) for weekly_active_learners.
+WEEKLY_ACTIVE_LEARNERS_SQL = """
+SELECT upload_period AS week, count(*) AS attempts, count(DISTINCT lti_user_id) AS learners,
+       count(*) FILTER (WHERE attempt_type = 'submit') AS submit_attempts,
+       count(*) FILTER (WHERE attempt_type = 'run') AS run_attempts
+FROM raw_stats
+GROUP BY upload_period
+"""
+
+
+def weekly_active_learners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.weekly_active_learners(_t(spark, tables_dir, "raw_stats"))
+
+
+# Reference SQL (DuckDB) for learner_week_matrix.
+LEARNER_WEEK_MATRIX_SQL = """
+SELECT upload_period AS week, lti_user_id, CAST(count(*) AS INTEGER) AS attempts,
+       CAST(count(*) FILTER (WHERE is_correct) AS INTEGER) AS correct
+FROM raw_stats
+GROUP BY upload_period, lti_user_id
+"""
+
+
+def learner_week_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.learner_week_matrix(_t(spark, tables_dir, "raw_stats"))
+
+
+# Reference SQL (DuckDB) for type_ratio_by_week.
+TYPE_RATIO_BY_WEEK_SQL = """
+SELECT upload_period AS week, attempt_type, count(*) AS attempts,
+       avg(CASE WHEN is_correct THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS correct_ratio
+FROM raw_stats
+GROUP BY upload_period, attempt_type
+"""
+
+
+def type_ratio_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.type_ratio_by_week(_t(spark, tables_dir, "raw_stats"))
+
+
+# Reference SQL (DuckDB) for top_learners_by_week with k = 10.
+TOP_LEARNERS_BY_WEEK_SQL = """
+WITH counts AS (
+  SELECT upload_period AS week, lti_user_id, count(*) AS attempts
+  FROM raw_stats WHERE lti_user_id IS NOT NULL GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY week ORDER BY attempts DESC, lti_user_id) AS r
+  FROM counts
+)
+SELECT week, CAST(r AS INTEGER) AS rank_in_week, lti_user_id, attempts
+FROM ranked WHERE r <= 10
+"""
+
+
+def top_learners_by_week(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return activity.top_learners_by_week(_t(spark, tables_dir, "raw_stats"), k)
+
+
+# Reference SQL (DuckDB) for new_vs_returning.
+NEW_VS_RETURNING_SQL = """
+WITH lw AS (
+  SELECT DISTINCT upload_period AS week, lti_user_id FROM raw_stats WHERE lti_user_id IS NOT NULL
+), firsts AS (
+  SELECT lti_user_id, min(week) AS first_week FROM lw GROUP BY 1
+)
+SELECT week, count(*) AS active,
+       count(*) FILTER (WHERE week = first_week) AS new_learners,
+       count(*) FILTER (WHERE week <> first_week) AS returning_learners
+FROM lw JOIN firsts USING (lti_user_id)
+GROUP BY week
+"""
+
+
+def new_vs_returning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.new_vs_returning(_t(spark, tables_dir, "raw_stats"))
+
+
+# Reference SQL (DuckDB) for cohort_retention.
+COHORT_RETENTION_SQL = """
+WITH lw AS (
+  SELECT DISTINCT upload_period AS week, lti_user_id FROM raw_stats WHERE lti_user_id IS NOT NULL
+), firsts AS (
+  SELECT lti_user_id, min(week) AS first_week FROM lw GROUP BY 1
+), weeks AS (
+  SELECT DISTINCT upload_period AS week FROM raw_stats
+), sizes AS (
+  SELECT first_week AS cohort, count(*) AS cohort_size FROM firsts GROUP BY 1
+), act AS (
+  SELECT f.first_week AS cohort, lw.week, count(*) AS active
+  FROM lw JOIN firsts f USING (lti_user_id) GROUP BY 1, 2
+)
+SELECT s.cohort, CAST((w.week - s.cohort) / 7 AS INTEGER) AS weeks_after, s.cohort_size,
+       coalesce(a.active, 0) AS active,
+       CAST(coalesce(a.active, 0) AS DOUBLE) / s.cohort_size AS share
+FROM sizes s
+JOIN weeks w ON w.week >= s.cohort AND (w.week - s.cohort) % 7 = 0
+LEFT JOIN act a ON a.cohort = s.cohort AND a.week = w.week
+"""
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.cohort_retention(_t(spark, tables_dir, "raw_stats"))
+
+
+# Reference SQL (DuckDB) for learner_correct_ratio.
+LEARNER_CORRECT_RATIO_SQL = """
+SELECT lti_user_id, count(*) AS attempts,
+       count(*) FILTER (WHERE attempt_type = 'submit') AS submits,
+       count(*) FILTER (WHERE attempt_type = 'submit' AND is_correct) AS correct_submits,
+       CASE WHEN count(*) FILTER (WHERE attempt_type = 'submit') > 0
+            THEN CAST(count(*) FILTER (WHERE attempt_type = 'submit' AND is_correct) AS DOUBLE)
+                 / count(*) FILTER (WHERE attempt_type = 'submit') END AS submit_ratio,
+       min(created_at) AS first_at, max(created_at) AS last_at,
+       CAST(count(DISTINCT upload_period) AS INTEGER) AS weeks
+FROM raw_stats
+WHERE lti_user_id IS NOT NULL
+GROUP BY lti_user_id
+"""
+
+
+def learner_correct_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.learner_correct_ratio(_t(spark, tables_dir, "raw_stats"))
+
+
+# Reference SQL (DuckDB) for attempts_per_day.
+ATTEMPTS_PER_DAY_SQL = """
+SELECT upload_period AS week, CAST(created_at AS DATE) AS day, count(*) AS attempts,
+       CAST(created_at AS DATE) BETWEEN upload_period AND upload_period + 6 AS in_week
+FROM raw_stats
+WHERE created_at IS NOT NULL
+GROUP BY 1, 2, 4
+"""
+
+
+def attempts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.attempts_per_day(_t(spark, tables_dir, "raw_stats"))
+
+
+# Reference SQL (DuckDB) for learner_share_skew.
+LEARNER_SHARE_SKEW_SQL = """
+WITH counts AS (
+  SELECT upload_period AS week, lti_user_id, count(*) AS n
+  FROM raw_stats WHERE lti_user_id IS NOT NULL GROUP BY 1, 2
+), ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY week ORDER BY n DESC, lti_user_id) AS rk,
+         sum(n) OVER (PARTITION BY week ORDER BY n DESC, lti_user_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS covered,
+         sum(n) OVER (PARTITION BY week) AS total
+  FROM counts
+)
+SELECT week, CAST(max(total) AS BIGINT) AS total,
+       max(lti_user_id) FILTER (WHERE rk = 1) AS top_learner,
+       CAST(max(n) FILTER (WHERE rk = 1) AS DOUBLE) / max(total) AS top_share,
+       CAST(min(rk) FILTER (WHERE 2 * covered >= total) AS INTEGER) AS half_learners
+FROM ranked
+GROUP BY week
+"""
+
+
+def learner_share_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.learner_share_skew(_t(spark, tables_dir, "raw_stats"))
+
+
+def approx_distinct_learners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_learners(_t(spark, tables_dir, "raw_stats"))
+
+
+def approx_attempt_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_attempt_quantiles(_t(spark, tables_dir, "raw_stats"))
+
+
+def approx_heavy_learners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.heavy_learners(_t(spark, tables_dir, "raw_stats"))
+
+
+# -- data quality -----------------------------------------------------------------
+
+# Reference SQL (DuckDB) for late_rows.
+LATE_ROWS_SQL = """
+SELECT id, upload_period, created_at,
+       CAST(date_trunc('week', created_at) AS DATE) AS created_week,
+       CAST(CAST(created_at AS DATE) - upload_period AS INTEGER) AS days_off
+FROM raw_stats
+WHERE created_at IS NOT NULL
+  AND (created_at < CAST(upload_period AS TIMESTAMP)
+       OR created_at >= CAST(upload_period + 7 AS TIMESTAMP))
+"""
+
+
+def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_rows(_t(spark, tables_dir, "raw_stats"))
+
+
+# Reference SQL (DuckDB) for duplicate_rows.
+DUPLICATE_ROWS_SQL = """
+SELECT lti_user_id, passback_params, is_correct, attempt_type, created_at, upload_period,
+       CAST(count(*) AS INTEGER) AS copies, min(id) AS first_id
+FROM raw_stats
+GROUP BY lti_user_id, passback_params, is_correct, attempt_type, created_at, upload_period
+HAVING count(*) > 1
+"""
+
+
+def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_rows(_t(spark, tables_dir, "raw_stats"))
+
+
+def attempt_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.attempt_type_profile(_t(spark, tables_dir, "raw_stats"),
+                                        api_records(_t(spark, tables_dir, "api_responses")))
+
+
+def learner_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.learner_id_variants(_t(spark, tables_dir, "raw_stats"),
+                                       api_records(_t(spark, tables_dir, "api_responses")))
+
+
+# Reference SQL (DuckDB) for constraint_violations at its default date.
+CONSTRAINT_VIOLATIONS_SQL = """
+WITH ua AS (
+  SELECT lti_user_id AS k FROM raw_stats WHERE upload_period = DATE '2026-01-19' GROUP BY 1
+), tm AS (
+  SELECT attempt_type AS k FROM raw_stats GROUP BY 1
+)
+SELECT 'user_attempts' AS report, 'null_key' AS kind, CAST(NULL AS VARCHAR) AS key_value
+FROM ua WHERE k IS NULL
+UNION ALL SELECT 'user_attempts', 'too_long', k FROM ua WHERE length(k) > 255
+UNION ALL SELECT 'type_metrics', 'null_key', NULL FROM tm WHERE k IS NULL
+UNION ALL SELECT 'type_metrics', 'too_long', k FROM tm WHERE length(k) > 50
+"""
+
+
+def constraint_violations(spark: SparkSession, tables_dir: str, ds: str = "2026-01-21"
+                          ) -> DataFrame:
+    """Rows of user_attempts and type_metrics for ``ds`` that their tables would reject."""
+    raw = _t(spark, tables_dir, "raw_stats")
+    parts = []
+    for report, rows, spec in (("user_attempts", reports.user_attempts(raw, ds), AGG_USER_ATTEMPTS),
+                               ("type_metrics", reports.type_metrics(raw, ds), AGG_TYPE_METRICS)):
+        key = [k for k in spec.key if k != "report_date"]
+        found = violations(rows, key, spec.schema).where(F.col("kind") != "overflow")
+        parts.append(found.select(F.lit(report).alias("report"), "kind",
+                                  F.col("value").alias("key_value")))
+    return parts[0].unionByName(parts[1])
+
+
+# -- API responses -----------------------------------------------------------------
+
+def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _t(spark, tables_dir, "api_responses")
+
+
+def parse_api_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api_quality.parse_api_records(_responses(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for select_latest_responses.
+SELECT_LATEST_RESPONSES_SQL = """
+WITH good AS (
+  SELECT *, row_number() OVER (PARTITION BY requested_start, page
+                               ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM api_responses WHERE status_code = 200
+), pages AS (
+  SELECT requested_start, page, CAST(count(*) AS INTEGER) AS fetches,
+         CAST(count(*) FILTER (WHERE status_code <> 200) AS INTEGER) AS failed
+  FROM api_responses GROUP BY 1, 2
+)
+SELECT p.requested_start, p.page, g.response_id AS chosen_response_id,
+       g.fetched_at AS chosen_fetched_at, p.fetches, p.failed
+FROM pages p
+LEFT JOIN good g ON g.requested_start = p.requested_start AND g.page = p.page AND g.rn = 1
+"""
+
+
+def select_latest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api_quality.select_latest_responses(_responses(spark, tables_dir))
+
+
+def fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api_quality.fetch_failures(_responses(spark, tables_dir))
+
+
+def malformed_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api_quality.malformed_bodies(_responses(spark, tables_dir))
+
+
+def coerce_correctness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api_quality.coerce_correctness_view(_responses(spark, tables_dir))
+
+
+def parse_created_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api_quality.parse_created_at_view(_responses(spark, tables_dir))
+
+
+def unknown_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api_quality.unknown_field_report(_responses(spark, tables_dir))
+
+
+def invalid_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api_quality.invalid_record_counts(_responses(spark, tables_dir))
+
+
+def late_api_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api_quality.late_api_records(_responses(spark, tables_dir))
+
+
+def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api_quality.load_counts(_responses(spark, tables_dir))
+
+
+def null_correctness_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api_quality.null_correctness_impact(_responses(spark, tables_dir))
+
+
+def stage_week_batch(spark: SparkSession, tables_dir: str, ds: str = "2026-03-15") -> DataFrame:
+    return api_quality.stage_week_batch(_responses(spark, tables_dir), ds)
+
+
+def assign_surrogate_ids(spark: SparkSession, tables_dir: str, ds: str = "2026-03-15"
+                         ) -> DataFrame:
+    staged = api_quality.stage_week_batch(_responses(spark, tables_dir), ds)
+    return loading.with_new_ids(staged, _t(spark, tables_dir, "raw_stats"))
+
+
+# -- reconciliation and run planning --------------------------------------------------
+
+# Reference SQL (DuckDB) for week_bounds.
+WEEK_BOUNDS_SQL = """
+SELECT DISTINCT ds, CAST(date_trunc('week', ds) AS DATE) AS week_start,
+       CAST(date_trunc('week', ds) AS DATE) + 6 AS week_end, strftime(ds, '%Y-%m-%d') AS ds_text
+FROM run_requests
+"""
+
+
+def week_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.week_bounds(_t(spark, tables_dir, "run_requests"))
+
+
+# Reference SQL (DuckDB) for restart_unfinished_runs.
+RESTART_UNFINISHED_RUNS_SQL = """
+SELECT job_name, ds, run_id AS last_run_id, state AS last_state
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_name, ds
+                               ORDER BY requested_at DESC, run_id DESC) AS rn
+  FROM run_requests
+)
+WHERE rn = 1 AND state IS DISTINCT FROM 'success'
+"""
+
+
+def restart_unfinished_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.restart_unfinished_runs(_t(spark, tables_dir, "run_requests"))
+
+
+# Reference SQL (DuckDB) for period_ready at its default date.
+PERIOD_READY_SQL = """
+SELECT week, in_raw, in_summary, in_raw AND in_summary AS ready
+FROM (
+  SELECT DATE '2026-03-02' AS week,
+         EXISTS (SELECT 1 FROM raw_stats WHERE upload_period = DATE '2026-03-02') AS in_raw,
+         EXISTS (SELECT 1 FROM agg_stats WHERE period = DATE '2026-03-02') AS in_summary
+)
+"""
+
+
+def period_ready(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") -> DataFrame:
+    return reconcile.period_ready(_t(spark, tables_dir, "raw_stats"),
+                                  _t(spark, tables_dir, "agg_stats"), ds)
+
+
+def week_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.week_presence(_t(spark, tables_dir, "raw_stats"),
+                                   _t(spark, tables_dir, "agg_stats"), _responses(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for summary_drift.
+SUMMARY_DRIFT_SQL = """
+WITH c AS (
+  SELECT upload_period AS week, CAST(count(*) AS INTEGER) AS computed_total,
+         avg(CASE WHEN is_correct THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS computed_ratio
+  FROM raw_stats GROUP BY 1
+), s AS (
+  SELECT period AS week, total_attempts AS stored_total, correct_ratio AS stored_ratio
+  FROM agg_stats
+)
+SELECT coalesce(s.week, c.week) AS week, stored_total, stored_ratio, computed_total,
+       computed_ratio,
+       CASE WHEN s.week IS NULL THEN 'missing'
+            WHEN c.week IS NULL THEN 'orphan'
+            WHEN stored_total = computed_total AND stored_ratio IS NOT NULL
+                 AND abs(stored_ratio - computed_ratio)
+                     <= 1e-9 * greatest(abs(stored_ratio), abs(computed_ratio)) THEN 'match'
+            ELSE 'stale' END AS status
+FROM s FULL JOIN c ON s.week = c.week
+"""
+
+
+def summary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.summary_drift(_t(spark, tables_dir, "raw_stats"),
+                                   _t(spark, tables_dir, "agg_stats"))
+
+
+# Reference SQL (DuckDB) for snapshot_drift.
+SNAPSHOT_DRIFT_SQL = """
+WITH d AS (
+  SELECT DISTINCT report_date, CAST(date_trunc('week', report_date) AS DATE) AS week
+  FROM agg_user_attempts
+), c AS (
+  SELECT d.report_date, r.lti_user_id, CAST(count(*) AS INTEGER) AS computed_count
+  FROM d JOIN raw_stats r ON r.upload_period = d.week
+  GROUP BY 1, 2
+)
+SELECT coalesce(s.report_date, c.report_date) AS report_date,
+       CASE WHEN s.report_date IS NOT NULL THEN s.lti_user_id ELSE c.lti_user_id END AS lti_user_id,
+       s.attempts_count AS stored_count, c.computed_count
+FROM agg_user_attempts s
+FULL JOIN c ON s.report_date = c.report_date AND s.lti_user_id IS NOT DISTINCT FROM c.lti_user_id
+WHERE s.attempts_count IS DISTINCT FROM c.computed_count
+"""
+
+
+def snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.snapshot_drift(_t(spark, tables_dir, "raw_stats"),
+                                    _t(spark, tables_dir, "agg_user_attempts"))
+
+
+def reconcile_raw_with_api(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.reconcile_raw_with_api(_t(spark, tables_dir, "raw_stats"),
+                                            _responses(spark, tables_dir))
+
+
+def empty_week_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.empty_week_guard(_t(spark, tables_dir, "raw_stats"),
+                                      _responses(spark, tables_dir))
+
+
+def week_reload_diff(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") -> DataFrame:
+    return reconcile.week_reload_diff(_t(spark, tables_dir, "raw_stats"),
+                                      _responses(spark, tables_dir), ds)
+
+
+# Reference SQL (DuckDB) for report_consistency.
+REPORT_CONSISTENCY_SQL = """
+WITH s AS (
+  SELECT report_date, CAST(sum(attempts_count) AS BIGINT) AS snapshot_sum
+  FROM agg_user_attempts GROUP BY 1
+)
+SELECT s.report_date, CAST(date_trunc('week', s.report_date) AS DATE) AS week, s.snapshot_sum,
+       a.total_attempts AS summary_total, coalesce(s.snapshot_sum = a.total_attempts, false) AS consistent
+FROM s LEFT JOIN agg_stats a ON a.period = CAST(date_trunc('week', s.report_date) AS DATE)
+"""
+
+
+def report_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.report_consistency(_t(spark, tables_dir, "agg_user_attempts"),
+                                        _t(spark, tables_dir, "agg_stats"))
+
+
+# -- checks -----------------------------------------------------------------------------
+
+def readiness_checks(spark: SparkSession, tables_dir: str, check_set: str = "period_ready",
+                     ds: str = "2026-03-08") -> DataFrame:
+    """Run one stored check set against a copy of the store."""
+    wh, _ = store_copy(spark, tables_dir)
+    with wh.using():
+        _, rows = checks.readiness_checks(spark, _t(spark, tables_dir, "readiness_checks"),
+                                          check_set, ds)
+    return rows
+
+
+# -- jobs that write ------------------------------------------------------------------------
+
+def weekly_load(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") -> DataFrame:
+    """Strict weekly load of ``ds``; returns raw_stats after the run.
+
+    A rejected week leaves every table unchanged, so the unchanged table is
+    returned in that case.
+    """
+    wh, run_dir = store_copy(spark, tables_dir)
+    try:
+        loading.weekly_load(wh, _responses(spark, tables_dir), ds, f"{run_dir}/exports")
+    except loading.LoadRejected:
+        pass
+    return wh.table(RAW_STATS.name)
+
+
+def weekly_load_with_quarantine(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08"
+                                ) -> DataFrame:
+    """Weekly load of ``ds`` setting invalid records aside; returns raw_stats."""
+    wh, run_dir = store_copy(spark, tables_dir)
+    loading.weekly_load(wh, _responses(spark, tables_dir), ds, f"{run_dir}/exports", strict=False)
+    return wh.table(RAW_STATS.name)
+
+
+def weekly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every week the API holds in one job; returns raw_stats."""
+    wh, _ = store_copy(spark, tables_dir)
+    loading.weekly_backfill(wh, _responses(spark, tables_dir))
+    return wh.table(RAW_STATS.name)
+
+
+def gated_weekly_load(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") -> DataFrame:
+    """Load, summarise and export the week of ``ds`` behind the presence gate."""
+    wh, run_dir = store_copy(spark, tables_dir)
+    return loading.gated_weekly_load(wh, _responses(spark, tables_dir), ds, f"{run_dir}/exports")
+
+
+def summary_refresh(spark: SparkSession, tables_dir: str, ds: str = "2026-03-01") -> DataFrame:
+    """Upsert the recomputed summary row of the week of ``ds``; returns agg_stats."""
+    wh, _ = store_copy(spark, tables_dir)
+    loading.refresh_summary(wh, [monday_of(ds)], _now())
+    return wh.table(AGG_STATS.name)
+
+
+def summary_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the recomputed summary rows of every loaded week; returns agg_stats."""
+    wh, _ = store_copy(spark, tables_dir)
+    loading.refresh_summary(wh, None, _now())
+    return wh.table(AGG_STATS.name)
+
+
+def user_attempts_snapshot(spark: SparkSession, tables_dir: str, ds: str = "2026-03-01"
+                           ) -> DataFrame:
+    """Replace the per-learner snapshot of ``ds``; returns agg_user_attempts."""
+    wh, _ = store_copy(spark, tables_dir)
+    try:
+        reporting.user_attempts_snapshot(wh, ds)
+    except ConstraintError:
+        pass
+    return wh.table(AGG_USER_ATTEMPTS.name)
+
+
+def type_metrics_snapshot(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08"
+                          ) -> DataFrame:
+    """Replace the per-type snapshot of ``ds``; returns agg_type_metrics."""
+    wh, _ = store_copy(spark, tables_dir)
+    try:
+        reporting.type_metrics_snapshot(wh, ds)
+    except ConstraintError:
+        pass
+    return wh.table(AGG_TYPE_METRICS.name)
+
+
+def configured_reports(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") -> DataFrame:
+    """Run every configured report spec for ``ds``; returns one status row per spec."""
+    wh, run_dir = store_copy(spark, tables_dir)
+    specs = reporting.load_specs(_t(spark, tables_dir, "report_specs"))
+    return reporting.configured_reports(wh, specs, ds, f"{run_dir}/exports",
+                                        raise_on_failure=False)
+
+
+def validate_report_specs(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08"
+                          ) -> DataFrame:
+    wh, _ = store_copy(spark, tables_dir)
+    return reporting.validate_report_specs(wh, _t(spark, tables_dir, "report_specs"), ds)
+
+
+def report_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-run snapshots for every date configured reports were requested for."""
+    wh, _ = store_copy(spark, tables_dir)
+    requests = _t(spark, tables_dir, "run_requests")
+    dates = [r.ds for r in requests.where(F.col("job_name") == "configured_reports")
+             .select("ds").distinct().collect()]
+    reporting.report_backfill(wh, dates)
+    return wh.table(AGG_USER_ATTEMPTS.name)
+
+
+def incremental_type_metrics(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08"
+                             ) -> DataFrame:
+    """Per-type ratio from per-week partials, after refreshing the week of ``ds``."""
+    wh, _ = store_copy(spark, tables_dir, ("raw_stats",))
+    reporting.refresh_type_partials(wh)
+    reporting.refresh_type_partials(wh, [monday_of(ds)])
+    return reporting.incremental_type_metrics(wh, ds)
+
+
+def export_user_attempts_csv(spark: SparkSession, tables_dir: str, ds: str = "2026-03-01"
+                             ) -> DataFrame:
+    """Export one date's per-learner snapshot as CSV; returns the file read back."""
+    return _export_snapshot(spark, tables_dir, AGG_USER_ATTEMPTS, ds)
+
+
+def export_type_metrics_csv(spark: SparkSession, tables_dir: str, ds: str = "2026-03-01"
+                            ) -> DataFrame:
+    """Export one date's per-type snapshot as CSV; returns the file read back."""
+    return _export_snapshot(spark, tables_dir, AGG_TYPE_METRICS, ds)
+
+
+def _export_snapshot(spark, tables_dir, spec, ds) -> DataFrame:
+    d = as_date(ds)
+    run_dir = new_run_dir(spark, "export")
+    rows = _t(spark, tables_dir, spec.name).where(F.col("report_date") == F.lit(d))
+    target = snapshot_export_path(f"{run_dir}/exports", spec.name, d.isoformat())
+    n = write_single_csv(rows.select(*spec.names), target, list(spec.key))
+    if n == 0:
+        return spark.createDataFrame([], spec.schema)
+    return read_csv(spark, target, _plain(spec.schema))
+
+
+def export_summary_csv(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") -> DataFrame:
+    """Export the whole summary table as CSV named by ``ds``; returns the file read back."""
+    d = as_date(ds)
+    run_dir = new_run_dir(spark, "export")
+    target = summary_export_path(f"{run_dir}/exports", d.isoformat())
+    n = write_single_csv(_t(spark, tables_dir, "agg_stats").select(*AGG_STATS.names), target,
+                         ["period"])
+    if n == 0:
+        return spark.createDataFrame([], AGG_STATS.schema)
+    return read_csv(spark, target, AGG_STATS.schema)
+
+
+def _plain(schema: T.StructType) -> T.StructType:
+    """The schema with VARCHAR columns read as plain text."""
+    return T.StructType([T.StructField(f.name, T.StringType() if isinstance(
+        f.dataType, (T.VarcharType, T.CharType)) else f.dataType, f.nullable) for f in schema.fields])
+
+
+def sql_transform(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") -> DataFrame:
+    """Run an example transform script against a copy of the store.
+
+    The script rebuilds the week's summary row in SQL: it deletes nothing,
+    overwrites the period's partition of agg_stats with a recomputation from
+    raw_stats, and the function returns agg_stats afterwards.
+    """
+    wh, _ = store_copy(spark, tables_dir)
+    with wh.using():
+        transform.sql_transform(spark, sql=transform.WEEK_SUMMARY_SCRIPT, ds=ds)
+    return wh.table(AGG_STATS.name)
