@@ -615,7 +615,7 @@ def weekly_load(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") ->
     A rejected week leaves every table unchanged, so the unchanged table is
     returned in that case.
     """
-    wh, run_dir = store_copy(spark, tables_dir)
+    wh, run_dir = store_copy(spark, tables_dir, ("raw_stats", "agg_stats"))
     try:
         loading.weekly_load(wh, _responses(spark, tables_dir), ds, f"{run_dir}/exports")
     except loading.LoadRejected:
@@ -626,34 +626,34 @@ def weekly_load(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") ->
 def weekly_load_with_quarantine(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08"
                                 ) -> DataFrame:
     """Weekly load of ``ds`` setting invalid records aside; returns raw_stats."""
-    wh, run_dir = store_copy(spark, tables_dir)
+    wh, run_dir = store_copy(spark, tables_dir, ("raw_stats", "agg_stats"))
     loading.weekly_load(wh, _responses(spark, tables_dir), ds, f"{run_dir}/exports", strict=False)
     return wh.table(RAW_STATS.name)
 
 
 def weekly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every week the API holds in one job; returns raw_stats."""
-    wh, _ = store_copy(spark, tables_dir)
+    wh, _ = store_copy(spark, tables_dir, ("raw_stats", "agg_stats"))
     loading.weekly_backfill(wh, _responses(spark, tables_dir))
     return wh.table(RAW_STATS.name)
 
 
 def gated_weekly_load(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") -> DataFrame:
     """Load, summarise and export the week of ``ds`` behind the presence gate."""
-    wh, run_dir = store_copy(spark, tables_dir)
+    wh, run_dir = store_copy(spark, tables_dir, ("raw_stats", "agg_stats"))
     return loading.gated_weekly_load(wh, _responses(spark, tables_dir), ds, f"{run_dir}/exports")
 
 
 def summary_refresh(spark: SparkSession, tables_dir: str, ds: str = "2026-03-01") -> DataFrame:
     """Upsert the recomputed summary row of the week of ``ds``; returns agg_stats."""
-    wh, _ = store_copy(spark, tables_dir)
+    wh, _ = store_copy(spark, tables_dir, ("raw_stats", "agg_stats"))
     loading.refresh_summary(wh, [monday_of(ds)], _now())
     return wh.table(AGG_STATS.name)
 
 
 def summary_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the recomputed summary rows of every loaded week; returns agg_stats."""
-    wh, _ = store_copy(spark, tables_dir)
+    wh, _ = store_copy(spark, tables_dir, ("raw_stats", "agg_stats"))
     loading.refresh_summary(wh, None, _now())
     return wh.table(AGG_STATS.name)
 
@@ -661,7 +661,7 @@ def summary_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_attempts_snapshot(spark: SparkSession, tables_dir: str, ds: str = "2026-03-01"
                            ) -> DataFrame:
     """Replace the per-learner snapshot of ``ds``; returns agg_user_attempts."""
-    wh, _ = store_copy(spark, tables_dir)
+    wh, _ = store_copy(spark, tables_dir, ("raw_stats", "agg_user_attempts"))
     try:
         reporting.user_attempts_snapshot(wh, ds)
     except ConstraintError:
@@ -672,7 +672,7 @@ def user_attempts_snapshot(spark: SparkSession, tables_dir: str, ds: str = "2026
 def type_metrics_snapshot(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08"
                           ) -> DataFrame:
     """Replace the per-type snapshot of ``ds``; returns agg_type_metrics."""
-    wh, _ = store_copy(spark, tables_dir)
+    wh, _ = store_copy(spark, tables_dir, ("raw_stats", "agg_type_metrics"))
     try:
         reporting.type_metrics_snapshot(wh, ds)
     except ConstraintError:
@@ -682,7 +682,7 @@ def type_metrics_snapshot(spark: SparkSession, tables_dir: str, ds: str = "2026-
 
 def configured_reports(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") -> DataFrame:
     """Run every configured report spec for ``ds``; returns one status row per spec."""
-    wh, run_dir = store_copy(spark, tables_dir)
+    wh, run_dir = store_copy(spark, tables_dir, ("raw_stats", "agg_user_attempts", "agg_type_metrics"))
     specs = reporting.load_specs(_t(spark, tables_dir, "report_specs"))
     return reporting.configured_reports(wh, specs, ds, f"{run_dir}/exports",
                                         raise_on_failure=False)
@@ -690,13 +690,13 @@ def configured_reports(spark: SparkSession, tables_dir: str, ds: str = "2026-03-
 
 def validate_report_specs(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08"
                           ) -> DataFrame:
-    wh, _ = store_copy(spark, tables_dir)
+    wh, _ = store_copy(spark, tables_dir, ("raw_stats",))
     return reporting.validate_report_specs(wh, _t(spark, tables_dir, "report_specs"), ds)
 
 
 def report_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-run snapshots for every date configured reports were requested for."""
-    wh, _ = store_copy(spark, tables_dir)
+    wh, _ = store_copy(spark, tables_dir, ("raw_stats", "agg_user_attempts", "agg_type_metrics"))
     requests = _t(spark, tables_dir, "run_requests")
     dates = [r.ds for r in requests.where(F.col("job_name") == "configured_reports")
              .select("ds").distinct().collect()]
@@ -761,7 +761,7 @@ def sql_transform(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08")
     overwrites the period's partition of agg_stats with a recomputation from
     raw_stats, and the function returns agg_stats afterwards.
     """
-    wh, _ = store_copy(spark, tables_dir)
+    wh, _ = store_copy(spark, tables_dir, ("raw_stats", "agg_stats"))
     with wh.using():
         transform.sql_transform(spark, sql=transform.WEEK_SUMMARY_SCRIPT, ds=ds)
     return wh.table(AGG_STATS.name)

@@ -15,7 +15,7 @@ INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
 class ConstraintError(ValueError):
-    """A write was rejected; ``violations`` lists (kind, column, value) samples."""
+    """A write was rejected; ``violations`` lists (kind, column, count) entries."""
 
     def __init__(self, table: str, violations: list[tuple]):
         self.table = table
@@ -67,12 +67,43 @@ def violations(rows: DataFrame, key: list[str], schema: T.StructType) -> DataFra
     return result
 
 
-def enforce(rows: DataFrame, table: str, key: list[str], schema: T.StructType,
-            sample: int = 20) -> None:
+def enforce(rows: DataFrame, table: str, key: list[str], schema: T.StructType) -> None:
     """Raise ``ConstraintError`` when any row breaks a constraint.
 
-    Only a bounded sample of violations reaches the driver.
+    One aggregation pass: rows are grouped by key (the partial aggregate
+    keeps the exchange small), each group carrying its row count and whether
+    any of its rows has over-long text or an overflowing number; a final
+    global aggregate folds the groups into one row of counts.
     """
-    found = violations(rows, key, schema).limit(sample).collect()
+    flags = []
+    for field in schema.fields:
+        if field.name not in rows.columns:
+            continue
+        c = F.col(field.name)
+        if isinstance(field.dataType, (T.VarcharType, T.CharType)):
+            flags.append((f"too_long:{field.name}",
+                          F.length(c.cast("string")) > F.lit(field.dataType.length)))
+        elif isinstance(field.dataType, INTEGRAL):
+            flags.append((f"overflow:{field.name}",
+                          c.isNotNull() & c.try_cast(field.dataType).isNull()))
+    any_null = F.lit(False)
+    for k in key:
+        any_null = any_null | F.col(k).isNull()
+    groups = rows.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.max(F.coalesce(flag, F.lit(False))).alias(f"_f{i}") for i, (_, flag) in enumerate(flags)])
+    summary = groups.agg(
+        F.sum(F.when(any_null, F.col("_n")).otherwise(F.lit(0))).alias("null_key"),
+        F.count(F.when(~any_null & (F.col("_n") > 1), F.lit(1))).alias("duplicate_key"),
+        *[F.max(F.col(f"_f{i}")).alias(f"_f{i}") for i in range(len(flags))]).first()
+    found = []
+    if summary["null_key"]:
+        found.append(("null_key", ",".join(key), summary["null_key"]))
+    if summary["duplicate_key"]:
+        found.append(("duplicate_key", ",".join(key), summary["duplicate_key"]))
+    for i, (name, _) in enumerate(flags):
+        if summary[f"_f{i}"]:
+            kind, column = name.split(":", 1)
+            found.append((kind, column, None))
     if found:
-        raise ConstraintError(table, [tuple(r) for r in found])
+        raise ConstraintError(table, found)
