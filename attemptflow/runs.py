@@ -38,6 +38,9 @@ from attemptflow.sinks.warehouse import (
     Warehouse,
 )
 from attemptflow.sources.api import api_records
+from attemptflow.streaming import aggregates as stream_aggregates
+from attemptflow.streaming import ingest as stream_ingest
+from attemptflow.streaming.common import table_stream
 from attemptflow.sources.tables import read_table
 
 
@@ -765,3 +768,45 @@ def sql_transform(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08")
     with wh.using():
         transform.sql_transform(spark, sql=transform.WEEK_SUMMARY_SCRIPT, ds=ds)
     return wh.table(AGG_STATS.name)
+
+
+# -- streams ---------------------------------------------------------------------------------
+
+def _stream_store(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = ()
+                  ) -> tuple[Warehouse, str]:
+    if names:
+        return store_copy(spark, tables_dir, names)
+    run_dir = new_run_dir(spark, "stream")
+    return Warehouse(spark, "attemptflow_" + run_dir.rsplit("-", 1)[-1], f"{run_dir}/tables"), run_dir
+
+
+def stream_weekly_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running counts per (week, attempt type) over raw rows read as a stream."""
+    wh, run_dir = _stream_store(spark, tables_dir)
+    stream_aggregates.stream_weekly_type_counts(
+        wh, table_stream(spark, tables_dir, "raw_stats"), f"{run_dir}/checkpoints/type_counts")
+    return wh.table(stream_aggregates.WEEKLY_TYPE_COUNTS.name)
+
+
+def stream_user_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-learner weekly counts kept current from raw rows read as a stream."""
+    wh, run_dir = _stream_store(spark, tables_dir)
+    stream_aggregates.stream_user_attempts(
+        wh, table_stream(spark, tables_dir, "raw_stats"), f"{run_dir}/checkpoints/user_attempts")
+    return wh.table(stream_aggregates.LEARNER_WEEK_COUNTS.name)
+
+
+def stream_summary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly summary maintained from raw rows read as a stream."""
+    wh, run_dir = _stream_store(spark, tables_dir, ("agg_stats",))
+    stream_aggregates.stream_summary_upsert(
+        wh, table_stream(spark, tables_dir, "raw_stats"), f"{run_dir}/checkpoints/summary")
+    return wh.table(AGG_STATS.name)
+
+
+def stream_ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed API responses ingested as a stream; returns the kept records."""
+    wh, run_dir = _stream_store(spark, tables_dir)
+    stream_ingest.stream_ingest_responses(
+        wh, table_stream(spark, tables_dir, "api_responses"), f"{run_dir}/checkpoints/ingest")
+    return wh.table(stream_ingest.INGEST_RECORDS.name)

@@ -186,7 +186,9 @@ class Warehouse:
         """
         observation = Observation(f"rows_{name}")
         ordered = self._in_table_order(name, rows).observe(observation, F.count(F.lit(1)).alias("n"))
-        with sql_conf(self.spark, DYNAMIC):
+        # The write runs in the rows' own session (a stream's micro-batch has a
+        # session of its own), so that is where the mode must be set.
+        with sql_conf(ordered.sparkSession, DYNAMIC):
             ordered.write.insertInto(self.qualified(name), overwrite=True)
         return int(observation.get.get("n", 0))
 
