@@ -26,7 +26,13 @@ from attemptflow.functions.dates import as_date, monday_of
 from attemptflow.operators.reconcile import period_ready
 from attemptflow.operators.reports import period_summary_all
 from attemptflow.sinks.export import read_csv, summary_export_path, write_single_csv
-from attemptflow.sinks.warehouse import AGG_STATS, LOAD_QUARANTINE, RAW_STATS, Warehouse
+from attemptflow.sinks.warehouse import (
+    AGG_STATS,
+    LOAD_QUARANTINE,
+    RAW_STATS,
+    Warehouse,
+    with_new_ids,
+)
 from attemptflow.sources.api import api_records, rejection_reasons, staged_rows, week_readiness
 
 
@@ -47,17 +53,6 @@ class LoadReport:
     quarantined: dict[dt.date, int]   # invalid records set aside per week
 
 
-def with_new_ids(rows: DataFrame, raw: DataFrame) -> DataFrame:
-    """Prefix rows with ids above every id already stored.
-
-    ``monotonically_increasing_id`` puts each partition in its own id range,
-    so ids stay unique even if a task is re-run; they are not dense. Only the
-    largest stored id reaches the driver.
-    """
-    top = raw.agg(F.max("id")).first()[0] or 0
-    return rows.select((F.lit(int(top) + 1) + F.monotonically_increasing_id()).alias("id"), "*")
-
-
 def _week_list(values) -> list[dt.date]:
     return sorted({as_date(v) for v in values})
 

@@ -36,6 +36,7 @@ from attemptflow.sinks.warehouse import (
     AGG_USER_ATTEMPTS,
     RAW_STATS,
     Warehouse,
+    with_new_ids,
 )
 from attemptflow.sources.api import api_records
 from attemptflow.streaming import aggregates as stream_aggregates
@@ -461,7 +462,7 @@ def stage_week_batch(spark: SparkSession, tables_dir: str, ds: str = "2026-03-15
 def assign_surrogate_ids(spark: SparkSession, tables_dir: str, ds: str = "2026-03-15"
                          ) -> DataFrame:
     staged = api_quality.stage_week_batch(_responses(spark, tables_dir), ds)
-    return loading.with_new_ids(staged, _t(spark, tables_dir, "raw_stats"))
+    return with_new_ids(staged, _t(spark, tables_dir, "raw_stats"))
 
 
 # -- reconciliation and run planning --------------------------------------------------

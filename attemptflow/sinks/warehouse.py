@@ -192,6 +192,13 @@ class Warehouse:
             ordered.write.insertInto(self.qualified(name), overwrite=True)
         return int(observation.get.get("n", 0))
 
+    def append(self, name: str, rows: DataFrame) -> int:
+        """Append rows to a table; returns the rows written."""
+        observation = Observation(f"append_{name}")
+        ordered = self._in_table_order(name, rows).observe(observation, F.count(F.lit(1)).alias("n"))
+        ordered.write.insertInto(self.qualified(name), overwrite=False)
+        return int(observation.get.get("n", 0))
+
     def clear_partition(self, name: str, value: dt.date) -> None:
         """Make one partition empty with a static overwrite by no rows."""
         spec = self.specs[name]
@@ -240,3 +247,14 @@ class Warehouse:
         kept = current.join(new_keys, match, "left_anti")
         merged = kept.unionByName(self._in_table_order(name, rows).select(*spec.names))
         return self.replace_partitions(name, merged.checkpoint(eager=True))
+
+
+def with_new_ids(rows: DataFrame, existing: DataFrame, column: str = "id") -> DataFrame:
+    """Prefix rows with a ``column`` of ids above every id in ``existing``.
+
+    ``monotonically_increasing_id`` puts each partition in its own id range,
+    so ids stay unique even if a task is re-run; they are not dense. Only the
+    largest stored id reaches the driver.
+    """
+    top = existing.agg(F.max(column)).first()[0] or 0
+    return rows.select((F.lit(int(top) + 1) + F.monotonically_increasing_id()).alias(column), "*")
