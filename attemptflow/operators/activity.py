@@ -60,25 +60,29 @@ def type_ratio_by_week(raw: DataFrame) -> DataFrame:
 def top_learners_by_week(raw: DataFrame, k: int = 10, buckets: int | None = None) -> DataFrame:
     """The ``k`` most active learners of each week, ties to the smaller id.
 
-    Ranking a whole week in one task does not scale with the number of
-    learners, so learners are first spread over hash buckets and only each
-    bucket's top ``k`` survive; the global top ``k`` of a week is always among
-    them, which leaves at most ``k * buckets`` candidates per week to rank.
+    A week's ranking never runs over all its learners in one task. For ``k``
+    up to Spark's window group-limit threshold the planner keeps each
+    partition's top ``k`` per week before the exchange (``WindowGroupLimit``),
+    so a week's final task ranks at most ``k`` rows per partition. Beyond that
+    threshold learners are spread over hash buckets first and only each
+    bucket's top ``k`` survive; the global top ``k`` is always among them.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = raw.sparkSession
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     order = [F.col("attempts").desc(), F.col("lti_user_id").asc()]
-    counts = learner_week_counts(raw).withColumn(
-        "bucket", F.pmod(F.xxhash64("lti_user_id"), F.lit(buckets)))
-    in_bucket = Window.partitionBy("week", "bucket").orderBy(*order)
-    candidates = (counts.withColumn("r", F.row_number().over(in_bucket))
+    counts = learner_week_counts(raw)
+    threshold = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if k > threshold:
+        if buckets is None:
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        in_bucket = Window.partitionBy("week", "bucket").orderBy(*order)
+        counts = (counts.withColumn("bucket", F.pmod(F.xxhash64("lti_user_id"), F.lit(buckets)))
+                  .withColumn("r", F.row_number().over(in_bucket))
                   .where(F.col("r") <= k))
     in_week = Window.partitionBy("week").orderBy(*order)
     return (
-        candidates.withColumn("rank_in_week", F.row_number().over(in_week))
+        counts.withColumn("rank_in_week", F.row_number().over(in_week))
         .where(F.col("rank_in_week") <= k)
         .select("week", F.col("rank_in_week").cast("int"), "lti_user_id", "attempts")
     )

@@ -31,7 +31,6 @@ from attemptflow.sinks.warehouse import (
     LOAD_QUARANTINE,
     RAW_STATS,
     Warehouse,
-    with_new_ids,
 )
 from attemptflow.sources.api import api_records, rejection_reasons, staged_rows, week_readiness
 
@@ -105,8 +104,8 @@ def load_weeks(wh: Warehouse, responses: DataFrame, weeks: list[dt.date] | None
                     wh.clear_partition(LOAD_QUARANTINE.name, w)
 
         valid = staged_rows(records.where(F.size("reasons") == 0), null_as)
-        rows = with_new_ids(valid, wh.table(raw_spec.name))
-        wh.replace_partitions(raw_spec.name, rows)
+        rows = wh.with_new_ids(raw_spec.name, valid)
+        wh.replace_partitions(raw_spec.name, rows, id_column="id")
     finally:
         records.unpersist()
 

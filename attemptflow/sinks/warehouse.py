@@ -86,8 +86,13 @@ TYPE_PARTIALS = TableSpec(
     "week DATE, attempt_type STRING, attempts BIGINT, correct BIGINT",
     "week", ("week", "attempt_type"))
 
+ID_SEQUENCES = TableSpec(
+    "id_sequences",
+    "high BIGINT, sequence STRING",
+    "sequence", ("sequence",))
+
 STORE_TABLES = {t.name: t for t in (RAW_STATS, AGG_STATS, AGG_USER_ATTEMPTS, AGG_TYPE_METRICS,
-                                    API_RESPONSES, LOAD_QUARANTINE, TYPE_PARTIALS)}
+                                    API_RESPONSES, LOAD_QUARANTINE, TYPE_PARTIALS, ID_SEQUENCES)}
 
 
 def _quote(name: str) -> str:
@@ -178,26 +183,65 @@ class Warehouse:
                 cols.append(F.lit(None).cast(dtype).alias(field.name))
         return rows.select(*cols)
 
-    def replace_partitions(self, name: str, rows: DataFrame) -> int:
+    def replace_partitions(self, name: str, rows: DataFrame, id_column: str | None = None) -> int:
         """Swap in the partitions present in ``rows``; returns the rows written.
 
         Runs with dynamic partition overwrite set on the session for the write
-        only (the writer option is ignored by ``insertInto``).
+        only (the writer option is ignored by ``insertInto``). With
+        ``id_column``, the largest id written is recorded as the table's id
+        high-water mark (see ``id_high``), observed during the same pass.
         """
         observation = Observation(f"rows_{name}")
-        ordered = self._in_table_order(name, rows).observe(observation, F.count(F.lit(1)).alias("n"))
+        metrics = [F.count(F.lit(1)).alias("n")]
+        if id_column:
+            metrics.append(F.max(id_column).alias("high"))
+        ordered = self._in_table_order(name, rows).observe(observation, *metrics)
         # The write runs in the rows' own session (a stream's micro-batch has a
         # session of its own), so that is where the mode must be set.
         with sql_conf(ordered.sparkSession, DYNAMIC):
             ordered.write.insertInto(self.qualified(name), overwrite=True)
-        return int(observation.get.get("n", 0))
+        result = observation.get
+        if id_column and result.get("high") is not None:
+            self.record_id_high(name, int(result["high"]))
+        return int(result.get("n", 0))
+
+    # -- id sequences ---------------------------------------------------------
+    def id_high(self, name: str, column: str = "id") -> int:
+        """The largest id given out for a table (0 when it has none).
 
-    def append(self, name: str, rows: DataFrame) -> int:
-        """Append rows to a table; returns the rows written."""
+        Read from the one-row-per-table sequence table; only a table that has
+        no entry yet is scanned, once, for the maximum of its id column.
+        """
+        self.ensure(ID_SEQUENCES)
+        row = (self.spark.table(self.qualified(ID_SEQUENCES.name))
+               .where(F.col("sequence") == name).select("high").limit(1).collect())
+        if row:
+            return int(row[0][0])
+        top = self.spark.table(self.qualified(name)).agg(F.max(column)).first()[0]
+        return int(top or 0)
+
+    def record_id_high(self, name: str, high: int) -> None:
+        """Raise a table's recorded id high-water mark to ``high``."""
+        high = max(high, self.id_high(name))
+        self.replace_partitions(ID_SEQUENCES.name, self.spark.createDataFrame(
+            [(high, name)], "high bigint, sequence string"))
+
+    def with_new_ids(self, name: str, rows: DataFrame, column: str = "id") -> DataFrame:
+        """Prefix rows with ids above every id the table has ever been given."""
+        return with_ids_above(rows, self.id_high(name, column), column)
+
+    def append(self, name: str, rows: DataFrame, id_column: str | None = None) -> int:
+        """Append rows to a table; returns the rows written (see ``replace_partitions``)."""
         observation = Observation(f"append_{name}")
-        ordered = self._in_table_order(name, rows).observe(observation, F.count(F.lit(1)).alias("n"))
+        metrics = [F.count(F.lit(1)).alias("n")]
+        if id_column:
+            metrics.append(F.max(id_column).alias("high"))
+        ordered = self._in_table_order(name, rows).observe(observation, *metrics)
         ordered.write.insertInto(self.qualified(name), overwrite=False)
-        return int(observation.get.get("n", 0))
+        result = observation.get
+        if id_column and result.get("high") is not None:
+            self.record_id_high(name, int(result["high"]))
+        return int(result.get("n", 0))
 
     def clear_partition(self, name: str, value: dt.date) -> None:
         """Make one partition empty with a static overwrite by no rows."""
@@ -249,12 +293,16 @@ class Warehouse:
         return self.replace_partitions(name, merged.checkpoint(eager=True))
 
 
-def with_new_ids(rows: DataFrame, existing: DataFrame, column: str = "id") -> DataFrame:
-    """Prefix rows with a ``column`` of ids above every id in ``existing``.
+def with_ids_above(rows: DataFrame, top: int, column: str = "id") -> DataFrame:
+    """Prefix rows with a ``column`` of unique ids above ``top``.
 
     ``monotonically_increasing_id`` puts each partition in its own id range,
-    so ids stay unique even if a task is re-run; they are not dense. Only the
-    largest stored id reaches the driver.
+    so ids stay unique even if a task is re-run; they are not dense.
     """
-    top = existing.agg(F.max(column)).first()[0] or 0
     return rows.select((F.lit(int(top) + 1) + F.monotonically_increasing_id()).alias(column), "*")
+
+
+def with_new_ids(rows: DataFrame, existing: DataFrame, column: str = "id") -> DataFrame:
+    """Prefix rows with ids above every id in ``existing`` (one max scan)."""
+    top = existing.agg(F.max(column)).first()[0] or 0
+    return with_ids_above(rows, int(top), column)

@@ -142,7 +142,6 @@ def land_responses(wh, fetched: DataFrame) -> int:
     This is the only action on the fetched DataFrame, so every page is
     requested once; later steps read the landed rows.
     """
-    from attemptflow.sinks.warehouse import with_new_ids
     spec = wh.ensure("api_responses")
-    rows = with_new_ids(fetched, wh.table(spec.name), "response_id")
-    return wh.append(spec.name, rows.select(*spec.names))
+    rows = wh.with_new_ids(spec.name, fetched, "response_id")
+    return wh.append(spec.name, rows.select(*spec.names), id_column="response_id")

@@ -30,6 +30,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+                    partition_column: str | None = None, lower: int | None = None,
+                    upper: int | None = None, partitions: int = 8) -> DataFrame:
+    """A table of a relational database, read in parallel ranges of a numeric column.
+
+    Useful to move tables such as the raw attempts out of an existing
+    database: with ``partition_column`` (an increasing id) the read is split
+    into ``partitions`` range queries that executors run side by side.
+    """
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
+                           upperBound=upper, numPartitions=partitions, properties=properties)
+
+
 class TableFolder:
     """The tables of one folder, read on demand."""
 

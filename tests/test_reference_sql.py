@@ -37,3 +37,14 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, name, sql, scale):
     tables_dir = str(data_root / scale)
     assert_same(getattr(runs, name)(spark, tables_dir), tables_dir, sql)
+
+
+def test_top_learners_bucketed_path_matches(spark, data_root):
+    from attemptflow.operators import activity
+    from attemptflow.sources.tables import read_table
+    from attemptflow.session import sql_conf
+    raw = read_table(spark, str(data_root / "odd"), "raw_stats")
+    plain = sorted(tuple(r) for r in activity.top_learners_by_week(raw, 3).collect())
+    with sql_conf(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "2"}):
+        bucketed = sorted(tuple(r) for r in activity.top_learners_by_week(raw, 3, buckets=5).collect())
+    assert plain == bucketed

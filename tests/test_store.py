@@ -112,3 +112,17 @@ def test_store_reattaches_in_a_new_database(spark, tmp_path):
     again = Warehouse(spark, wh.database + "_again", wh.location)
     again.ensure(RAW_STATS)
     assert ids(again) == [1, 2]
+
+
+def test_id_high_water_mark_survives_reloads(spark, tmp_path):
+    wh = new_store(spark, tmp_path)
+    wh.ensure(RAW_STATS)
+    wh.replace_partitions("raw_stats", raw_df(spark, [raw_row(40, "a", W1), raw_row(7, "b", W2)]))
+    assert wh.id_high("raw_stats") == 40            # no mark yet: one scan
+    rows = wh.with_new_ids("raw_stats", raw_df(spark, [raw_row(0, "c", W1)]).drop("id"))
+    wh.replace_partitions("raw_stats", rows, id_column="id")
+    high = wh.id_high("raw_stats")
+    assert high > 40 and ids(wh, W1) == [high]
+    # reloading W1 drops its rows, yet new ids still go above every id ever given
+    again = wh.with_new_ids("raw_stats", raw_df(spark, [raw_row(0, "d", W1)]).drop("id"))
+    assert again.first().id > high
