@@ -204,3 +204,52 @@ def learner_share_skew(raw: DataFrame) -> DataFrame:
                 ((-F.col("top.neg")) / F.col("total")).cast("double").alias("top_share"),
                 "half_learners")
     )
+
+
+def learner_streaks(raw: DataFrame) -> DataFrame:
+    """Per learner: active weeks and the longest run of consecutive active weeks.
+
+    Columns: lti_user_id, active_weeks, longest_streak, streak_start, last_week.
+    Consecutive loaded weeks are seven days apart, so a week's number minus
+    its rank among the learner's weeks is constant along a run (gaps and
+    islands). The window is partitioned by learner over distinct weeks, so a
+    partition holds at most one row per week.
+    """
+    by_learner = Window.partitionBy("lti_user_id").orderBy("week")
+    runs = (learner_weeks(raw)
+            .withColumn("island", F.floor(F.datediff("week", F.lit("1970-01-05")) / 7)
+                        - F.row_number().over(by_learner))
+            .groupBy("lti_user_id", "island")
+            .agg(F.count(F.lit(1)).alias("length"), F.min("week").alias("start"),
+                 F.max("week").alias("end")))
+    return (
+        runs.groupBy("lti_user_id")
+        .agg(F.sum("length").cast("int").alias("active_weeks"),
+             F.max(F.struct(F.col("length"), (-F.datediff("start", F.lit("1970-01-05")))
+                            .alias("neg_start"), F.col("start"))).alias("best"),
+             F.max("end").alias("last_week"))
+        .select("lti_user_id", "active_weeks",
+                F.col("best.length").cast("int").alias("longest_streak"),
+                F.col("best.start").alias("streak_start"), "last_week")
+    )
+
+
+def week_over_week_change(raw: DataFrame) -> DataFrame:
+    """Per (week, attempt type): attempts and correct ratio against the week before.
+
+    Columns: week, attempt_type, attempts, correct_ratio, prev_attempts,
+    prev_ratio, attempts_delta, ratio_delta (previous-week values NULL when
+    that week had no attempts of the type). Both sides of the join are the
+    small per-(week, type) aggregate, matched on type and week minus seven
+    days, NULL type included.
+    """
+    cur = type_ratio_by_week(raw)
+    prev = cur.select(F.date_add("week", 7).alias("p_week"), F.col("attempt_type").alias("p_type"),
+                      F.col("attempts").alias("prev_attempts"),
+                      F.col("correct_ratio").alias("prev_ratio"))
+    joined = cur.join(prev, (cur["week"] == prev["p_week"])
+                      & cur["attempt_type"].eqNullSafe(prev["p_type"]), "left")
+    return joined.select(
+        "week", "attempt_type", "attempts", "correct_ratio", "prev_attempts", "prev_ratio",
+        (F.col("attempts") - F.col("prev_attempts")).alias("attempts_delta"),
+        (F.col("correct_ratio") - F.col("prev_ratio")).alias("ratio_delta"))

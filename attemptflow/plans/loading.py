@@ -32,7 +32,13 @@ from attemptflow.sinks.warehouse import (
     RAW_STATS,
     Warehouse,
 )
-from attemptflow.sources.api import api_records, rejection_reasons, staged_rows, week_readiness
+from attemptflow.sources.api import (
+    chosen_responses,
+    explode_records,
+    rejection_reasons,
+    staged_rows,
+    week_readiness,
+)
 
 
 class LoadRejected(RuntimeError):
@@ -67,55 +73,64 @@ def load_weeks(wh: Warehouse, responses: DataFrame, weeks: list[dt.date] | None
     """
     clock = clock or dt.datetime.now()
     spark = wh.spark
-    raw_spec = wh.ensure(RAW_STATS)
+    wh.ensure(RAW_STATS)
     wh.ensure(AGG_STATS)
     wh.ensure(LOAD_QUARANTINE)
     if weeks is not None:
         wanted = spark.createDataFrame([(w,) for w in _week_list(weeks)], "requested_start date")
         responses = responses.join(wanted, "requested_start", "left_semi")
 
-    readiness = week_readiness(responses).select(
-        "requested_start", "loadable", "pages_without_success", "pages_unreadable").collect()
-    skipped = {r.requested_start: (f"{r.pages_without_success} pages without a good response, "
-                                   f"{r.pages_unreadable} unreadable")
-               for r in readiness if not r.loadable}
-    if strict and skipped:
-        raise LoadRejected(f"weeks not loadable: {skipped}")
-    loadable = [r.requested_start for r in readiness if r.loadable]
-    if not loadable:
-        return LoadReport({}, skipped, {})
-
-    ok = spark.createDataFrame([(w,) for w in loadable], "requested_start date")
-    records = rejection_reasons(api_records(responses.join(ok, "requested_start", "left_semi")))
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = chosen_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        readiness = week_readiness(responses, parsed).select(
+            "requested_start", "loadable", "pages_without_success", "pages_unreadable").collect()
+        skipped = {r.requested_start: (f"{r.pages_without_success} pages without a good response, "
+                                       f"{r.pages_unreadable} unreadable")
+                   for r in readiness if not r.loadable}
+        if strict and skipped:
+            raise LoadRejected(f"weeks not loadable: {skipped}")
+        loadable = [r.requested_start for r in readiness if r.loadable]
+        if not loadable:
+            return LoadReport({}, skipped, {})
+        bad_counts, loaded = _write_batch(
+            wh, parsed.where(F.col("requested_start").isin(loadable)), loadable, strict, null_as)
+    finally:
+        parsed.unpersist()
+    refresh_summary(wh, sorted(loaded), clock)
+    return LoadReport(loaded, skipped, bad_counts)
+
+
+def _write_batch(wh: Warehouse, parsed: DataFrame, weeks: list[dt.date], strict: bool,
+                 null_as: bool) -> tuple[dict[dt.date, int], dict[dt.date, int]]:
+    """Check the parsed records of loadable weeks, quarantine or reject, then write.
+
+    Returns (invalid records per week, rows written per replaced week). Weeks
+    without a valid record keep their old rows. Nothing is written when a
+    strict load finds invalid records.
+    """
+    records = rejection_reasons(explode_records(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        per_week = (records.groupBy("requested_start")
+                    .agg(F.count(F.when(F.size("reasons") > 0, F.lit(1))).alias("bad"),
+                         F.count(F.when(F.size("reasons") == 0, F.lit(1))).alias("good"))
+                    .collect())
+        bad_counts = {r.requested_start: r.bad for r in per_week if r.bad}
+        loaded = {r.requested_start: r.good for r in per_week if r.good}
         invalid = records.where(F.size("reasons") > 0)
-        bad_counts = {r.requested_start: r.n for r in
-                      invalid.groupBy("requested_start").agg(F.count(F.lit(1)).alias("n")).collect()}
         if strict and bad_counts:
             raise LoadRejected(f"invalid records per week: {bad_counts}")
-
         if not strict:
             wh.replace_partitions(LOAD_QUARANTINE.name, invalid.select(
                 "response_id", "position", F.array_join("reasons", ";").alias("reason"),
                 F.to_json("record").alias("record"), "requested_start"))
-            for w in loadable:
+            for w in weeks:
                 if w not in bad_counts:
                     wh.clear_partition(LOAD_QUARANTINE.name, w)
-
         valid = staged_rows(records.where(F.size("reasons") == 0), null_as)
-        rows = wh.with_new_ids(raw_spec.name, valid)
-        wh.replace_partitions(raw_spec.name, rows, id_column="id")
+        wh.replace_partitions(RAW_STATS.name, wh.with_new_ids(RAW_STATS.name, valid), id_column="id")
     finally:
         records.unpersist()
-
-    raw = wh.table(raw_spec.name)
-    counts = {r.upload_period: r.n for r in
-              raw.where(F.col("upload_period").isin(loadable))
-              .groupBy("upload_period").agg(F.count(F.lit(1)).alias("n")).collect()}
-    loaded_weeks = [w for w in loadable if w in counts]
-    refresh_summary(wh, loaded_weeks, clock)
-    return LoadReport({w: counts[w] for w in loaded_weeks}, skipped, bad_counts)
+    return bad_counts, loaded
 
 
 def refresh_summary(wh: Warehouse, weeks: list[dt.date] | None, clock: dt.datetime) -> int:

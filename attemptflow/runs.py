@@ -304,6 +304,55 @@ def learner_share_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.learner_share_skew(_t(spark, tables_dir, "raw_stats"))
 
 
+# Reference SQL (DuckDB) for learner_streaks.
+LEARNER_STREAKS_SQL = """
+WITH lw AS (
+  SELECT DISTINCT lti_user_id, upload_period AS week FROM raw_stats WHERE lti_user_id IS NOT NULL
+), islands AS (
+  SELECT lti_user_id, week,
+         (week - DATE '1970-01-05') // 7
+           - row_number() OVER (PARTITION BY lti_user_id ORDER BY week) AS island
+  FROM lw
+), runs AS (
+  SELECT lti_user_id, island, count(*) AS length, min(week) AS start, max(week) AS stop
+  FROM islands GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY lti_user_id ORDER BY length DESC, start) AS r,
+         sum(length) OVER (PARTITION BY lti_user_id) AS active_weeks,
+         max(stop) OVER (PARTITION BY lti_user_id) AS last_week
+  FROM runs
+)
+SELECT lti_user_id, CAST(active_weeks AS INTEGER) AS active_weeks,
+       CAST(length AS INTEGER) AS longest_streak, start AS streak_start, last_week
+FROM ranked WHERE r = 1
+"""
+
+
+def learner_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per learner: active weeks and the longest run of consecutive active weeks."""
+    return activity.learner_streaks(_t(spark, tables_dir, "raw_stats"))
+
+
+# Reference SQL (DuckDB) for week_over_week_change.
+WEEK_OVER_WEEK_CHANGE_SQL = """
+WITH w AS (
+  SELECT upload_period AS week, attempt_type, count(*) AS attempts,
+         avg(CASE WHEN is_correct THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS correct_ratio
+  FROM raw_stats GROUP BY 1, 2
+)
+SELECT c.week, c.attempt_type, c.attempts, c.correct_ratio,
+       p.attempts AS prev_attempts, p.correct_ratio AS prev_ratio,
+       c.attempts - p.attempts AS attempts_delta, c.correct_ratio - p.correct_ratio AS ratio_delta
+FROM w c
+LEFT JOIN w p ON p.week = c.week - 7 AND p.attempt_type IS NOT DISTINCT FROM c.attempt_type
+"""
+
+
+def week_over_week_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week and attempt type: attempts and correct ratio against the week before."""
+    return activity.week_over_week_change(_t(spark, tables_dir, "raw_stats"))
+
+
 def approx_distinct_learners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_learners(_t(spark, tables_dir, "raw_stats"))
 

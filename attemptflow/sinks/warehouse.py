@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attemptflow.session import sql_conf
+from attemptflow.session import shared_dir, sql_conf
 
 DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 
@@ -106,6 +106,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
+        shared_dir(spark)  # upserts stage through checkpoint(), which needs the folder set
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{self.location}'")
         self.specs: dict[str, TableSpec] = dict(STORE_TABLES)
 

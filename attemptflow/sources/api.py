@@ -59,19 +59,24 @@ def parse_body(body: Column | str) -> Column:
     return F.from_json(body, BODY_SCHEMA)
 
 
-def chosen_responses(responses: DataFrame) -> DataFrame:
+def chosen_responses(responses: DataFrame, parallelism: int | None = None) -> DataFrame:
     """The responses a load uses, with their bodies parsed.
 
     Columns: response_id, requested_start, requested_end, page, fetched_at,
     records (NULL when the body is unreadable), readable. The chosen ids are
     found without touching bodies and then semi-joined back; adaptive
-    execution broadcasts the id list when its measured size is small, so the
-    large body column is never shuffled.
+    execution broadcasts the id list when its measured size is small. Parsing
+    is the expensive step and a landed file may hold many bodies in one
+    split, so the chosen bodies are spread over ``parallelism`` tasks (the
+    cluster's default parallelism) by response id before they are parsed.
     """
+    spark = responses.sparkSession
+    parallelism = parallelism or spark.sparkContext.defaultParallelism
     chosen_ids = (page_choices(responses)
                   .where(F.col("chosen_response_id").isNotNull())
                   .select(F.col("chosen_response_id").alias("response_id")))
-    chosen = responses.join(chosen_ids, "response_id", "left_semi")
+    chosen = (responses.join(chosen_ids, "response_id", "left_semi")
+              .repartition(parallelism, "response_id"))
     records = parse_body("body")
     return chosen.select(
         "response_id", "requested_start", "requested_end", "page", "fetched_at",
@@ -160,16 +165,17 @@ def staged_rows(records: DataFrame, null_as: bool = True) -> DataFrame:
     )
 
 
-def week_readiness(responses: DataFrame) -> DataFrame:
+def week_readiness(responses: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Per requested week: pages, whether every page is loadable, and records.
 
     Columns: requested_start, pages, pages_without_success, pages_unreadable,
     records (objects in the chosen bodies), loadable. Only the chosen bodies
-    are parsed, once each.
+    are parsed, once each; pass ``parsed`` (from ``chosen_responses``) to
+    reuse bodies parsed already.
     """
     choices = page_choices(responses)
-    chosen = chosen_responses(responses).select(
-        *PAGE_KEY, "readable", F.size("records").alias("n"))
+    parsed = parsed if parsed is not None else chosen_responses(responses)
+    chosen = parsed.select(*PAGE_KEY, "readable", F.size("records").alias("n"))
     per_page = choices.join(chosen, list(PAGE_KEY), "left")
     return (
         per_page.groupBy("requested_start")

@@ -86,7 +86,7 @@ def test_latest_good_response_wins_and_bad_pages_skip(spark, tmp_path):
         response(2, W1, None, status=429),
         response(3, W1, [record("second"), record("second")]),
         response(4, W2, [record("x")], page=0),
-        response(5, W2, None, page=1, body='[{"lti_user_id": "trunc'),   # unreadable page
+        response(5, W2, None, page=1, body='[{"lti_user_id": "trunc'),   # made-up truncated body
     ]
     report = loading.weekly_backfill(wh, responses(spark, rows), clock=CLOCK)
     assert report.loaded == {W1: 2} and W2 in report.skipped

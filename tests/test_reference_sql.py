@@ -29,6 +29,8 @@ CASES = [
     ("summary_drift", runs.SUMMARY_DRIFT_SQL),
     ("snapshot_drift", runs.SNAPSHOT_DRIFT_SQL),
     ("report_consistency", runs.REPORT_CONSISTENCY_SQL),
+    ("learner_streaks", runs.LEARNER_STREAKS_SQL),
+    ("week_over_week_change", runs.WEEK_OVER_WEEK_CHANGE_SQL),
 ]
 
 

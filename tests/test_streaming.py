@@ -70,7 +70,8 @@ def test_ingest_keeps_latest_good_response_in_any_order(spark, tmp_path):
         response(1, W1, [record("old")], fetched=dt.datetime(2026, 3, 10, 1)),
         response(2, W1, None, status=500, fetched=dt.datetime(2026, 3, 10, 3)),
         response(4, W2, [record("w2")], fetched=dt.datetime(2026, 3, 17, 1)),
-        response(5, W2, None, body='[{"lti_user_id": "tr', fetched=dt.datetime(2026, 3, 17, 2)),
+        response(5, W2, None, body='[{"lti_user_id": "tr',          # made-up truncated body
+                 fetched=dt.datetime(2026, 3, 17, 2)),
     ]
     landing = str(tmp_path / "landing")
     schema = spark.createDataFrame([], RESP_DDL).schema
