@@ -69,6 +69,70 @@ def _now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
+
+# Reference SQL (DuckDB) building blocks for the API views: the chosen response
+# of each page, its records as JSON objects, and their raw field values.
+API_RECORDS_CTE = """
+chosen AS (
+  SELECT response_id, requested_start, page, body
+  FROM (SELECT *, row_number() OVER (PARTITION BY requested_start, page
+                                     ORDER BY fetched_at DESC, response_id DESC) AS rn
+        FROM api_responses WHERE status_code = 200)
+  WHERE rn = 1
+), readable AS (
+  SELECT response_id, requested_start, page, json_extract(body, '$[*]') AS objs
+  FROM chosen
+  WHERE CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'
+             THEN list_bool_and(list_transform(json_extract(body, '$[*]'),
+                                               lambda x: json_type(x) = 'OBJECT')) IS NOT FALSE
+             ELSE false END
+), exploded AS (
+  SELECT response_id, requested_start, page,
+         CAST(generate_subscripts(objs, 1) AS INTEGER) AS position, unnest(objs) AS obj
+  FROM readable
+), api_records AS (
+  SELECT response_id, requested_start, page, position,
+         json_extract_string(obj, '$.lti_user_id') AS lti_user_id,
+         json_extract_string(obj, '$.passback_params') AS passback_params,
+         json_extract_string(obj, '$.is_correct') AS is_correct_text,
+         json_extract_string(obj, '$.attempt_type') AS attempt_type,
+         json_extract_string(obj, '$.created_at') AS created_at_text,
+         json_keys(obj) AS record_keys
+  FROM exploded
+), pages AS (
+  SELECT a.requested_start, a.page, c.response_id AS chosen_id,
+         c.response_id IS NOT NULL AND r.response_id IS NULL AS unreadable,
+         coalesce(len(r.objs), 0) AS n
+  FROM (SELECT DISTINCT requested_start, page FROM api_responses) a
+  LEFT JOIN chosen c ON c.requested_start = a.requested_start AND c.page = a.page
+  LEFT JOIN readable r ON r.response_id = c.response_id
+), weeks_api AS (
+  SELECT requested_start AS week, count(*) AS pages,
+         count(*) FILTER (WHERE chosen_id IS NULL) AS without_success,
+         count(*) FILTER (WHERE unreadable) AS unreadable,
+         sum(n) AS records,
+         count(*) FILTER (WHERE chosen_id IS NULL OR unreadable) = 0 AS loadable
+  FROM pages GROUP BY 1
+)
+"""
+
+
+def _coerced_sql(text: str, null_as: str = "true") -> str:
+    t = f"trim({text})"
+    return (f"CASE WHEN {text} IS NULL THEN {null_as} "
+            f"WHEN TRY_CAST({t} AS DOUBLE) IS NOT NULL THEN TRY_CAST({t} AS DOUBLE) <> 0 "
+            f"WHEN lower({t}) = 'true' THEN true WHEN lower({t}) = 'false' THEN false "
+            f"ELSE {t} <> '' END")
+
+
+def _timestamp_sql(text: str) -> str:
+    shape = r"\d{4}-\d{2}-\d{2}[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
+    return (f"CASE WHEN regexp_full_match({text}, '{shape}') "
+            f"THEN TRY_CAST(replace({text}, 'T', ' ') AS TIMESTAMP) END")
+
+
+KNOWN_KEYS_SQL = "['lti_user_id', 'passback_params', 'is_correct', 'attempt_type', 'created_at']"
+
 # -- reports over the loaded attempts ------------------------------------------
 
 # Reference SQL (DuckDB) for user_attempts at its default date.
@@ -397,11 +461,41 @@ def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_rows(_t(spark, tables_dir, "raw_stats"))
 
 
+# Reference SQL (DuckDB) for attempt_type_profile.
+ATTEMPT_TYPE_PROFILE_SQL = f"""
+WITH {API_RECORDS_CTE}, both_sources AS (
+  SELECT 'raw' AS source, attempt_type FROM raw_stats
+  UNION ALL SELECT 'api', attempt_type FROM api_records
+)
+SELECT source, attempt_type, count(*) AS rows, CAST(length(attempt_type) AS INTEGER) AS chars,
+       length(attempt_type) > 50 AS over_limit,
+       coalesce(lower(trim(attempt_type)) IN ('submit', 'run')
+                AND lower(trim(attempt_type)) <> attempt_type, false) AS canonical
+FROM both_sources
+GROUP BY 1, 2
+"""
+
+
 def attempt_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.attempt_type_profile(_t(spark, tables_dir, "raw_stats"),
                                         api_records(_t(spark, tables_dir, "api_responses")))
 
 
+# Reference SQL (DuckDB) for learner_id_variants.
+LEARNER_ID_VARIANTS_SQL = f"""
+WITH {API_RECORDS_CTE}, ids AS (
+  SELECT lti_user_id, 1 AS raw_row, 0 AS api_record FROM raw_stats WHERE lti_user_id IS NOT NULL
+  UNION ALL
+  SELECT lti_user_id, 0, 1 FROM api_records WHERE lti_user_id IS NOT NULL
+), grouped AS (
+  SELECT lower(trim(lti_user_id)) AS norm, list_sort(list_distinct(list(lti_user_id))) AS variants,
+         CAST(sum(raw_row) AS BIGINT) AS raw_rows, CAST(sum(api_record) AS BIGINT) AS api_records
+  FROM ids GROUP BY 1
+)
+SELECT * FROM grouped WHERE len(variants) >= 2
+"""
+
+
 def learner_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.learner_id_variants(_t(spark, tables_dir, "raw_stats"),
                                        api_records(_t(spark, tables_dir, "api_responses")))
@@ -438,10 +532,21 @@ def constraint_violations(spark: SparkSession, tables_dir: str, ds: str = "2026-
 
 # -- API responses -----------------------------------------------------------------
 
+
+
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _t(spark, tables_dir, "api_responses")
 
 
+# Reference SQL (DuckDB) for parse_api_records.
+PARSE_API_RECORDS_SQL = f"""
+WITH {API_RECORDS_CTE}
+SELECT response_id, requested_start, page, position, lti_user_id, passback_params,
+       is_correct_text, attempt_type, created_at_text
+FROM api_records
+"""
+
+
 def parse_api_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api_quality.parse_api_records(_responses(spark, tables_dir))
 
@@ -468,42 +573,165 @@ def select_latest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api_quality.select_latest_responses(_responses(spark, tables_dir))
 
 
+# Reference SQL (DuckDB) for fetch_failures.
+FETCH_FAILURES_SQL = f"""
+WITH {API_RECORDS_CTE}
+SELECT w.week AS requested_start, CAST(w.pages AS INTEGER) AS pages,
+       CAST(f.failed AS INTEGER) AS failed_responses,
+       CAST(w.without_success AS INTEGER) AS pages_without_success,
+       CAST(w.unreadable AS INTEGER) AS pages_unreadable, w.loadable
+FROM weeks_api w
+JOIN (SELECT requested_start, count(*) FILTER (WHERE status_code <> 200) AS failed
+      FROM api_responses GROUP BY 1) f ON f.requested_start = w.week
+"""
+
+
 def fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api_quality.fetch_failures(_responses(spark, tables_dir))
 
 
+# Reference SQL (DuckDB) for malformed_bodies.
+MALFORMED_BODIES_SQL = f"""
+WITH {API_RECORDS_CTE}
+SELECT a.response_id, a.requested_start, a.page, CAST(length(a.body) AS INTEGER) AS body_chars,
+       c.response_id IS NOT NULL AS chosen
+FROM api_responses a
+LEFT JOIN chosen c ON c.response_id = a.response_id
+WHERE a.status_code = 200
+  AND NOT CASE WHEN a.body IS NOT NULL AND json_valid(a.body) AND json_type(a.body) = 'ARRAY'
+               THEN list_bool_and(list_transform(json_extract(a.body, '$[*]'),
+                                                 lambda x: json_type(x) = 'OBJECT')) IS NOT FALSE
+               ELSE false END
+"""
+
+
 def malformed_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api_quality.malformed_bodies(_responses(spark, tables_dir))
 
 
+# Reference SQL (DuckDB) for coerce_correctness.
+COERCE_CORRECTNESS_SQL = f"""
+WITH {API_RECORDS_CTE}
+SELECT response_id, position, {_coerced_sql("is_correct_text")} AS is_correct
+FROM api_records
+"""
+
+
 def coerce_correctness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api_quality.coerce_correctness_view(_responses(spark, tables_dir))
 
 
+# Reference SQL (DuckDB) for parse_created_at.
+PARSE_CREATED_AT_SQL = f"""
+WITH {API_RECORDS_CTE}
+SELECT response_id, position, {_timestamp_sql("created_at_text")} AS created_at,
+       CASE WHEN created_at_text IS NULL OR created_at_text = '' THEN 'missing'
+            WHEN {_timestamp_sql("created_at_text")} IS NOT NULL THEN 'ok'
+            ELSE 'invalid' END AS status
+FROM api_records
+"""
+
+
 def parse_created_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api_quality.parse_created_at_view(_responses(spark, tables_dir))
 
 
+# Reference SQL (DuckDB) for unknown_field_report.
+UNKNOWN_FIELD_REPORT_SQL = f"""
+WITH {API_RECORDS_CTE}, keyed AS (
+  SELECT response_id, position,
+         list_sort(list_distinct(list_filter(record_keys,
+                                             lambda k: NOT list_contains({KNOWN_KEYS_SQL}, k)))) AS unknown_keys,
+         list_sort(list_filter({KNOWN_KEYS_SQL}, lambda k: NOT list_contains(record_keys, k))) AS missing_keys
+  FROM api_records
+)
+SELECT * FROM keyed WHERE len(unknown_keys) > 0 OR len(missing_keys) > 0
+"""
+
+
 def unknown_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api_quality.unknown_field_report(_responses(spark, tables_dir))
 
 
+# Reference SQL (DuckDB) for invalid_record_counts.
+INVALID_RECORD_COUNTS_SQL = f"""
+WITH {API_RECORDS_CTE}, reasons AS (
+  SELECT requested_start, 'unknown_key' AS reason FROM api_records
+  WHERE len(list_filter(record_keys, lambda k: NOT list_contains({KNOWN_KEYS_SQL}, k))) > 0
+  UNION ALL
+  SELECT requested_start, 'bad_created_at' FROM api_records
+  WHERE created_at_text <> '' AND {_timestamp_sql("created_at_text")} IS NULL
+  UNION ALL
+  SELECT requested_start, 'long_attempt_type' FROM api_records WHERE length(attempt_type) > 50
+)
+SELECT requested_start, reason, count(*) AS records FROM reasons GROUP BY 1, 2
+"""
+
+
 def invalid_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api_quality.invalid_record_counts(_responses(spark, tables_dir))
 
 
+# Reference SQL (DuckDB) for late_api_records.
+LATE_API_RECORDS_SQL = f"""
+WITH {API_RECORDS_CTE}, parsed AS (
+  SELECT response_id, position, requested_start, {_timestamp_sql("created_at_text")} AS created_at
+  FROM api_records
+)
+SELECT response_id, position, requested_start, created_at,
+       CAST(CAST(created_at AS DATE) - requested_start AS INTEGER) AS days_off
+FROM parsed
+WHERE created_at < CAST(requested_start AS TIMESTAMP)
+   OR created_at >= CAST(requested_start + 7 AS TIMESTAMP)
+"""
+
+
 def late_api_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api_quality.late_api_records(_responses(spark, tables_dir))
 
 
+# Reference SQL (DuckDB) for load_counts.
+LOAD_COUNTS_SQL = f"""
+WITH {API_RECORDS_CTE}
+SELECT week AS upload_period, CAST(pages AS INTEGER) AS pages,
+       CASE WHEN loadable THEN CAST(records AS BIGINT) END AS records, loadable AS readable
+FROM weeks_api
+"""
+
+
 def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api_quality.load_counts(_responses(spark, tables_dir))
 
 
+# Reference SQL (DuckDB) for null_correctness_impact.
+NULL_CORRECTNESS_IMPACT_SQL = f"""
+WITH {API_RECORDS_CTE}
+SELECT requested_start, attempt_type, count(*) AS records,
+       count(*) FILTER (WHERE is_correct_text IS NULL) AS unset,
+       avg(CASE WHEN {_coerced_sql("is_correct_text", "true")} THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)
+         AS ratio_null_true,
+       avg(CASE WHEN {_coerced_sql("is_correct_text", "false")} THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)
+         AS ratio_null_false
+FROM api_records
+GROUP BY 1, 2
+"""
+
+
 def null_correctness_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api_quality.null_correctness_impact(_responses(spark, tables_dir))
 
 
+# Reference SQL (DuckDB) for stage_week_batch at its default date.
+STAGE_WEEK_BATCH_SQL = f"""
+WITH {API_RECORDS_CTE}
+SELECT lti_user_id, passback_params, {_coerced_sql("is_correct_text")} AS is_correct,
+       attempt_type, {_timestamp_sql("created_at_text")} AS created_at,
+       requested_start AS upload_period
+FROM api_records
+WHERE requested_start = DATE '2026-03-09'
+"""
+
+
 def stage_week_batch(spark: SparkSession, tables_dir: str, ds: str = "2026-03-15") -> DataFrame:
     return api_quality.stage_week_batch(_responses(spark, tables_dir), ds)
 
@@ -560,6 +788,22 @@ def period_ready(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") -
                                   _t(spark, tables_dir, "agg_stats"), ds)
 
 
+# Reference SQL (DuckDB) for week_presence.
+WEEK_PRESENCE_SQL = f"""
+WITH {API_RECORDS_CTE}, weeks AS (
+  SELECT upload_period AS week FROM raw_stats
+  UNION SELECT period FROM agg_stats
+  UNION SELECT requested_start FROM api_responses
+)
+SELECT w.week,
+       EXISTS (SELECT 1 FROM raw_stats r WHERE r.upload_period = w.week) AS in_raw,
+       EXISTS (SELECT 1 FROM agg_stats s WHERE s.period = w.week) AS in_summary,
+       a.week IS NOT NULL AS in_api,
+       coalesce(a.loadable, false) AS api_loadable
+FROM weeks w LEFT JOIN weeks_api a ON a.week = w.week
+"""
+
+
 def week_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.week_presence(_t(spark, tables_dir, "raw_stats"),
                                    _t(spark, tables_dir, "agg_stats"), _responses(spark, tables_dir))
@@ -616,16 +860,56 @@ def snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     _t(spark, tables_dir, "agg_user_attempts"))
 
 
+# Reference SQL (DuckDB) for reconcile_raw_with_api.
+RECONCILE_RAW_WITH_API_SQL = f"""
+WITH {API_RECORDS_CTE}, raw AS (
+  SELECT upload_period AS week, count(*) AS raw_rows FROM raw_stats GROUP BY 1
+)
+SELECT coalesce(r.week, a.week) AS week, coalesce(r.raw_rows, 0) AS raw_rows,
+       CASE WHEN a.loadable THEN CAST(a.records AS BIGINT) END AS api_records,
+       CASE WHEN a.loadable THEN CAST(a.records AS BIGINT) - coalesce(r.raw_rows, 0) END AS delta
+FROM raw r FULL JOIN weeks_api a ON a.week = r.week
+"""
+
+
 def reconcile_raw_with_api(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.reconcile_raw_with_api(_t(spark, tables_dir, "raw_stats"),
                                             _responses(spark, tables_dir))
 
 
+# Reference SQL (DuckDB) for empty_week_guard.
+EMPTY_WEEK_GUARD_SQL = f"""
+WITH {API_RECORDS_CTE}, raw AS (
+  SELECT DISTINCT upload_period AS week FROM raw_stats
+)
+SELECT coalesce(r.week, a.week) AS week, coalesce(a.records, 0) = 0 AS batch_empty,
+       r.week IS NULL AS raw_empty, r.week IS NULL AS summary_skipped
+FROM raw r FULL JOIN weeks_api a ON a.week = r.week
+"""
+
+
 def empty_week_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.empty_week_guard(_t(spark, tables_dir, "raw_stats"),
                                       _responses(spark, tables_dir))
 
 
+# Reference SQL (DuckDB) for week_reload_diff at its default date.
+WEEK_RELOAD_DIFF_SQL = f"""
+WITH {API_RECORDS_CTE}, loaded AS (
+  SELECT lti_user_id, count(*) AS n FROM raw_stats
+  WHERE upload_period = DATE '2026-03-02' GROUP BY 1
+), fetched AS (
+  SELECT lti_user_id, count(*) AS n FROM api_records
+  WHERE requested_start = DATE '2026-03-02' GROUP BY 1
+)
+SELECT CASE WHEN l.n IS NOT NULL THEN l.lti_user_id ELSE f.lti_user_id END AS lti_user_id,
+       coalesce(l.n, 0) AS loaded_count, coalesce(f.n, 0) AS fetched_count,
+       coalesce(f.n, 0) - coalesce(l.n, 0) AS delta
+FROM loaded l FULL JOIN fetched f ON l.lti_user_id IS NOT DISTINCT FROM f.lti_user_id
+WHERE coalesce(f.n, 0) <> coalesce(l.n, 0)
+"""
+
+
 def week_reload_diff(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") -> DataFrame:
     return reconcile.week_reload_diff(_t(spark, tables_dir, "raw_stats"),
                                       _responses(spark, tables_dir), ds)

@@ -30,6 +30,23 @@ CASES = [
     ("snapshot_drift", runs.SNAPSHOT_DRIFT_SQL),
     ("report_consistency", runs.REPORT_CONSISTENCY_SQL),
     ("learner_streaks", runs.LEARNER_STREAKS_SQL),
+    ("parse_api_records", runs.PARSE_API_RECORDS_SQL),
+    ("fetch_failures", runs.FETCH_FAILURES_SQL),
+    ("malformed_bodies", runs.MALFORMED_BODIES_SQL),
+    ("coerce_correctness", runs.COERCE_CORRECTNESS_SQL),
+    ("parse_created_at", runs.PARSE_CREATED_AT_SQL),
+    ("unknown_field_report", runs.UNKNOWN_FIELD_REPORT_SQL),
+    ("invalid_record_counts", runs.INVALID_RECORD_COUNTS_SQL),
+    ("late_api_records", runs.LATE_API_RECORDS_SQL),
+    ("load_counts", runs.LOAD_COUNTS_SQL),
+    ("null_correctness_impact", runs.NULL_CORRECTNESS_IMPACT_SQL),
+    ("stage_week_batch", runs.STAGE_WEEK_BATCH_SQL),
+    ("week_presence", runs.WEEK_PRESENCE_SQL),
+    ("reconcile_raw_with_api", runs.RECONCILE_RAW_WITH_API_SQL),
+    ("empty_week_guard", runs.EMPTY_WEEK_GUARD_SQL),
+    ("week_reload_diff", runs.WEEK_RELOAD_DIFF_SQL),
+    ("attempt_type_profile", runs.ATTEMPT_TYPE_PROFILE_SQL),
+    ("learner_id_variants", runs.LEARNER_ID_VARIANTS_SQL),
     ("week_over_week_change", runs.WEEK_OVER_WEEK_CHANGE_SQL),
 ]
 
