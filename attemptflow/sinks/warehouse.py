@@ -203,7 +203,7 @@ class Warehouse:
             ordered.write.insertInto(self.qualified(name), overwrite=True)
         result = observation.get
         if id_column and result.get("high") is not None:
-            self.record_id_high(name, int(result["high"]))
+            self.record_id_high(name, int(result["high"]), id_column)
         return int(result.get("n", 0))
 
     # -- id sequences ---------------------------------------------------------
@@ -221,9 +221,9 @@ class Warehouse:
         top = self.spark.table(self.qualified(name)).agg(F.max(column)).first()[0]
         return int(top or 0)
 
-    def record_id_high(self, name: str, high: int) -> None:
+    def record_id_high(self, name: str, high: int, column: str = "id") -> None:
         """Raise a table's recorded id high-water mark to ``high``."""
-        high = max(high, self.id_high(name))
+        high = max(high, self.id_high(name, column))
         self.replace_partitions(ID_SEQUENCES.name, self.spark.createDataFrame(
             [(high, name)], "high bigint, sequence string"))
 
@@ -241,7 +241,7 @@ class Warehouse:
         ordered.write.insertInto(self.qualified(name), overwrite=False)
         result = observation.get
         if id_column and result.get("high") is not None:
-            self.record_id_high(name, int(result["high"]))
+            self.record_id_high(name, int(result["high"]), id_column)
         return int(result.get("n", 0))
 
     def clear_partition(self, name: str, value: dt.date) -> None:
