@@ -9,6 +9,7 @@ date and its week. A script is not atomic: each statement commits on its own.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,7 +40,7 @@ def read_sql_text(spark: SparkSession, path: str) -> str:
 def as_script(sql: str) -> str:
     """Wrap statements in a SQL script block unless they already form one."""
     body = sql.strip().rstrip(";").strip()
-    if body[:5].upper() == "BEGIN":
+    if re.match(r"(?i)begin\b", body):
         return body
     return f"BEGIN\n{body};\nEND"
 

@@ -20,7 +20,7 @@ class ConstraintError(ValueError):
     def __init__(self, table: str, violations: list[tuple]):
         self.table = table
         self.violations = violations
-        super().__init__(f"{table}: write rejected, e.g. {violations[:5]}")
+        super().__init__(f"{table}: write rejected: {violations}")
 
 
 def key_text(key: list[str]) -> F.Column:

@@ -62,7 +62,7 @@ def write_single_csv(df: DataFrame, target: str, order_by: list[str]) -> int:
     spark = df.sparkSession
     parent = target.rsplit("/", 1)[0]
     staging = f"{parent}/_staging-{uuid.uuid4().hex}"
-    observation = Observation("csv_rows")
+    observation = Observation(f"csv_rows_{uuid.uuid4().hex[:8]}")
     ordered = (df.orderBy(*order_by).coalesce(1)
                .observe(observation, F.count(F.lit(1)).alias("n")))
     ordered.write.options(**CSV_OPTIONS).mode("errorifexists").csv(staging)

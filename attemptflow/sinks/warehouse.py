@@ -24,6 +24,7 @@ import contextlib
 import dataclasses
 import datetime as dt
 import functools
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -192,7 +193,7 @@ class Warehouse:
         ``id_column``, the largest id written is recorded as the table's id
         high-water mark (see ``id_high``), observed during the same pass.
         """
-        observation = Observation(f"rows_{name}")
+        observation = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         metrics = [F.count(F.lit(1)).alias("n")]
         if id_column:
             metrics.append(F.max(id_column).alias("high"))
@@ -233,7 +234,7 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame, id_column: str | None = None) -> int:
         """Append rows to a table; returns the rows written (see ``replace_partitions``)."""
-        observation = Observation(f"append_{name}")
+        observation = Observation(f"append_{name}_{uuid.uuid4().hex[:8]}")
         metrics = [F.count(F.lit(1)).alias("n")]
         if id_column:
             metrics.append(F.max(id_column).alias("high"))
@@ -250,7 +251,7 @@ class Warehouse:
         target = self.spark.table(self.qualified(name)).schema
         data_cols = [f for f in target.fields if f.name != spec.partition]
         empty = self.spark.createDataFrame([], T.StructType(data_cols))
-        view = f"_empty_{name}_{abs(hash((name, str(value)))) % 10**9}"
+        view = f"_empty_{name}_{uuid.uuid4().hex[:8]}"
         empty.createOrReplaceTempView(view)
         try:
             self.spark.sql(

@@ -65,18 +65,20 @@ def chosen_responses(responses: DataFrame, parallelism: int | None = None) -> Da
     Columns: response_id, requested_start, requested_end, page, fetched_at,
     records (NULL when the body is unreadable), readable. The chosen ids are
     found without touching bodies and then semi-joined back; adaptive
-    execution broadcasts the id list when its measured size is small. Parsing
-    is the expensive step and a landed file may hold many bodies in one
-    split, so the chosen bodies are spread over ``parallelism`` tasks (the
-    cluster's default parallelism) by response id before they are parsed.
+    execution broadcasts the id list when its measured size is small.
+    Parsing is the expensive step and a landed file may hold many bodies in
+    one split, so the chosen bodies are spread by response id over as many
+    tasks as there are chosen pages, up to ``parallelism`` (the cluster's
+    default parallelism); counting the pages reads no body.
     """
     spark = responses.sparkSession
     parallelism = parallelism or spark.sparkContext.defaultParallelism
     chosen_ids = (page_choices(responses)
                   .where(F.col("chosen_response_id").isNotNull())
                   .select(F.col("chosen_response_id").alias("response_id")))
+    tasks = max(1, min(parallelism, chosen_ids.count()))
     chosen = (responses.join(chosen_ids, "response_id", "left_semi")
-              .repartition(parallelism, "response_id"))
+              .repartition(tasks, "response_id"))
     records = parse_body("body")
     return chosen.select(
         "response_id", "requested_start", "requested_end", "page", "fetched_at",
