@@ -123,9 +123,13 @@ def _write_batch(wh: Warehouse, parsed: DataFrame, weeks: list[dt.date], strict:
             wh.replace_partitions(LOAD_QUARANTINE.name, invalid.select(
                 "response_id", "position", F.array_join("reasons", ";").alias("reason"),
                 F.to_json("record").alias("record"), "requested_start"))
-            for w in weeks:
-                if w not in bad_counts:
-                    wh.clear_partition(LOAD_QUARANTINE.name, w)
+            # weeks now free of invalid records drop what an earlier run set aside
+            clean = [w for w in weeks if w not in bad_counts]
+            stale = (wh.table(LOAD_QUARANTINE.name)
+                     .where(F.col("requested_start").isin(clean))
+                     .select("requested_start").distinct().collect()) if clean else []
+            for r in stale:
+                wh.clear_partition(LOAD_QUARANTINE.name, r.requested_start)
         valid = staged_rows(records.where(F.size("reasons") == 0), null_as)
         wh.replace_partitions(RAW_STATS.name, wh.with_new_ids(RAW_STATS.name, valid), id_column="id")
     finally:

@@ -228,3 +228,16 @@ def test_sql_transform_rebuilds_week_summary(spark, tmp_path):
         transform.sql_transform(spark, path=str(script), ds="2026-03-15")
     got = sorted((r.period, r.total_attempts, r.correct_ratio) for r in wh.table("agg_stats").collect())
     assert got == [(W1, 2, 0.5), (W2, 1, 1.0)]
+
+
+def test_reload_without_invalid_records_clears_old_quarantine(spark, tmp_path):
+    wh = seeded(spark, tmp_path, [raw_row(10, "old", W1)])
+    exports = str(tmp_path / "exports")
+    bad = [record("u1"), record("u2", client_ts="1")]
+    loading.weekly_load(wh, responses(spark, [response(1, W1, bad)]), "2026-03-08", exports,
+                        clock=CLOCK, strict=False)
+    assert wh.table("load_quarantine").count() == 1
+    loading.weekly_load(wh, responses(spark, [response(2, W1, [record("u1")])]), "2026-03-08",
+                        exports, clock=CLOCK, strict=False)
+    assert wh.table("load_quarantine").count() == 0
+    assert [r.lti_user_id for r in raw_rows(wh)] == ["u1"]
