@@ -45,9 +45,9 @@ def test_existence_probe_prunes_partitions(spark, store):
 
 
 READ_ONLY = [name for name, fn in inspect.getmembers(runs, inspect.isfunction)
-             if fn.__module__ == runs.__name__ and not name.startswith("_")
+             if fn.__module__.startswith(runs.__name__ + ".") and not name.startswith("_")
              and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
-             and name not in {"store_copy", "readiness_checks", "period_ready"}
+             and name not in {"store_copy", "folder_table", "readiness_checks", "period_ready"}
              and not name.startswith(("stream_", "weekly_", "summary_", "export_", "gated_",
                                       "configured_", "validate_", "report_backfill",
                                       "incremental_", "user_attempts_snapshot",
@@ -55,6 +55,10 @@ READ_ONLY = [name for name, fn in inspect.getmembers(runs, inspect.isfunction)
                                       "cohort_retention"))]
 
 
+def test_every_read_only_report_is_checked():
+    assert len(READ_ONLY) > 40
+
+
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_python_in_report_plans(spark, sf001, name):
     text = plan_text(getattr(runs, name)(spark, sf001))
