@@ -241,3 +241,33 @@ def test_reload_without_invalid_records_clears_old_quarantine(spark, tmp_path):
                         exports, clock=CLOCK, strict=False)
     assert wh.table("load_quarantine").count() == 0
     assert [r.lti_user_id for r in raw_rows(wh)] == ["u1"]
+
+
+def test_missing_key_loads_as_null_and_unexported_spec_writes_no_file(spark, tmp_path):
+    wh = seeded(spark, tmp_path, [raw_row(10, "old", W1)])
+    rec = record("u1")
+    del rec["passback_params"]
+    loading.weekly_load(wh, responses(spark, [response(1, W1, [rec])]), "2026-03-08",
+                        str(tmp_path / "exports"), clock=CLOCK)
+    assert [(r.lti_user_id, r.passback_params) for r in raw_rows(wh)] == [("u1", None)]
+    spec = reporting.ReportSpec(
+        "quiet", "snap_quiet", "report_date DATE, lti_user_id VARCHAR(255), attempts_count INT",
+        SPECS[0].table_dml, ("report_date", "lti_user_id"), False)
+    exports = tmp_path / "exports2"
+    status = reporting.configured_reports(wh, [spec], "2026-03-08", str(exports)).collect()
+    assert status == [Row(spec_name="quiet", status="ok", rows_written=1, exported=False)]
+    assert not exports.exists()
+
+
+def test_old_date_rerun_keeps_user_attempts_and_moves_type_metrics(spark, tmp_path):
+    wh = seeded(spark, tmp_path, [raw_row(1, "a", W1, correct=True)])
+    exports = str(tmp_path / "exports")
+    reporting.configured_reports(wh, SPECS, "2026-03-08", exports)
+    before = {t: sorted(tuple(r) for r in wh.table(t).collect()) for t in ("snap_users", "snap_types")}
+    # a later week arrives, then the old date is run again
+    wh.replace_partitions("raw_stats", spark.createDataFrame([raw_row(2, "b", W2, correct=False)], RAW_DDL))
+    reporting.configured_reports(wh, SPECS, "2026-03-08", exports)
+    after = {t: sorted(tuple(r) for r in wh.table(t).collect()) for t in ("snap_users", "snap_types")}
+    assert after["snap_users"] == before["snap_users"]
+    assert before["snap_types"] == [(dt.date(2026, 3, 8), "submit", 1.0)]
+    assert after["snap_types"] == [(dt.date(2026, 3, 8), "submit", 0.5)]
