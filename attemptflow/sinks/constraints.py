@@ -67,9 +67,14 @@ def violations(rows: DataFrame, key: list[str], schema: T.StructType) -> DataFra
     return result
 
 
-def enforce(rows: DataFrame, table: str, key: list[str], schema: T.StructType) -> None:
+def enforce(rows: DataFrame, table: str, key: list[str], schema: T.StructType,
+            fixed: dict | None = None) -> None:
     """Raise ``ConstraintError`` when any row breaks a constraint.
 
+    ``fixed`` maps columns to the one value every row must carry (the
+    snapshot date a write replaces), so a query stamping another date cannot
+    overwrite a different snapshot.
+
     One aggregation pass: rows are grouped by key (the partial aggregate
     keeps the exchange small), each group carrying its row count and whether
     any of its rows has over-long text or an overflowing number; a final
@@ -86,6 +91,8 @@ def enforce(rows: DataFrame, table: str, key: list[str], schema: T.StructType) -
         elif isinstance(field.dataType, INTEGRAL):
             flags.append((f"overflow:{field.name}",
                           c.isNotNull() & c.try_cast(field.dataType).isNull()))
+    for column, value in (fixed or {}).items():
+        flags.append((f"wrong_value:{column}", ~F.col(column).eqNullSafe(F.lit(value))))
     any_null = F.lit(False)
     for k in key:
         any_null = any_null | F.col(k).isNull()

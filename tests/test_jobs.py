@@ -271,3 +271,14 @@ def test_old_date_rerun_keeps_user_attempts_and_moves_type_metrics(spark, tmp_pa
     assert after["snap_users"] == before["snap_users"]
     assert before["snap_types"] == [(dt.date(2026, 3, 8), "submit", 1.0)]
     assert after["snap_types"] == [(dt.date(2026, 3, 8), "submit", 0.5)]
+
+
+def test_spec_stamping_another_date_fails(spark, tmp_path):
+    wh = seeded(spark, tmp_path, [raw_row(1, "a", W1)])
+    spec = reporting.ReportSpec(
+        "wrong_date", "snap_wrong", "report_date DATE, lti_user_id VARCHAR(255), attempts_count INT",
+        "SELECT DATE'2026-01-01', lti_user_id, CAST(count(*) AS INT) FROM raw_stats GROUP BY 2",
+        ("report_date", "lti_user_id"), False)
+    status = reporting.configured_reports(wh, [spec], "2026-03-08", str(tmp_path / "e"),
+                                          raise_on_failure=False).collect()
+    assert status[0].status == "failed"
