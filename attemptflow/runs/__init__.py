@@ -112,8 +112,10 @@ from attemptflow.runs.reconcile import (
     week_reload_diff,
 )
 from attemptflow.runs.jobs import (
+    EXPORT_SNAPSHOT_BACKFILL_SQL,
     configured_reports,
     export_summary_csv,
+    export_snapshot_backfill,
     export_type_metrics_csv,
     export_user_attempts_csv,
     gated_weekly_load,
@@ -137,6 +139,7 @@ from attemptflow.runs.streams import (
 )
 
 __all__ = [
+    "EXPORT_SNAPSHOT_BACKFILL_SQL",
     "ATTEMPTS_PER_DAY_SQL",
     "ATTEMPT_TYPE_PROFILE_SQL",
     "COERCE_CORRECTNESS_SQL",
@@ -192,6 +195,7 @@ __all__ = [
     "duplicate_rows",
     "empty_week_guard",
     "export_summary_csv",
+    "export_snapshot_backfill",
     "export_type_metrics_csv",
     "export_user_attempts_csv",
     "fetch_failures",

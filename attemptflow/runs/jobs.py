@@ -147,6 +147,29 @@ def _export_snapshot(spark, tables_dir, spec, ds) -> DataFrame:
     return read_csv(spark, target, _plain(spec.schema))
 
 
+# Reference SQL (DuckDB) for export_snapshot_backfill's manifest.
+EXPORT_SNAPSHOT_BACKFILL_SQL = """
+SELECT 'agg_user_attempts' AS table_name, report_date,
+       'reports/dynamic/agg_user_attempts_' || strftime(report_date, '%Y-%m-%d') || '.csv' AS file,
+       count(*) AS rows
+FROM agg_user_attempts GROUP BY report_date
+UNION ALL
+SELECT 'agg_type_metrics', report_date,
+       'reports/dynamic/agg_type_metrics_' || strftime(report_date, '%Y-%m-%d') || '.csv',
+       count(*)
+FROM agg_type_metrics GROUP BY report_date
+"""
+
+
+def export_snapshot_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-export every stored date of both snapshot tables; one manifest row per file."""
+    run_dir = new_run_dir(spark, "export")
+    parts = [reporting.export_all_dates(folder_table(spark, tables_dir, spec.name), spec,
+                                        f"{run_dir}/exports")
+             for spec in (AGG_USER_ATTEMPTS, AGG_TYPE_METRICS)]
+    return parts[0].unionByName(parts[1])
+
+
 def export_summary_csv(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") -> DataFrame:
     """Export the whole summary table as CSV named by ``ds``; returns the file read back."""
     d = as_date(ds)

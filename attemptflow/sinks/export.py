@@ -82,6 +82,48 @@ def write_single_csv(df: DataFrame, target: str, order_by: list[str]) -> int:
     return n
 
 
+def write_csv_per_value(df: DataFrame, column: str, order_by: list[str], target_for
+                        ) -> dict:
+    """Write one CSV file per distinct value of ``column``; returns {value: target path}.
+
+    All values go out in one job: rows are hash-partitioned by the value, so
+    each value's rows land in exactly one task and one part file, sorted by
+    ``order_by`` inside it. Each part file is then renamed over the name
+    ``target_for(value)`` gives, replacing an older file. The value column is
+    kept in the files. Values with no rows produce no file.
+    """
+    spark = df.sparkSession
+    first = target_for("x")
+    parent = first.rsplit("/", 1)[0]
+    staging = f"{parent}/_staging-{uuid.uuid4().hex}"
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    (df.withColumn("_part", F.col(column))
+     .repartition(partitions, "_part")
+     .sortWithinPartitions("_part", *order_by)
+     .write.partitionBy("_part").options(**CSV_OPTIONS).mode("errorifexists").csv(staging))
+    jvm, conf = _hadoop(spark)
+    staging_path = jvm.org.apache.hadoop.fs.Path(staging)
+    fs = staging_path.getFileSystem(conf)
+    written = {}
+    try:
+        for status in fs.listStatus(staging_path):
+            name = status.getPath().getName()
+            if not status.isDirectory() or not name.startswith("_part="):
+                continue
+            value = jvm.org.apache.hadoop.fs.Path(name).getName().split("=", 1)[1]
+            value = jvm.java.net.URLDecoder.decode(value, "UTF-8")
+            parts = [p.getPath() for p in fs.listStatus(status.getPath())
+                     if p.getPath().getName().startswith("part-")]
+            if len(parts) != 1:
+                raise RuntimeError(f"expected one CSV part for {value}, found {len(parts)}")
+            target = target_for(value)
+            _move_over(spark, parts[0].toString(), target)
+            written[value] = target
+    finally:
+        fs.delete(staging_path, True)
+    return written
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back with its declared schema."""
     return (spark.read.schema(schema).options(**CSV_OPTIONS)

@@ -37,3 +37,20 @@ def test_empty_export_keeps_older_file_and_rerun_replaces(spark, tmp_path):
     back = [tuple(r) for r in read_csv(spark, target, AGG_STATS.schema).collect()]
     assert back == [(dt.date(2026, 3, 2), 3, 0.5, dt.datetime(2026, 3, 9)),
                     (dt.date(2026, 3, 9), 4, 0.25, dt.datetime(2026, 3, 16))]
+
+
+def test_every_date_exported_in_one_pass(spark, tmp_path):
+    from attemptflow.plans.reporting import export_all_dates
+    from attemptflow.sinks.warehouse import AGG_USER_ATTEMPTS
+    d1, d2, d3 = dt.date(2026, 3, 1), dt.date(2026, 3, 8), dt.date(2026, 3, 15)
+    rows = [(d2, "b", 2), (d1, "z", 1), (d2, "a", 5), (d3, "c", 3), (d1, "a", 4)]
+    snapshot = spark.createDataFrame(rows, "report_date date, lti_user_id string, attempts_count int")
+    root = str(tmp_path / "exports")
+    manifest = [tuple(r) for r in export_all_dates(snapshot, AGG_USER_ATTEMPTS, root).collect()]
+    assert manifest == [("agg_user_attempts", d, f"reports/dynamic/agg_user_attempts_{d}.csv", n)
+                        for d, n in ((d1, 2), (d2, 2), (d3, 1))]
+    lines = open(f"{root}/reports/dynamic/agg_user_attempts_2026-03-08.csv").read().splitlines()
+    assert lines == ["report_date,lti_user_id,attempts_count", "2026-03-08,a,5", "2026-03-08,b,2"]
+    leftovers = [p.name for p in (tmp_path / "exports" / "reports" / "dynamic").iterdir()
+                 if not p.name.startswith(".")]
+    assert sorted(leftovers) == [f"agg_user_attempts_{d}.csv" for d in (d1, d2, d3)]

@@ -47,6 +47,7 @@ CASES = [
     ("week_reload_diff", runs.WEEK_RELOAD_DIFF_SQL),
     ("attempt_type_profile", runs.ATTEMPT_TYPE_PROFILE_SQL),
     ("learner_id_variants", runs.LEARNER_ID_VARIANTS_SQL),
+    ("export_snapshot_backfill", runs.EXPORT_SNAPSHOT_BACKFILL_SQL),
     ("week_over_week_change", runs.WEEK_OVER_WEEK_CHANGE_SQL),
 ]
 
