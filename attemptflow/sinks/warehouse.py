@@ -158,8 +158,13 @@ class Warehouse:
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
     def table(self, name: str) -> DataFrame:
-        """The table's rows, columns in declared (export) order."""
+        """The table's rows, columns in declared (export) order.
+
+        A known table not yet attached in this session is attached first.
+        """
         spec = self.specs[name]
+        if not self.exists(name):
+            self.ensure(spec)
         return self.spark.table(self.qualified(name)).select(*spec.names)
 
     # -- writes ---------------------------------------------------------------
