@@ -174,6 +174,8 @@ class Warehouse:
         A catalog table lists its partition column last and inserts by
         position, so the rows are reordered explicitly.
         """
+        if not self.exists(name):
+            self.ensure(self.specs[name])
         target = self.spark.table(self.qualified(name)).schema
         declared = {f.name: f.dataType for f in self.specs[name].schema.fields}
         unknown = set(rows.columns) - set(target.names)

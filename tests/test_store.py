@@ -126,3 +126,12 @@ def test_id_high_water_mark_survives_reloads(spark, tmp_path):
     # reloading W1 drops its rows, yet new ids still go above every id ever given
     again = wh.with_new_ids("raw_stats", raw_df(spark, [raw_row(0, "d", W1)]).drop("id"))
     assert again.first().id > high
+
+
+def test_new_session_store_attaches_on_first_use(spark, tmp_path):
+    from attemptflow.sinks.warehouse import Warehouse
+    wh = new_store(spark, tmp_path)
+    wh.replace_partitions("raw_stats", raw_df(spark, [raw_row(1, "a", W1)]))
+    again = Warehouse(spark, wh.database + "_b", wh.location)
+    again.replace_partitions("raw_stats", raw_df(spark, [raw_row(2, "b", W2)]))
+    assert ids(again) == [1, 2]
