@@ -112,6 +112,12 @@ from attemptflow.runs.reconcile import (
     week_reload_diff,
 )
 from attemptflow.runs.jobs import (
+    EXPORT_SUMMARY_CSV_SQL,
+    EXPORT_TYPE_METRICS_CSV_SQL,
+    EXPORT_USER_ATTEMPTS_CSV_SQL,
+    INCREMENTAL_TYPE_METRICS_SQL,
+    TYPE_METRICS_SNAPSHOT_SQL,
+    USER_ATTEMPTS_SNAPSHOT_SQL,
     EXPORT_SNAPSHOT_BACKFILL_SQL,
     configured_reports,
     export_summary_csv,
@@ -132,6 +138,9 @@ from attemptflow.runs.jobs import (
     weekly_load_with_quarantine,
 )
 from attemptflow.runs.streams import (
+    STREAM_INGEST_RESPONSES_SQL,
+    STREAM_USER_ATTEMPTS_SQL,
+    STREAM_WEEKLY_TYPE_COUNTS_SQL,
     stream_ingest_responses,
     stream_summary_upsert,
     stream_user_attempts,
@@ -139,6 +148,15 @@ from attemptflow.runs.streams import (
 )
 
 __all__ = [
+    "EXPORT_SUMMARY_CSV_SQL",
+    "EXPORT_TYPE_METRICS_CSV_SQL",
+    "EXPORT_USER_ATTEMPTS_CSV_SQL",
+    "INCREMENTAL_TYPE_METRICS_SQL",
+    "TYPE_METRICS_SNAPSHOT_SQL",
+    "USER_ATTEMPTS_SNAPSHOT_SQL",
+    "STREAM_INGEST_RESPONSES_SQL",
+    "STREAM_USER_ATTEMPTS_SQL",
+    "STREAM_WEEKLY_TYPE_COUNTS_SQL",
     "EXPORT_SNAPSHOT_BACKFILL_SQL",
     "ATTEMPTS_PER_DAY_SQL",
     "ATTEMPT_TYPE_PROFILE_SQL",

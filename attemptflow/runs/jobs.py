@@ -69,6 +69,22 @@ def summary_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.table(AGG_STATS.name)
 
 
+# Reference SQL (DuckDB) for user_attempts_snapshot at its default date: other dates kept,
+# 2026-03-01 replaced by user_attempts for it unless a NULL learner rejects the write.
+USER_ATTEMPTS_SNAPSHOT_SQL = """
+WITH fresh AS (
+  SELECT DATE '2026-03-01' AS report_date, lti_user_id, CAST(count(*) AS INTEGER) AS attempts_count
+  FROM raw_stats WHERE upload_period = DATE '2026-02-23' GROUP BY lti_user_id
+), rejected AS (
+  SELECT count(*) FILTER (WHERE lti_user_id IS NULL OR length(lti_user_id) > 255) > 0 AS r FROM fresh
+)
+SELECT report_date, lti_user_id, attempts_count FROM agg_user_attempts
+WHERE report_date <> DATE '2026-03-01' OR (SELECT r FROM rejected)
+UNION ALL
+SELECT * FROM fresh WHERE NOT (SELECT r FROM rejected)
+"""
+
+
 def user_attempts_snapshot(spark: SparkSession, tables_dir: str, ds: str = "2026-03-01"
                            ) -> DataFrame:
     """Replace the per-learner snapshot of ``ds``; returns agg_user_attempts."""
@@ -80,6 +96,22 @@ def user_attempts_snapshot(spark: SparkSession, tables_dir: str, ds: str = "2026
     return wh.table(AGG_USER_ATTEMPTS.name)
 
 
+# Reference SQL (DuckDB) for type_metrics_snapshot at its default date.
+TYPE_METRICS_SNAPSHOT_SQL = """
+WITH fresh AS (
+  SELECT DATE '2026-03-08' AS report_date, attempt_type,
+         avg(CASE WHEN is_correct THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS correct_ratio
+  FROM raw_stats GROUP BY attempt_type
+), rejected AS (
+  SELECT count(*) FILTER (WHERE attempt_type IS NULL OR length(attempt_type) > 50) > 0 AS r FROM fresh
+)
+SELECT report_date, attempt_type, correct_ratio FROM agg_type_metrics
+WHERE report_date <> DATE '2026-03-08' OR (SELECT r FROM rejected)
+UNION ALL
+SELECT * FROM fresh WHERE NOT (SELECT r FROM rejected)
+"""
+
+
 def type_metrics_snapshot(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08"
                           ) -> DataFrame:
     """Replace the per-type snapshot of ``ds``; returns agg_type_metrics."""
@@ -115,6 +147,14 @@ def report_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.table(AGG_USER_ATTEMPTS.name)
 
 
+# Reference SQL (DuckDB) for incremental_type_metrics at its default date.
+INCREMENTAL_TYPE_METRICS_SQL = """
+SELECT DATE '2026-03-08' AS report_date, attempt_type, count(*) AS attempts,
+       avg(CASE WHEN is_correct THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS correct_ratio
+FROM raw_stats GROUP BY attempt_type
+"""
+
+
 def incremental_type_metrics(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08"
                              ) -> DataFrame:
     """Per-type ratio from per-week partials, after refreshing the week of ``ds``."""
@@ -124,12 +164,26 @@ def incremental_type_metrics(spark: SparkSession, tables_dir: str, ds: str = "20
     return reporting.incremental_type_metrics(wh, ds)
 
 
+# Reference SQL (DuckDB) for export_user_attempts_csv at its default date.
+EXPORT_USER_ATTEMPTS_CSV_SQL = """
+SELECT report_date, lti_user_id, attempts_count FROM agg_user_attempts
+WHERE report_date = DATE '2026-03-01'
+"""
+
+
 def export_user_attempts_csv(spark: SparkSession, tables_dir: str, ds: str = "2026-03-01"
                              ) -> DataFrame:
     """Export one date's per-learner snapshot as CSV; returns the file read back."""
     return _export_snapshot(spark, tables_dir, AGG_USER_ATTEMPTS, ds)
 
 
+# Reference SQL (DuckDB) for export_type_metrics_csv at its default date.
+EXPORT_TYPE_METRICS_CSV_SQL = """
+SELECT report_date, attempt_type, correct_ratio FROM agg_type_metrics
+WHERE report_date = DATE '2026-03-01'
+"""
+
+
 def export_type_metrics_csv(spark: SparkSession, tables_dir: str, ds: str = "2026-03-01"
                             ) -> DataFrame:
     """Export one date's per-type snapshot as CSV; returns the file read back."""
@@ -170,6 +224,12 @@ def export_snapshot_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+# Reference SQL (DuckDB) for export_summary_csv: the whole summary table.
+EXPORT_SUMMARY_CSV_SQL = """
+SELECT period, total_attempts, correct_ratio, last_updated FROM agg_stats
+"""
+
+
 def export_summary_csv(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") -> DataFrame:
     """Export the whole summary table as CSV named by ``ds``; returns the file read back."""
     d = as_date(ds)

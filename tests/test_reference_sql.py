@@ -48,6 +48,15 @@ CASES = [
     ("attempt_type_profile", runs.ATTEMPT_TYPE_PROFILE_SQL),
     ("learner_id_variants", runs.LEARNER_ID_VARIANTS_SQL),
     ("export_snapshot_backfill", runs.EXPORT_SNAPSHOT_BACKFILL_SQL),
+    ("user_attempts_snapshot", runs.USER_ATTEMPTS_SNAPSHOT_SQL),
+    ("type_metrics_snapshot", runs.TYPE_METRICS_SNAPSHOT_SQL),
+    ("incremental_type_metrics", runs.INCREMENTAL_TYPE_METRICS_SQL),
+    ("export_user_attempts_csv", runs.EXPORT_USER_ATTEMPTS_CSV_SQL),
+    ("export_type_metrics_csv", runs.EXPORT_TYPE_METRICS_CSV_SQL),
+    ("export_summary_csv", runs.EXPORT_SUMMARY_CSV_SQL),
+    ("stream_weekly_type_counts", runs.STREAM_WEEKLY_TYPE_COUNTS_SQL),
+    ("stream_user_attempts", runs.STREAM_USER_ATTEMPTS_SQL),
+    ("stream_ingest_responses", runs.STREAM_INGEST_RESPONSES_SQL),
     ("week_over_week_change", runs.WEEK_OVER_WEEK_CHANGE_SQL),
 ]
 
