@@ -112,6 +112,7 @@ from attemptflow.runs.reconcile import (
     week_reload_diff,
 )
 from attemptflow.runs.jobs import (
+    REPORT_BACKFILL_SQL,
     EXPORT_SUMMARY_CSV_SQL,
     EXPORT_TYPE_METRICS_CSV_SQL,
     EXPORT_USER_ATTEMPTS_CSV_SQL,
@@ -148,6 +149,7 @@ from attemptflow.runs.streams import (
 )
 
 __all__ = [
+    "REPORT_BACKFILL_SQL",
     "EXPORT_SUMMARY_CSV_SQL",
     "EXPORT_TYPE_METRICS_CSV_SQL",
     "EXPORT_USER_ATTEMPTS_CSV_SQL",

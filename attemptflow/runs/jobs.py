@@ -137,6 +137,26 @@ def validate_report_specs(spark: SparkSession, tables_dir: str, ds: str = "2026-
     return reporting.validate_report_specs(wh, folder_table(spark, tables_dir, "report_specs"), ds)
 
 
+# Reference SQL (DuckDB) for report_backfill: every requested configured-reports date is
+# replaced by user_attempts for it, unless a NULL or over-long learner id rejects that date.
+REPORT_BACKFILL_SQL = """
+WITH dates AS (
+  SELECT DISTINCT ds AS d, CAST(date_trunc('week', ds) AS DATE) AS w
+  FROM run_requests WHERE job_name = 'configured_reports'
+), fresh AS (
+  SELECT dates.d AS report_date, r.lti_user_id, CAST(count(*) AS INTEGER) AS attempts_count
+  FROM dates JOIN raw_stats r ON r.upload_period = dates.w
+  GROUP BY 1, 2
+), rejected AS (
+  SELECT DISTINCT report_date FROM fresh WHERE lti_user_id IS NULL OR length(lti_user_id) > 255
+)
+SELECT report_date, lti_user_id, attempts_count FROM agg_user_attempts
+WHERE report_date NOT IN (SELECT d FROM dates) OR report_date IN (SELECT report_date FROM rejected)
+UNION ALL
+SELECT * FROM fresh WHERE report_date NOT IN (SELECT report_date FROM rejected)
+"""
+
+
 def report_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-run snapshots for every date configured reports were requested for."""
     wh, _ = store_copy(spark, tables_dir, ("raw_stats", "agg_user_attempts", "agg_type_metrics"))

@@ -57,6 +57,7 @@ CASES = [
     ("stream_weekly_type_counts", runs.STREAM_WEEKLY_TYPE_COUNTS_SQL),
     ("stream_user_attempts", runs.STREAM_USER_ATTEMPTS_SQL),
     ("stream_ingest_responses", runs.STREAM_INGEST_RESPONSES_SQL),
+    ("report_backfill", runs.REPORT_BACKFILL_SQL),
     ("week_over_week_change", runs.WEEK_OVER_WEEK_CHANGE_SQL),
 ]
 
