@@ -253,3 +253,20 @@ def week_over_week_change(raw: DataFrame) -> DataFrame:
         "week", "attempt_type", "attempts", "correct_ratio", "prev_attempts", "prev_ratio",
         (F.col("attempts") - F.col("prev_attempts")).alias("attempts_delta"),
         (F.col("correct_ratio") - F.col("prev_ratio")).alias("ratio_delta"))
+
+
+def attempts_by_weekday_hour(raw: DataFrame) -> DataFrame:
+    """Per loaded week: attempts by ISO day of week (1 = Monday) and hour of created_at.
+
+    Columns: week, weekday, hour, attempts, learners. Shows when learners
+    practise; rows with NULL created_at are left out.
+    """
+    ts = F.col("created_at")
+    return (
+        raw.where(ts.isNotNull())
+        .groupBy(F.col("upload_period").alias("week"),
+                 (F.weekday(ts) + 1).cast("int").alias("weekday"),
+                 F.hour(ts).cast("int").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("attempts"),
+             F.countDistinct("lti_user_id").alias("learners"))
+    )

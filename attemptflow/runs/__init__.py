@@ -13,6 +13,7 @@ another ``ds`` to report on another week.
 
 from attemptflow.runs._common import folder_table, store_copy
 from attemptflow.runs.reports import (
+    ATTEMPTS_BY_WEEKDAY_HOUR_SQL,
     ATTEMPTS_PER_DAY_SQL,
     COHORT_RETENTION_SQL,
     LEARNER_CORRECT_RATIO_SQL,
@@ -31,6 +32,7 @@ from attemptflow.runs.reports import (
     approx_attempt_quantiles,
     approx_distinct_learners,
     approx_heavy_learners,
+    attempts_by_weekday_hour,
     attempts_per_day,
     cohort_retention,
     learner_correct_ratio,
@@ -149,6 +151,8 @@ from attemptflow.runs.streams import (
 )
 
 __all__ = [
+    "ATTEMPTS_BY_WEEKDAY_HOUR_SQL",
+    "attempts_by_weekday_hour",
     "REPORT_BACKFILL_SQL",
     "EXPORT_SUMMARY_CSV_SQL",
     "EXPORT_TYPE_METRICS_CSV_SQL",

@@ -290,6 +290,22 @@ def week_over_week_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.week_over_week_change(folder_table(spark, tables_dir, "raw_stats"))
 
 
+# Reference SQL (DuckDB) for attempts_by_weekday_hour.
+ATTEMPTS_BY_WEEKDAY_HOUR_SQL = """
+SELECT upload_period AS week, CAST(isodow(created_at) AS INTEGER) AS weekday,
+       CAST(hour(created_at) AS INTEGER) AS hour, count(*) AS attempts,
+       count(DISTINCT lti_user_id) AS learners
+FROM raw_stats
+WHERE created_at IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+
+def attempts_by_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week: attempts and learners by day of week and hour of the attempt."""
+    return activity.attempts_by_weekday_hour(folder_table(spark, tables_dir, "raw_stats"))
+
+
 def approx_distinct_learners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_learners(folder_table(spark, tables_dir, "raw_stats"))
 

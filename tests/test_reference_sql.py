@@ -58,6 +58,7 @@ CASES = [
     ("stream_user_attempts", runs.STREAM_USER_ATTEMPTS_SQL),
     ("stream_ingest_responses", runs.STREAM_INGEST_RESPONSES_SQL),
     ("report_backfill", runs.REPORT_BACKFILL_SQL),
+    ("attempts_by_weekday_hour", runs.ATTEMPTS_BY_WEEKDAY_HOUR_SQL),
     ("week_over_week_change", runs.WEEK_OVER_WEEK_CHANGE_SQL),
 ]
 
