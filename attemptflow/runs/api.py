@@ -21,6 +21,7 @@ FROM api_records
 
 
 def parse_api_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per record of each page's chosen response, with raw field values."""
     return api_quality.parse_api_records(folder_responses(spark, tables_dir))
 
 
@@ -43,6 +44,7 @@ LEFT JOIN good g ON g.requested_start = p.requested_start AND g.page = p.page AN
 
 
 def select_latest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week and page: the response a load uses and the fetches it supersedes."""
     return api_quality.select_latest_responses(folder_responses(spark, tables_dir))
 
 
@@ -60,6 +62,7 @@ JOIN (SELECT requested_start, count(*) FILTER (WHERE status_code <> 200) AS fail
 
 
 def fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested week: failed fetches, pages never fetched well, unreadable pages."""
     return api_quality.fetch_failures(folder_responses(spark, tables_dir))
 
 
@@ -79,6 +82,7 @@ WHERE a.status_code = 200
 
 
 def malformed_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status-200 responses whose body is not a JSON array of objects."""
     return api_quality.malformed_bodies(folder_responses(spark, tables_dir))
 
 
@@ -91,6 +95,7 @@ FROM api_records
 
 
 def coerce_correctness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per record: is_correct as a load stores it."""
     return api_quality.coerce_correctness_view(folder_responses(spark, tables_dir))
 
 
@@ -106,6 +111,7 @@ FROM api_records
 
 
 def parse_created_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per record: created_at parsed, with status ok, missing or invalid."""
     return api_quality.parse_created_at_view(folder_responses(spark, tables_dir))
 
 
@@ -123,6 +129,7 @@ SELECT * FROM keyed WHERE len(unknown_keys) > 0 OR len(missing_keys) > 0
 
 
 def unknown_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records with keys outside the API schema or lacking some of its keys."""
     return api_quality.unknown_field_report(folder_responses(spark, tables_dir))
 
 
@@ -142,6 +149,7 @@ SELECT requested_start, reason, count(*) AS records FROM reasons GROUP BY 1, 2
 
 
 def invalid_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested week and reason: records a strict load would reject."""
     return api_quality.invalid_record_counts(folder_responses(spark, tables_dir))
 
 
@@ -160,6 +168,7 @@ WHERE created_at < CAST(requested_start AS TIMESTAMP)
 
 
 def late_api_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records created outside the week they were requested for."""
     return api_quality.late_api_records(folder_responses(spark, tables_dir))
 
 
@@ -173,6 +182,7 @@ FROM weeks_api
 
 
 def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested week: pages, records delivered and whether the week is readable."""
     return api_quality.load_counts(folder_responses(spark, tables_dir))
 
 
@@ -191,6 +201,7 @@ GROUP BY 1, 2
 
 
 def null_correctness_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week and attempt type: how far counting unset is_correct as true moves the ratio."""
     return api_quality.null_correctness_impact(folder_responses(spark, tables_dir))
 
 
@@ -206,10 +217,12 @@ WHERE requested_start = DATE '2026-03-09'
 
 
 def stage_week_batch(spark: SparkSession, tables_dir: str, ds: str = "2026-03-15") -> DataFrame:
+    """The raw rows a load of the week of ``ds`` would store, without writing."""
     return api_quality.stage_week_batch(folder_responses(spark, tables_dir), ds)
 
 
 def assign_surrogate_ids(spark: SparkSession, tables_dir: str, ds: str = "2026-03-15"
                          ) -> DataFrame:
+    """The staged rows of the week of ``ds`` with new ids above all stored ids."""
     staged = api_quality.stage_week_batch(folder_responses(spark, tables_dir), ds)
     return with_new_ids(staged, folder_table(spark, tables_dir, "raw_stats"))

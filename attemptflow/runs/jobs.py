@@ -133,6 +133,7 @@ def configured_reports(spark: SparkSession, tables_dir: str, ds: str = "2026-03-
 
 def validate_report_specs(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08"
                           ) -> DataFrame:
+    """Per configured spec: declaration, keys and query checked without writing."""
     wh, _ = store_copy(spark, tables_dir, ("raw_stats",))
     return reporting.validate_report_specs(wh, folder_table(spark, tables_dir, "report_specs"), ds)
 

@@ -26,6 +26,7 @@ WHERE created_at IS NOT NULL
 
 
 def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded attempts created outside the week they were loaded under."""
     return quality.late_rows(folder_table(spark, tables_dir, "raw_stats"))
 
 
@@ -40,6 +41,7 @@ HAVING count(*) > 1
 
 
 def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of loaded attempts equal in every column but id."""
     return quality.duplicate_rows(folder_table(spark, tables_dir, "raw_stats"))
 
 
@@ -59,6 +61,7 @@ GROUP BY 1, 2
 
 
 def attempt_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and exact attempt_type: counts, length and spelling flags."""
     return quality.attempt_type_profile(folder_table(spark, tables_dir, "raw_stats"),
                                         api_records(folder_table(spark, tables_dir, "api_responses")))
 
@@ -79,6 +82,7 @@ SELECT * FROM grouped WHERE len(variants) >= 2
 
 
 def learner_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learner ids that differ only in letter case or surrounding blanks."""
     return quality.learner_id_variants(folder_table(spark, tables_dir, "raw_stats"),
                                        api_records(folder_table(spark, tables_dir, "api_responses")))
 

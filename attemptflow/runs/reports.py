@@ -88,6 +88,7 @@ GROUP BY upload_period
 
 
 def weekly_active_learners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loaded week: attempts, distinct learners, submit and run attempts."""
     return activity.weekly_active_learners(folder_table(spark, tables_dir, "raw_stats"))
 
 
@@ -101,6 +102,7 @@ GROUP BY upload_period, lti_user_id
 
 
 def learner_week_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts and correct attempts per week and learner over all history."""
     return activity.learner_week_matrix(folder_table(spark, tables_dir, "raw_stats"))
 
 
@@ -114,6 +116,7 @@ GROUP BY upload_period, attempt_type
 
 
 def type_ratio_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct ratio per attempt type, week by week."""
     return activity.type_ratio_by_week(folder_table(spark, tables_dir, "raw_stats"))
 
 
@@ -132,6 +135,7 @@ FROM ranked WHERE r <= 10
 
 
 def top_learners_by_week(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most active learners of each week."""
     return activity.top_learners_by_week(folder_table(spark, tables_dir, "raw_stats"), k)
 
 
@@ -151,6 +155,7 @@ GROUP BY week
 
 
 def new_vs_returning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week: active learners, first-time learners and returning learners."""
     return activity.new_vs_returning(folder_table(spark, tables_dir, "raw_stats"))
 
 
@@ -178,6 +183,7 @@ LEFT JOIN act a ON a.cohort = s.cohort AND a.week = w.week
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the learners first seen in a week, how many are active n weeks later."""
     return activity.cohort_retention(folder_table(spark, tables_dir, "raw_stats"))
 
 
@@ -198,6 +204,7 @@ GROUP BY lti_user_id
 
 
 def learner_correct_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per learner over all history: submits, correct submits, ratio, first and last attempt."""
     return activity.learner_correct_ratio(folder_table(spark, tables_dir, "raw_stats"))
 
 
@@ -212,6 +219,7 @@ GROUP BY 1, 2, 4
 
 
 def attempts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts per calendar day of created_at within each loaded week."""
     return activity.attempts_per_day(folder_table(spark, tables_dir, "raw_stats"))
 
 
@@ -238,6 +246,7 @@ GROUP BY week
 
 
 def learner_share_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week: the busiest learner's share and the fewest learners covering half the attempts."""
     return activity.learner_share_skew(folder_table(spark, tables_dir, "raw_stats"))
 
 
@@ -307,12 +316,15 @@ def attempts_by_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_learners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct learners per week and over all history."""
     return approx.approx_distinct_learners(folder_table(spark, tables_dir, "raw_stats"))
 
 
 def approx_attempt_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week: approximate median, 90th and 99th percentile of attempts per learner."""
     return approx.approx_attempt_quantiles(folder_table(spark, tables_dir, "raw_stats"))
 
 
 def approx_heavy_learners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learners holding at least 1% of a week's attempts."""
     return approx.heavy_learners(folder_table(spark, tables_dir, "raw_stats"))
