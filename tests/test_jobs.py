@@ -282,3 +282,34 @@ def test_spec_stamping_another_date_fails(spark, tmp_path):
     status = reporting.configured_reports(wh, [spec], "2026-03-08", str(tmp_path / "e"),
                                           raise_on_failure=False).collect()
     assert status[0].status == "failed"
+
+
+def test_validate_report_specs_flags_each_problem(spark, tmp_path):
+    wh = seeded(spark, tmp_path, [raw_row(1, "a", W1)])
+    good_sql = SPECS[0].table_dml
+    ddl = "report_date DATE, lti_user_id VARCHAR(255), attempts_count INT"
+    rows = [
+        ("good", "t1", ddl, good_sql, ["report_date", "lti_user_id"], True),
+        ("bad_ddl", "t2", "report_date DATE, lti_user_id", good_sql, ["report_date"], True),
+        ("bad_key", "t3", ddl, good_sql, ["report_date", "LTI_USER_ID"], True),
+        ("no_keys", "t4", ddl, good_sql, [], True),
+        ("too_few_columns", "t5", ddl, "SELECT CAST(:ds AS DATE), 'x'", ["report_date"], True),
+        ("bad_cast", "t6", "report_date DATE, n INT",
+         "SELECT CAST(:ds AS DATE), array(1, 2)", ["report_date"], True),
+        ("missing_table", "t7", ddl, "SELECT * FROM no_such_table", ["report_date"], True),
+    ]
+    specs = spark.createDataFrame(rows, "spec_name string, table_name string, table_ddl string, "
+                                        "table_dml string, key_columns array<string>, "
+                                        "need_to_export boolean")
+    got = {r.spec_name: tuple(r)[1:] for r in
+           reporting.validate_report_specs(wh, specs, "2026-03-08").collect()}
+    assert got == {
+        "good": (True, True, True, True),
+        "bad_ddl": (False, False, False, False),
+        "bad_key": (True, False, True, False),
+        "no_keys": (True, False, True, False),
+        "too_few_columns": (True, True, False, False),
+        "bad_cast": (True, True, False, False),
+        "missing_table": (True, True, False, False),
+    }
+    assert not wh.exists("t1")   # nothing is written
