@@ -3,10 +3,12 @@
 A report is written as one CSV file with a header: comma separated, LF line
 ends, ISO dates, timestamps with six fraction digits, doubles as Java prints
 them (they read back to the same double), NULL as an empty field and quotes
-doubled inside quoted text. Rows are sorted by the key with a distributed sort
-and then written by a single task in that order; the part file is then renamed
-over the target name, replacing an older file. Nothing is written when there
-are no rows, so an older file stays.
+doubled inside quoted text. A single file has a single writer: the rows are
+gathered into one partition, sorted by the key there (spilling to disk when
+large) and written in that order; the part file is then renamed over the
+target name, replacing an older file. Nothing is written when there are no
+rows, so an older file stays. Exports of many dates at once write one file per
+date in parallel (``write_csv_per_value``).
 """
 
 from __future__ import annotations
@@ -63,7 +65,7 @@ def write_single_csv(df: DataFrame, target: str, order_by: list[str]) -> int:
     parent = target.rsplit("/", 1)[0]
     staging = f"{parent}/_staging-{uuid.uuid4().hex}"
     observation = Observation(f"csv_rows_{uuid.uuid4().hex[:8]}")
-    ordered = (df.orderBy(*order_by).coalesce(1)
+    ordered = (df.repartition(1).sortWithinPartitions(*order_by)
                .observe(observation, F.count(F.lit(1)).alias("n")))
     ordered.write.options(**CSV_OPTIONS).mode("errorifexists").csv(staging)
     n = int(observation.get.get("n", 0))

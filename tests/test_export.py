@@ -54,3 +54,12 @@ def test_every_date_exported_in_one_pass(spark, tmp_path):
     leftovers = [p.name for p in (tmp_path / "exports" / "reports" / "dynamic").iterdir()
                  if not p.name.startswith(".")]
     assert sorted(leftovers) == [f"agg_user_attempts_{d}.csv" for d in (d1, d2, d3)]
+
+
+def test_single_file_is_sorted_across_input_partitions(spark, tmp_path):
+    df = spark.range(0, 2000, numPartitions=8).selectExpr(
+        "format_string('u%05d', (id * 7919) % 2000) AS k", "id AS n")
+    target = str(tmp_path / "sorted.csv")
+    assert write_single_csv(df, target, ["k"]) == 2000
+    keys = [line.split(",")[0] for line in open(target).read().splitlines()[1:]]
+    assert keys == sorted(keys) and len(set(keys)) == 2000
