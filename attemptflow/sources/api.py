@@ -64,8 +64,9 @@ def chosen_responses(responses: DataFrame, parallelism: int | None = None) -> Da
 
     Columns: response_id, requested_start, requested_end, page, fetched_at,
     records (NULL when the body is unreadable), readable. The chosen ids are
-    found without touching bodies and then semi-joined back; adaptive
-    execution broadcasts the id list when its measured size is small.
+    found without touching bodies and then semi-joined back; the id list is
+    broadcast only when its estimated or measured size is under the broadcast
+    threshold.
     Parsing is the expensive step and a landed file may hold many bodies in
     one split, so the chosen bodies are spread by response id over as many
     tasks as there are chosen pages, up to ``parallelism`` (the cluster's
