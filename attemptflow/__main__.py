@@ -34,7 +34,8 @@ def _parser() -> argparse.ArgumentParser:
     f.add_argument("--weeks", required=True, help="comma-separated dates; each names its week")
     f.add_argument("--pages", type=int, default=1)
     f.add_argument("--client")
-    f.add_argument("--client-key")
+    f.add_argument("--client-key-conf",
+                   help="name of a Spark setting holding the client key, so it stays off the command line")
 
     for name, text in (("load", "load one week strictly, refresh its summary, export"),
                        ("load-quarantine", "load one week, setting invalid records aside"),
@@ -75,8 +76,8 @@ def run(args: list[str], spark: SparkSession | None = None) -> int:
     try:
         if cmd == "fetch":
             weeks = [w.strip() for w in opts.weeks.split(",") if w.strip()]
-            n = land_responses(wh, fetch_weeks(spark, opts.url, weeks, opts.pages, opts.client,
-                                               opts.client_key))
+            key = spark.conf.get(opts.client_key_conf) if opts.client_key_conf else None
+            n = land_responses(wh, fetch_weeks(spark, opts.url, weeks, opts.pages, opts.client, key))
             print(f"landed {n} responses")
         elif cmd in ("load", "load-quarantine"):
             report = loading.weekly_load(wh, wh.table("api_responses"), opts.ds, opts.export_root,
