@@ -64,7 +64,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, sql, scale):
     tables_dir = str(data_root / scale)
     assert_same(getattr(runs, name)(spark, tables_dir), tables_dir, sql)
