@@ -63,3 +63,19 @@ def test_single_file_is_sorted_across_input_partitions(spark, tmp_path):
     assert write_single_csv(df, target, ["k"]) == 2000
     keys = [line.split(",")[0] for line in open(target).read().splitlines()[1:]]
     assert keys == sorted(keys) and len(set(keys)) == 2000
+
+
+def test_ratio_keeps_full_double_precision_through_export(spark, tmp_path):
+    from attemptflow.operators.reports import type_metrics
+    week = dt.date(2026, 5, 4)
+    # 1,033 correct attempts out of 2,581, NULL counting as not correct
+    rows = [(i, "u", "{}", True if i < 1033 else (None if i % 2 else False), "submit",
+             dt.datetime(2026, 5, 5), week) for i in range(2581)]
+    raw = spark.createDataFrame(rows, "id bigint, lti_user_id string, passback_params string, "
+                                      "is_correct boolean, attempt_type string, "
+                                      "created_at timestamp_ntz, upload_period date")
+    snapshot = type_metrics(raw, "2026-05-10")
+    assert snapshot.first().correct_ratio == 0.4002324680356451
+    target = str(tmp_path / "agg_type_metrics_2026-05-10.csv")
+    write_single_csv(snapshot, target, ["attempt_type"])
+    assert open(target).read().splitlines()[1] == "2026-05-10,submit,0.4002324680356451"
