@@ -79,3 +79,22 @@ def test_top_learners_bucketed_path_matches(spark, data_root):
     with sql_conf(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "2"}):
         bucketed = sorted(tuple(r) for r in activity.top_learners_by_week(raw, 3, buckets=5).collect())
     assert plain == bucketed
+
+
+# Summary rows without the run's clock column, in DuckDB.
+SUMMARY_WITHOUT_CLOCK_SQL = """
+SELECT upload_period AS period, CAST(count(*) AS INTEGER) AS total_attempts,
+       avg(CASE WHEN is_correct THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS correct_ratio
+FROM raw_stats GROUP BY upload_period
+"""
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_period_summaries_without_clock(spark, data_root, scale):
+    tables_dir = str(data_root / scale)
+    every = runs.period_summary_all(spark, tables_dir)
+    assert every.select("last_updated").distinct().count() == 1
+    assert_same(every.drop("last_updated"), tables_dir, SUMMARY_WITHOUT_CLOCK_SQL)
+    one = runs.period_summary(spark, tables_dir, "2026-03-01").drop("last_updated")
+    assert_same(one, tables_dir, SUMMARY_WITHOUT_CLOCK_SQL.replace(
+        "FROM raw_stats", "FROM raw_stats WHERE upload_period = DATE '2026-02-23'"))
