@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import bisect
 import functools
+import itertools
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -70,7 +71,7 @@ def token_ids(texts: pa.Array, encoding: tiktoken.Encoding) -> tuple[np.ndarray,
     encode = encoding._core_bpe.encode_ordinary
     each = [encode(chunk) for chunk in chunks]
     ends = np.concatenate(([0], np.cumsum([len(ids) for ids in each]))).astype(np.int64)
-    flat = np.fromiter((i for ids in each for i in ids), np.uint32, ends[-1])
+    flat = np.fromiter(itertools.chain.from_iterable(each), np.uint32, ends[-1])
     ids, offsets = gathered(flat, ends, numbers)
     return ids, offsets[first]
 

@@ -58,7 +58,7 @@ def distinct_chunks(data: np.ndarray, bounds: np.ndarray,
     chunks = pa.Array.from_buffers(pa.large_string(), len(starts),
                                    [None, pa.py_buffer(offsets), pa.py_buffer(data)])
     coded = chunks.dictionary_encode()
-    return (coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64),
+    return (coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64),
             np.searchsorted(starts, bounds))
 
 
