@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, functions as F
 from attemptflow.llm.components import connected_components
 from attemptflow.llm.staging import staged
 from attemptflow.llm.text_chunks import text_bytes, text_slices
+from attemptflow.session import sql_conf
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -37,6 +38,10 @@ MIN_MATCHES = 11
 POSTING_BLOCK = 1024  # longest posting list whose pairs are compared one by one
 SET_BLOCK = 256       # documents of a candidate group that one comparison takes on each side
 
+# Spark's own Bloom filter for joins, whose size is bounded, for tables of any size.
+EARLY_FILTER = {"spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+                "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -274,11 +279,14 @@ def confirmed_links(texts: DataFrame, families: DataFrame) -> DataFrame:
     group are then compared with every block.
     """
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / SET_BLOCK).alias("blocks"))
-    sets = staged(
-        texts.join(families, "rep").select("rep", "family", "text").mapInArrow(
-            _sets, "rep long, family long, shingles array<long>")
-        .join(sizes, "family")
-        .withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks"))), "sets")
+    with sql_conf(texts.sparkSession, EARLY_FILTER):
+        # A family is named after its smallest member; the comparison lets Spark
+        # derive a Bloom filter that drops other documents before the shuffle.
+        sets = staged(
+            texts.join(families.where("family <= rep"), "rep").select("rep", "family", "text").mapInArrow(
+                _sets, "rep long, family long, shingles array<long>")
+            .join(sizes, "family")
+            .withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks"))), "sets")
 
     def task(*parts) -> F.Column:
         return F.xxhash64(F.col("family"), *parts)
