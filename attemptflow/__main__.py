@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from attemptflow.functions.dates import as_date, monday_of
+from attemptflow.functions.dates import as_date, monday_of, utc_clock
 from attemptflow.plans import checks, loading, reporting, transform
 from attemptflow.sinks.warehouse import Warehouse
 from attemptflow.sources.http_source import fetch_weeks, land_responses
@@ -90,7 +90,7 @@ def run(args: list[str], spark: SparkSession | None = None) -> int:
             print(f"loaded {report.loaded}, skipped {report.skipped}, quarantined {report.quarantined}")
         elif cmd == "summary-refresh":
             weeks = None if opts.ds is None else [monday_of(opts.ds)]
-            print(f"summary rows written: {loading.refresh_summary(wh, weeks, dt.datetime.now())}")
+            print(f"summary rows written: {loading.refresh_summary(wh, weeks, utc_clock())}")
         elif cmd == "reports":
             specs = reporting.load_specs(spark.read.parquet(opts.specs))
             reporting.configured_reports(wh, specs, opts.ds, opts.export_root).show(truncate=False)

@@ -22,6 +22,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Text that reads as a number; a cast alone would also take suffixes such as 0f.
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+
+
 def trim_blanks(c: Column) -> Column:
     """Strip leading and trailing white space (blanks, tabs, line ends)."""
     return F.regexp_replace(c, r"^\s+|\s+$", "")
@@ -31,7 +35,7 @@ def coerce_correctness(text: Column | str, null_as: bool = True) -> Column:
     """Boolean value of one ``is_correct`` JSON value given as text."""
     text = F.col(text) if isinstance(text, str) else text
     trimmed = trim_blanks(text)
-    number = trimmed.try_cast("double")
+    number = F.when(trimmed.rlike(NUMBER), trimmed.try_cast("double"))
     lowered = F.lower(trimmed)
     return (
         F.when(text.isNull(), F.lit(null_as))

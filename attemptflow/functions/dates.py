@@ -47,3 +47,13 @@ def week_end(c: Column | str) -> Column:
 def date_text(c: Column | str) -> Column:
     """A date as 'YYYY-MM-DD' text."""
     return F.date_format(F.to_date(c), "yyyy-MM-dd")
+
+
+def utc_clock() -> dt.datetime:
+    """The time now in UTC, without a zone, as tables store it."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def clock_column(clock: dt.datetime) -> Column:
+    """A zoneless clock as a timestamp column, whatever zone this machine is in."""
+    return F.lit(clock.isoformat(sep=" ")).cast("timestamp_ntz")

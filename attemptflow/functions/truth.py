@@ -25,6 +25,6 @@ def is_truthy(value: Any) -> bool:
         return value != 0  # NaN differs from 0, so it is ready
     if isinstance(value, str):
         return value != "" and value not in FALSY_TEXTS
-    if isinstance(value, (list, tuple, dict, bytes, bytearray)):
+    if isinstance(value, (list, bytes, bytearray)):
         return len(value) > 0
-    return bool(value)
+    return True

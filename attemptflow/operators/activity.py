@@ -8,7 +8,7 @@ exchange, and rankings run on bounded candidate sets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attemptflow.functions.coercion import indicator, true_count
@@ -99,13 +99,15 @@ def first_weeks(raw: DataFrame) -> DataFrame:
 
 
 def new_vs_returning(raw: DataFrame) -> DataFrame:
-    """Per week: active learners, those seen for the first time, and returning ones."""
-    return (
+    """Per loaded week: active learners, those seen for the first time, and returning ones."""
+    weeks = raw.select(F.col("upload_period").alias("week")).distinct()
+    counts = (
         first_weeks(raw).groupBy("week")
         .agg(F.count(F.lit(1)).alias("active"),
              F.count(F.when(F.col("week") == F.col("first_week"), F.lit(1))).alias("new_learners"))
         .withColumn("returning_learners", F.col("active") - F.col("new_learners"))
     )
+    return weeks.join(counts, "week", "left").fillna(0)
 
 
 def cohort_retention(raw: DataFrame) -> DataFrame:
@@ -270,3 +272,42 @@ def attempts_by_weekday_hour(raw: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("attempts"),
              F.countDistinct("lti_user_id").alias("learners"))
     )
+
+
+# Key of passback_params that names the exercise.
+EXERCISE_KEY = "$.lis_outcome_service_url"
+
+
+def exercise_name(passback: Column) -> Column:
+    """The exercise's address in the passback JSON; NULL unless it is text there."""
+    found = F.try_variant_get(F.try_parse_json(passback), EXERCISE_KEY, "variant")
+    return F.when(F.schema_of_variant(found) == "STRING",
+                  F.try_variant_get(F.try_parse_json(passback), EXERCISE_KEY, "string"))
+
+
+def exercise_difficulty(raw: DataFrame) -> DataFrame:
+    """Per exercise: submits, learners, solvers and the tries that solving takes.
+
+    Columns: exercise, submits, learners, solvers, first_try_solvers, avg_tries
+    (over solvers, up to and including the first correct submit). Submits count
+    in the order of created_at, NULL last, ties by id. Rows are aggregated per
+    learner before they are shuffled; a second pass counts the submits up to
+    each learner's first correct one.
+    """
+    order = F.struct(F.col("created_at").isNull().alias("undated"), "created_at", "id")
+    submits = raw.where((F.col("attempt_type") == "submit") & F.col("lti_user_id").isNotNull()).select(
+        exercise_name(F.col("passback_params")).alias("exercise"), "lti_user_id",
+        F.coalesce("is_correct", F.lit(False)).alias("solved"), order.alias("at"))
+    learners = submits.groupBy("exercise", "lti_user_id").agg(
+        F.count(F.lit(1)).alias("submits"), F.min_by("solved", "at").alias("at_once"),
+        F.min(F.when(F.col("solved"), F.col("at"))).alias("solved_at"))
+    solvers = learners.where("solved_at IS NOT NULL").select(
+        F.col("exercise").alias("e"), F.col("lti_user_id").alias("l"), "solved_at")
+    tries = (submits.join(solvers, F.col("exercise").eqNullSafe(F.col("e")) & (F.col("lti_user_id") == F.col("l")))
+             .where(F.col("at") <= F.col("solved_at")).groupBy("e").agg(F.count(F.lit(1)).alias("tries")))
+    totals = learners.groupBy("exercise").agg(
+        F.sum("submits").alias("submits"), F.count(F.lit(1)).alias("learners"),
+        F.count("solved_at").alias("solvers"), F.count_if("at_once").alias("first_try_solvers"))
+    return (totals.join(tries, F.col("exercise").eqNullSafe(F.col("e")), "left")
+            .select("exercise", "submits", "learners", "solvers", "first_try_solvers",
+                    (F.col("tries") / F.col("solvers")).alias("avg_tries")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attemptflow.functions.coercion import coerce_correctness
@@ -134,3 +134,39 @@ def stage_week_batch(responses: DataFrame, ds: str | dt.date, null_as: bool = Tr
     week = responses.where(F.col("requested_start") == F.lit(monday_of(ds)))
     return staged_rows(api_records(week), null_as)
 
+
+
+def week_completeness(responses: DataFrame) -> DataFrame:
+    """How each requested week's records grew from day to day as its pages were fetched again.
+
+    One row per week and day on which a response arrived: what a load at the end
+    of that day finds. Columns: requested_start, day, days_after (the week's
+    end), pages_ready, records, loadable, share (of the records on the last such
+    day). Every good body is parsed once; a page then adds only the change that
+    each day brings, so a week's running totals sum a few rows per day.
+    """
+    day = F.to_date("fetched_at").alias("day")
+    days = responses.groupBy("requested_start", "requested_end", day).agg(F.lit(1).alias("seen"))
+    pages = responses.groupBy("requested_start").agg(F.countDistinct("page").alias("pages"))
+    good = responses.where(F.col("status_code") == 200).select(
+        "requested_start", "page", day, "fetched_at", "response_id", F.size(parse_body("body")).alias("n"))
+    last = good.groupBy("requested_start", "page", "day").agg(
+        F.max_by("n", F.struct("fetched_at", "response_id")).alias("n"))
+    before = F.lag("n").over(Window.partitionBy("requested_start", "page").orderBy("day"))
+    changes = last.select(
+        "requested_start", "day", F.coalesce("n", F.lit(-1)).alias("n"), F.coalesce(before, F.lit(-1)).alias("old"))
+    changes = changes.groupBy("requested_start", "day").agg(
+        F.sum((F.col("n") >= 0).cast("long") - (F.col("old") >= 0).cast("long")).alias("ready"),
+        F.sum(F.greatest("n", F.lit(0)).cast("long") - F.greatest("old", F.lit(0))).alias("more"))
+    so_far = Window.partitionBy("requested_start").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("requested_start").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        days.join(changes, ["requested_start", "day"], "left").join(pages, "requested_start")
+        .withColumn("pages_ready", F.coalesce(F.sum("ready").over(so_far), F.lit(0)))
+        .withColumn("records", F.coalesce(F.sum("more").over(so_far), F.lit(0)))
+        .withColumn("final", F.last("records").over(whole))
+        .select("requested_start", "day", F.datediff("day", "requested_end").alias("days_after"), "pages_ready",
+                "records", (F.col("pages_ready") == F.col("pages")).alias("loadable"),
+                F.when(F.col("final") != 0, F.col("records") / F.col("final")).alias("share"))
+    )

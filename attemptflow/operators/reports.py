@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attemptflow.functions.coercion import indicator, true_count
-from attemptflow.functions.dates import as_date, monday_of
+from attemptflow.functions.dates import as_date, clock_column, monday_of
 
 
 def in_week(ds: str | dt.date) -> Column:
@@ -99,7 +99,7 @@ def period_summary_all(raw: DataFrame, clock: dt.datetime) -> DataFrame:
         raw.groupBy(F.col("upload_period").alias("period"))
         .agg(F.count(F.lit(1)).cast("int").alias("total_attempts"),
              correct_ratio().alias("correct_ratio"))
-        .withColumn("last_updated", F.lit(clock).cast("timestamp_ntz"))
+        .withColumn("last_updated", clock_column(clock))
     )
 
 

@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attemptflow.functions.dates import as_date, monday_of
+from attemptflow.functions.dates import as_date, monday_of, utc_clock
 from attemptflow.operators.reconcile import period_ready
 from attemptflow.operators.reports import period_summary_all
 from attemptflow.sinks.export import read_csv, summary_export_path, write_single_csv
@@ -67,18 +67,16 @@ def load_weeks(wh: Warehouse, responses: DataFrame, weeks: list[dt.date] | None
                null_as: bool = True) -> LoadReport:
     """Load the given requested weeks (all weeks in the responses when None).
 
-    ``strict`` fails the job, before any write, on a missing or unreadable
-    page or on any invalid record. Otherwise a week with a missing or
+    ``strict`` fails the job, before any write, on a week that was never
+    fetched, on a missing or unreadable page or on any invalid record. Otherwise a week with a missing or
     unreadable page is skipped and invalid records are quarantined.
     """
-    clock = clock or dt.datetime.now()
-    spark = wh.spark
+    clock = clock or utc_clock()
     wh.ensure(RAW_STATS)
     wh.ensure(AGG_STATS)
     wh.ensure(LOAD_QUARANTINE)
     if weeks is not None:
-        wanted = spark.createDataFrame([(w,) for w in _week_list(weeks)], "requested_start date")
-        responses = responses.join(wanted, "requested_start", "left_semi")
+        responses = responses.where(F.col("requested_start").isin(_week_list(weeks)))
 
     parsed = chosen_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -87,6 +85,8 @@ def load_weeks(wh: Warehouse, responses: DataFrame, weeks: list[dt.date] | None
         skipped = {r.requested_start: (f"{r.pages_without_success} pages without a good response, "
                                        f"{r.pages_unreadable} unreadable")
                    for r in readiness if not r.loadable}
+        for week in set(_week_list(weeks or [])) - {r.requested_start for r in readiness}:
+            skipped[week] = "never fetched"
         if strict and skipped:
             raise LoadRejected(f"weeks not loadable: {skipped}")
         loadable = [r.requested_start for r in readiness if r.loadable]
@@ -162,7 +162,7 @@ def export_summary(wh: Warehouse, export_root: str, ds: str | dt.date) -> bool:
 def weekly_load(wh: Warehouse, responses: DataFrame, ds: str | dt.date, export_root: str,
                 clock: dt.datetime | None = None, strict: bool = True) -> LoadReport:
     """Load the week of ``ds``, refresh its summary row and export the summary table."""
-    clock = clock or dt.datetime.now()
+    clock = clock or utc_clock()
     report = load_weeks(wh, responses, [monday_of(ds)], strict=strict, clock=clock)
     if not report.loaded:
         refresh_summary(wh, [monday_of(ds)], clock)
@@ -177,7 +177,7 @@ def gated_weekly_load(wh: Warehouse, responses: DataFrame, ds: str | dt.date, ex
     Raises ``GateFailed`` without exporting when the raw table or the summary
     lacks the week afterwards. Returns the exported rows read back.
     """
-    clock = clock or dt.datetime.now()
+    clock = clock or utc_clock()
     report = load_weeks(wh, responses, [monday_of(ds)], strict=False, clock=clock)
     if not report.loaded:
         refresh_summary(wh, [monday_of(ds)], clock)

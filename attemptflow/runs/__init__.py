@@ -16,6 +16,7 @@ from attemptflow.runs.reports import (
     ATTEMPTS_BY_WEEKDAY_HOUR_SQL,
     ATTEMPTS_PER_DAY_SQL,
     COHORT_RETENTION_SQL,
+    EXERCISE_DIFFICULTY_SQL,
     LEARNER_CORRECT_RATIO_SQL,
     LEARNER_SHARE_SKEW_SQL,
     LEARNER_STREAKS_SQL,
@@ -35,6 +36,7 @@ from attemptflow.runs.reports import (
     attempts_by_weekday_hour,
     attempts_per_day,
     cohort_retention,
+    exercise_difficulty,
     learner_correct_ratio,
     learner_share_skew,
     learner_streaks,
@@ -89,6 +91,7 @@ from attemptflow.runs.api import (
     select_latest_responses,
     stage_week_batch,
     unknown_field_report,
+    week_completeness,
 )
 from attemptflow.runs.reconcile import (
     EMPTY_WEEK_GUARD_SQL,
@@ -253,6 +256,9 @@ __all__ = [
     "sql_transform",
     "stage_week_batch",
     "store_copy",
+    "EXERCISE_DIFFICULTY_SQL",
+    "exercise_difficulty",
+    "week_completeness",
     "stream_ingest_responses",
     "stream_summary_upsert",
     "stream_user_attempts",

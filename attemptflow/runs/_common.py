@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from attemptflow.functions.dates import utc_clock
 from attemptflow.session import new_run_dir
 from attemptflow.sinks.warehouse import Warehouse
-from attemptflow.sources.tables import read_table
+from attemptflow.sources.tables import read_table, table_path
 
 
 def folder_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -17,9 +18,11 @@ def folder_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def store_copy(spark: SparkSession, tables_dir: str,
                names: tuple[str, ...] = ("raw_stats", "agg_stats", "agg_user_attempts",
-                                         "agg_type_metrics")) -> tuple[Warehouse, str]:
+                                         "agg_type_metrics"),
+               attached: tuple[str, ...] = ()) -> tuple[Warehouse, str]:
     """A fresh store under the shared folder, filled from the folder's tables.
 
+    Tables in ``attached`` are read in place and can't be written to.
     Returns the store and the run folder (exports go to ``<run>/exports``).
     """
     run_dir = new_run_dir(spark, "store")
@@ -28,11 +31,13 @@ def store_copy(spark: SparkSession, tables_dir: str,
     for name in names:
         spec = wh.ensure(name)
         wh.replace_partitions(spec.name, folder_table(spark, tables_dir, name))
+    for name in attached:
+        wh.attach(name, table_path(tables_dir, name))
     return wh, run_dir
 
 
 def run_clock() -> dt.datetime:
-    return dt.datetime.now().replace(microsecond=0)
+    return utc_clock().replace(microsecond=0)
 
 def folder_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return folder_table(spark, tables_dir, "api_responses")

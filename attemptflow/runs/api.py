@@ -226,3 +226,8 @@ def assign_surrogate_ids(spark: SparkSession, tables_dir: str, ds: str = "2026-0
     """The staged rows of the week of ``ds`` with new ids above all stored ids."""
     staged = api_quality.stage_week_batch(folder_responses(spark, tables_dir), ds)
     return with_new_ids(staged, folder_table(spark, tables_dir, "raw_stats"))
+
+
+def week_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day by day, how complete each requested week was in the log of small pages."""
+    return api_quality.week_completeness(folder_table(spark, tables_dir, "api_page_responses"))

@@ -57,14 +57,16 @@ def gated_weekly_load(spark: SparkSession, tables_dir: str, ds: str = "2026-03-0
 
 def summary_refresh(spark: SparkSession, tables_dir: str, ds: str = "2026-03-01") -> DataFrame:
     """Upsert the recomputed summary row of the week of ``ds``; returns agg_stats."""
-    wh, _ = store_copy(spark, tables_dir, ("raw_stats", "agg_stats"))
+    wh, _ = store_copy(spark, tables_dir, ("agg_stats",),
+                             attached=("raw_stats",))
     loading.refresh_summary(wh, [monday_of(ds)], run_clock())
     return wh.table(AGG_STATS.name)
 
 
 def summary_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the recomputed summary rows of every loaded week; returns agg_stats."""
-    wh, _ = store_copy(spark, tables_dir, ("raw_stats", "agg_stats"))
+    wh, _ = store_copy(spark, tables_dir, ("agg_stats",),
+                             attached=("raw_stats",))
     loading.refresh_summary(wh, None, run_clock())
     return wh.table(AGG_STATS.name)
 
@@ -88,7 +90,8 @@ SELECT * FROM fresh WHERE NOT (SELECT r FROM rejected)
 def user_attempts_snapshot(spark: SparkSession, tables_dir: str, ds: str = "2026-03-01"
                            ) -> DataFrame:
     """Replace the per-learner snapshot of ``ds``; returns agg_user_attempts."""
-    wh, _ = store_copy(spark, tables_dir, ("raw_stats", "agg_user_attempts"))
+    wh, _ = store_copy(spark, tables_dir, ("agg_user_attempts",),
+                             attached=("raw_stats",))
     try:
         reporting.user_attempts_snapshot(wh, ds)
     except ConstraintError:
@@ -115,7 +118,8 @@ SELECT * FROM fresh WHERE NOT (SELECT r FROM rejected)
 def type_metrics_snapshot(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08"
                           ) -> DataFrame:
     """Replace the per-type snapshot of ``ds``; returns agg_type_metrics."""
-    wh, _ = store_copy(spark, tables_dir, ("raw_stats", "agg_type_metrics"))
+    wh, _ = store_copy(spark, tables_dir, ("agg_type_metrics",),
+                             attached=("raw_stats",))
     try:
         reporting.type_metrics_snapshot(wh, ds)
     except ConstraintError:
@@ -125,7 +129,8 @@ def type_metrics_snapshot(spark: SparkSession, tables_dir: str, ds: str = "2026-
 
 def configured_reports(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") -> DataFrame:
     """Run every configured report spec for ``ds``; returns one status row per spec."""
-    wh, run_dir = store_copy(spark, tables_dir, ("raw_stats", "agg_user_attempts", "agg_type_metrics"))
+    wh, run_dir = store_copy(spark, tables_dir, ("agg_user_attempts", "agg_type_metrics"),
+                             attached=("raw_stats",))
     specs = reporting.load_specs(folder_table(spark, tables_dir, "report_specs"))
     return reporting.configured_reports(wh, specs, ds, f"{run_dir}/exports",
                                         raise_on_failure=False)
@@ -134,7 +139,8 @@ def configured_reports(spark: SparkSession, tables_dir: str, ds: str = "2026-03-
 def validate_report_specs(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08"
                           ) -> DataFrame:
     """Per configured spec: declaration, keys and query checked without writing."""
-    wh, _ = store_copy(spark, tables_dir, ("raw_stats",))
+    wh, _ = store_copy(spark, tables_dir, (),
+                             attached=("raw_stats",))
     return reporting.validate_report_specs(wh, folder_table(spark, tables_dir, "report_specs"), ds)
 
 
@@ -160,7 +166,8 @@ SELECT * FROM fresh WHERE report_date NOT IN (SELECT report_date FROM rejected)
 
 def report_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-run snapshots for every date configured reports were requested for."""
-    wh, _ = store_copy(spark, tables_dir, ("raw_stats", "agg_user_attempts", "agg_type_metrics"))
+    wh, _ = store_copy(spark, tables_dir, ("agg_user_attempts", "agg_type_metrics"),
+                             attached=("raw_stats",))
     requests = folder_table(spark, tables_dir, "run_requests")
     dates = [r.ds for r in requests.where(F.col("job_name") == "configured_reports")
              .select("ds").distinct().collect()]
@@ -179,7 +186,8 @@ FROM raw_stats GROUP BY attempt_type
 def incremental_type_metrics(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08"
                              ) -> DataFrame:
     """Per-type ratio from per-week partials, after refreshing the week of ``ds``."""
-    wh, _ = store_copy(spark, tables_dir, ("raw_stats",))
+    wh, _ = store_copy(spark, tables_dir, (),
+                             attached=("raw_stats",))
     reporting.refresh_type_partials(wh)
     reporting.refresh_type_partials(wh, [monday_of(ds)])
     return reporting.incremental_type_metrics(wh, ds)

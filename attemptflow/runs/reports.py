@@ -146,10 +146,11 @@ WITH lw AS (
 ), firsts AS (
   SELECT lti_user_id, min(week) AS first_week FROM lw GROUP BY 1
 )
-SELECT week, count(*) AS active,
+SELECT week, count(lti_user_id) AS active,
        count(*) FILTER (WHERE week = first_week) AS new_learners,
        count(*) FILTER (WHERE week <> first_week) AS returning_learners
-FROM lw JOIN firsts USING (lti_user_id)
+FROM (SELECT DISTINCT upload_period AS week FROM raw_stats) LEFT JOIN lw USING (week)
+LEFT JOIN firsts USING (lti_user_id)
 GROUP BY week
 """
 
@@ -328,3 +329,28 @@ def approx_attempt_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_heavy_learners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learners holding at least 1% of a week's attempts."""
     return approx.heavy_learners(folder_table(spark, tables_dir, "raw_stats"))
+
+
+# Reference SQL (DuckDB) for exercise_difficulty.
+EXERCISE_DIFFICULTY_SQL = """
+WITH s AS (
+  SELECT CASE WHEN json_valid(passback_params)
+               AND json_type(passback_params, '$.lis_outcome_service_url') = 'VARCHAR'
+              THEN json_extract_string(passback_params, '$.lis_outcome_service_url') END AS exercise,
+         lti_user_id, coalesce(is_correct, false) AS solved, created_at, id
+  FROM raw_stats WHERE attempt_type = 'submit' AND lti_user_id IS NOT NULL
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY exercise, lti_user_id ORDER BY created_at NULLS LAST, id) AS n FROM s
+), learners AS (
+  SELECT exercise, lti_user_id, count(*) AS submits, min(n) FILTER (WHERE solved) AS tries
+  FROM numbered GROUP BY 1, 2
+)
+SELECT exercise, CAST(sum(submits) AS BIGINT) AS submits, count(*) AS learners, count(tries) AS solvers,
+       count(*) FILTER (WHERE tries = 1) AS first_try_solvers, avg(tries) AS avg_tries
+FROM learners GROUP BY 1
+"""
+
+
+def exercise_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exercise, how many learners try and solve it and how many submits that takes."""
+    return activity.exercise_difficulty(folder_table(spark, tables_dir, "raw_stats"))

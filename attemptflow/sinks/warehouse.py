@@ -167,6 +167,10 @@ class Warehouse:
             self.ensure(spec)
         return self.spark.table(self.qualified(name)).select(*spec.names)
 
+    def attach(self, name: str, path: str) -> None:
+        """Give Parquet files that lie elsewhere a name in this store, for reading only."""
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(name)} AS SELECT * FROM parquet.`{path}`")
+
     # -- writes ---------------------------------------------------------------
     def _in_table_order(self, name: str, rows: DataFrame) -> DataFrame:
         """Rows matched by name and cast to the table's columns, in its stored order.
@@ -200,6 +204,7 @@ class Warehouse:
         ``id_column``, the largest id written is recorded as the table's id
         high-water mark (see ``id_high``), observed during the same pass.
         """
+        floor = self._open_sequence(name, id_column) if id_column else 0
         observation = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         metrics = [F.count(F.lit(1)).alias("n")]
         if id_column:
@@ -210,37 +215,52 @@ class Warehouse:
         with sql_conf(ordered.sparkSession, DYNAMIC):
             ordered.write.insertInto(self.qualified(name), overwrite=True)
         result = observation.get
-        if id_column and result.get("high") is not None:
-            self.record_id_high(name, int(result["high"]), id_column)
+        if id_column:
+            self._write_sequence(name, max(floor, int(result.get("high") or 0)))
         return int(result.get("n", 0))
 
     # -- id sequences ---------------------------------------------------------
     def id_high(self, name: str, column: str = "id") -> int:
         """The largest id given out for a table (0 when it has none).
 
-        Read from the one-row-per-table sequence table; only a table that has
-        no entry yet is scanned, once, for the maximum of its id column.
+        Read from the one-row-per-table sequence table. A table without an
+        entry, or whose last write didn't finish, is scanned once for the
+        maximum of its id column.
         """
         self.ensure(ID_SEQUENCES)
         row = (self.spark.table(self.qualified(ID_SEQUENCES.name))
                .where(F.col("sequence") == name).select("high").limit(1).collect())
-        if row:
-            return int(row[0][0])
+        recorded = int(row[0][0]) if row else -1
+        if recorded >= 0:
+            return recorded
         top = self.spark.table(self.qualified(name)).agg(F.max(column)).first()[0]
-        return int(top or 0)
+        return max(int(top or 0), -recorded - 1)
 
-    def record_id_high(self, name: str, high: int, column: str = "id") -> None:
-        """Raise a table's recorded id high-water mark to ``high``."""
-        high = max(high, self.id_high(name, column))
+    def _open_sequence(self, name: str, column: str) -> int:
+        """Mark a write of new ids as begun; returns the high-water mark before it.
+
+        An open sequence holds ``-high - 1``. A write that fails leaves it open,
+        and the next load then looks for ids that the failed one stored.
+        """
+        high = self.id_high(name, column)
+        self._write_sequence(name, -high - 1)
+        return high
+
+    def _write_sequence(self, name: str, high: int) -> None:
         self.replace_partitions(ID_SEQUENCES.name, self.spark.createDataFrame(
             [(high, name)], "high bigint, sequence string"))
 
+    def record_id_high(self, name: str, high: int, column: str = "id") -> None:
+        """Raise a table's recorded id high-water mark to ``high``."""
+        self._write_sequence(name, max(high, self.id_high(name, column)))
+
     def with_new_ids(self, name: str, rows: DataFrame, column: str = "id") -> DataFrame:
         """Prefix rows with ids above every id the table has ever been given."""
         return with_ids_above(rows, self.id_high(name, column), column)
 
     def append(self, name: str, rows: DataFrame, id_column: str | None = None) -> int:
         """Append rows to a table; returns the rows written (see ``replace_partitions``)."""
+        floor = self._open_sequence(name, id_column) if id_column else 0
         observation = Observation(f"append_{name}_{uuid.uuid4().hex[:8]}")
         metrics = [F.count(F.lit(1)).alias("n")]
         if id_column:
@@ -248,8 +268,8 @@ class Warehouse:
         ordered = self._in_table_order(name, rows).observe(observation, *metrics)
         ordered.write.insertInto(self.qualified(name), overwrite=False)
         result = observation.get
-        if id_column and result.get("high") is not None:
-            self.record_id_high(name, int(result["high"]), id_column)
+        if id_column:
+            self._write_sequence(name, max(floor, int(result.get("high") or 0)))
         return int(result.get("n", 0))
 
     def clear_partition(self, name: str, value: dt.date) -> None:
@@ -292,8 +312,9 @@ class Warehouse:
         key = tuple(key or spec.key)
         if key == (spec.partition,):
             return self.replace_partitions(name, rows)
-        touched = rows.select(spec.partition).distinct()
-        current = self.table(name).join(touched, spec.partition, "left_semi")
+        # Partition values are few, and naming them keeps other partitions unread.
+        touched = [r[0] for r in rows.select(spec.partition).distinct().collect()]
+        current = self.table(name).where(F.col(spec.partition).isin([t for t in touched if t is not None]))
         new_keys = rows.select(*[F.col(k).alias(f"_k_{k}") for k in key])
         match = functools.reduce(lambda a, b: a & b,
                                  [current[k].eqNullSafe(new_keys[f"_k_{k}"]) for k in key])

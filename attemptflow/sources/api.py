@@ -55,11 +55,18 @@ def page_choices(responses: DataFrame) -> DataFrame:
 
 
 def parse_body(body: Column | str) -> Column:
-    """The body as an array of records, NULL when it is not a JSON array of objects."""
-    return F.from_json(body, BODY_SCHEMA)
+    """The body as an array of records, NULL when it is not a JSON array of objects.
+
+    The body is read as the only element of an enclosing array, so text after
+    it makes it unreadable, as do single quotes and elements that aren't objects.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(BODY_SCHEMA),
+                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when((F.size(wrapped) == 1) & ~F.exists(wrapped[0], lambda r: r.isNull()), wrapped[0])
 
 
-def chosen_responses(responses: DataFrame, parallelism: int | None = None) -> DataFrame:
+def chosen_responses(responses: DataFrame) -> DataFrame:
     """The responses a load uses, with their bodies parsed.
 
     Columns: response_id, requested_start, requested_end, page, fetched_at,
@@ -68,18 +75,12 @@ def chosen_responses(responses: DataFrame, parallelism: int | None = None) -> Da
     broadcast only when its estimated or measured size is under the broadcast
     threshold.
     Parsing is the expensive step and a landed file may hold many bodies in
-    one split, so the chosen bodies are spread by response id over as many
-    tasks as there are chosen pages, up to ``parallelism`` (the cluster's
-    default parallelism); counting the pages reads no body.
+    one split, so the chosen bodies are spread by response id.
     """
-    spark = responses.sparkSession
-    parallelism = parallelism or spark.sparkContext.defaultParallelism
     chosen_ids = (page_choices(responses)
                   .where(F.col("chosen_response_id").isNotNull())
                   .select(F.col("chosen_response_id").alias("response_id")))
-    tasks = max(1, min(parallelism, chosen_ids.count()))
-    chosen = (responses.join(chosen_ids, "response_id", "left_semi")
-              .repartition(tasks, "response_id"))
+    chosen = responses.join(chosen_ids, "response_id", "left_semi").repartition("response_id")
     records = parse_body("body")
     return chosen.select(
         "response_id", "requested_start", "requested_end", "page", "fetched_at",

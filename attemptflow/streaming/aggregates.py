@@ -9,12 +9,11 @@ late it arrives.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attemptflow.functions.coercion import true_count
+from attemptflow.functions.dates import clock_column, utc_clock
 from attemptflow.sinks.warehouse import AGG_STATS, TableSpec, Warehouse
 from attemptflow.streaming.common import run_batches
 
@@ -64,11 +63,11 @@ def stream_summary_upsert(wh: Warehouse, raw_stream: DataFrame, checkpoint: str,
               .agg(F.count(F.lit(1)).alias("n"), true_count("is_correct").alias("c")))
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        clock = dt.datetime.now()
+        clock = utc_clock()
         rows = batch.select(
             "period", F.col("n").cast("int").alias("total_attempts"),
             (F.col("c") / F.col("n")).cast("double").alias("correct_ratio"),
-            F.lit(clock).cast("timestamp_ntz").alias("last_updated"))
+            clock_column(clock).alias("last_updated"))
         wh.upsert(AGG_STATS.name, rows)
 
     return run_batches(totals, write, checkpoint, once=once)

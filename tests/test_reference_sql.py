@@ -30,6 +30,7 @@ CASES = [
     ("snapshot_drift", runs.SNAPSHOT_DRIFT_SQL),
     ("report_consistency", runs.REPORT_CONSISTENCY_SQL),
     ("learner_streaks", runs.LEARNER_STREAKS_SQL),
+    ("exercise_difficulty", runs.EXERCISE_DIFFICULTY_SQL),
     ("parse_api_records", runs.PARSE_API_RECORDS_SQL),
     ("fetch_failures", runs.FETCH_FAILURES_SQL),
     ("malformed_bodies", runs.MALFORMED_BODIES_SQL),
