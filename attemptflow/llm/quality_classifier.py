@@ -38,9 +38,10 @@ def _dictionary(texts: list[bytes]) -> bytes:
 
 def compression_features(texts: list[bytes], good: bytes, bad: bytes) -> np.ndarray:
     """Per text: 1, the normalised size difference, and the compression ratio with its square."""
+    # A dictionary needs some content; a blank line stands for one without examples.
     tools = [zstandard.ZstdCompressor(level=LEVEL, write_content_size=False, write_dict_id=False,
                                       dict_data=zstandard.ZstdCompressionDict(
-                                          d, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+                                          d or b" " * 7 + b"\n", dict_type=zstandard.DICT_TYPE_RAWCONTENT))
              for d in (good, bad)]
     sizes = np.array([[len(tool.compress(t)) for tool in tools] for t in texts], float).reshape(-1, 2)
     lengths = np.array([len(t) for t in texts], float)

@@ -30,7 +30,8 @@ RULES = (
 )
 KINDS = tuple(kind for kind, _, _ in RULES)
 
-LEDGER = "blob string, rules string, spans array<struct<kind: string, start: long, end: long>>"
+FINDINGS = "blob string, spans array<struct<kind: string, start: long, end: long>>"
+LEDGER = FINDINGS + ", rules string"
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
@@ -49,9 +50,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans = [[dict(zip(("kind", "start", "end"), s)) for s in secret_spans(text or "")]
                  for text in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("blob"), pa.array([RULES_VERSION] * batch.num_rows, pa.string()),
-             pa.array(spans, pa.list_(span))], ["blob", "rules", "spans"])
+        yield pa.RecordBatch.from_arrays([batch.column("blob"), pa.array(spans, pa.list_(span))], ["blob", "spans"])
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -62,24 +61,24 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
         return spark.createDataFrame([], LEDGER)
 
 
-def scan_history(versions: DataFrame, ledger_dir: str) -> DataFrame:
+def scan_history(versions: DataFrame, ledger_dir: str, rules: str = RULES_VERSION) -> DataFrame:
     """Findings of every version of every path, scanning only contents not yet in the ledger.
 
     Takes ``path`` (any type) and ``text``, one row per historical version;
     other columns are ignored. Null text counts as empty, and repeated rows or
-    contents are scanned once. New (content, rules version) pairs are appended
-    to the ledger, also those without findings. Returns one row per row of
+    contents are scanned once. New pairs of content and ``rules``, the version
+    of the rules, are appended to the ledger, also those without findings. Returns one row per row of
     ``versions``: ``path``, ``blob`` (SHA-256 of the text) and ``spans``
     (kind, start, end in code points).
     """
     spark = versions.sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     named = versions.select("path", text.alias("text")).withColumn("blob", F.sha2("text", 256))
-    known = read_ledger(spark, ledger_dir).where(F.col("rules") == RULES_VERSION)
+    known = read_ledger(spark, ledger_dir).where(F.col("rules") == rules)
     contents = named.groupBy("blob").agg(F.first("text").alias("text"))
     unseen = contents.join(known.select("blob"), "blob", "left_anti")
-    unseen.mapInArrow(_scan, LEDGER).write.mode("append").parquet(ledger_dir)
+    unseen.mapInArrow(_scan, FINDINGS).withColumn("rules", F.lit(rules)).write.mode("append").parquet(ledger_dir)
     # A run that was repeated after a failure may have left a pair twice.
-    findings = staged(read_ledger(spark, ledger_dir).where(F.col("rules") == RULES_VERSION)
+    findings = staged(read_ledger(spark, ledger_dir).where(F.col("rules") == rules)
                       .dropDuplicates(["blob"]).select("blob", "spans"), "findings")
     return named.drop("text").join(findings, "blob", "left").select("path", "blob", "spans")

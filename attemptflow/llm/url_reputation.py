@@ -51,23 +51,26 @@ def host_suffix(host: Column) -> Column:
     return F.regexp_extract(host, r"[^.]*$", 0)
 
 
-def _shrunk(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """``children`` (key, good, n) with the posterior of their share, given their parents' ``mean``.
+def _shrunk(groups: DataFrame) -> DataFrame:
+    """Groups (good, n, prior) with the posterior mean of their share and the prior's weight.
 
-    The prior's weight is the method-of-moments estimate of a beta-binomial:
-    one less the excess of the children's spread over binomial noise.
+    The weight is the method-of-moments estimate of a beta-binomial: it is high
+    where groups spread around their priors no more than counting explains.
     """
-    both = children.join(parents.select(key, F.col("mean").alias("prior")), key)
     noise = F.col("prior") * (1 - F.col("prior"))
-    excess, pairs = both.where("n > 0").agg(
+    excess, pairs = groups.where("n > 0").agg(
         F.sum((F.col("good") - F.col("n") * F.col("prior")) ** 2 - F.col("n") * noise),
         F.sum(F.col("n") * (F.col("n") - 1) * noise)).first()
     least, most = PRIOR_PAGES
     weight = min(max(pairs / excess - 1, least), most) if pairs and excess > 0 else most
-    return both.withColumn("weight", F.lit(weight)).withColumn(
+    return groups.withColumn("weight", F.lit(weight)).withColumn(
         "mean", (F.col("good") + F.col("weight") * F.col("prior")) / (F.col("n") + F.col("weight")))
 
 
+def _under(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    return children.join(parents.select(key, F.col("mean").alias("prior")), key)
+
+
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """Posterior share of good pages per host.
 
@@ -82,11 +85,11 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
                    .withColumn("suffix", host_suffix(F.col("host"))), "hosts")
     totals = [F.sum("good").alias("good"), F.sum("n").alias("n")]
     domains = hosts.groupBy("domain", "suffix").agg(*totals)
-    suffixes = hosts.groupBy("suffix").agg(*totals).withColumn("all", F.lit(1))
-    overall = suffixes.groupBy("all").agg(*totals).withColumn("mean", (F.col("good") + 1) / (F.col("n") + 2))
-    suffixes = _shrunk(suffixes, overall, "all")
-    domains = _shrunk(domains, suffixes, "suffix")
-    posterior = _shrunk(hosts, domains, "domain")
+    good, n = hosts.agg(*totals).first()
+    overall = ((good or 0) + 1) / ((n or 0) + 2)
+    suffixes = _shrunk(hosts.groupBy("suffix").agg(*totals).withColumn("prior", F.lit(overall)))
+    domains = _shrunk(_under(domains, suffixes, "suffix"))
+    posterior = _shrunk(_under(hosts, domains, "domain"))
     deviation = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("n") + F.col("weight") + 1))
     return posterior.select("host", "good", "n", "mean",
                             F.least(F.lit(1.0), F.col("mean") + BOUND_DEVIATIONS * deviation).alias("upper"))
