@@ -12,6 +12,7 @@ searched against every block of data.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,23 +42,26 @@ def search_block(data: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np
     spread = max(float(own.std()), 1e-12)
     enough = min(len(data), k + max(LEAST_CANDIDATES, int(CANDIDATE_SHARE * len(data))))
     needed = int(np.ceil(COLLISION_SHARE * PROJECTIONS))
-    found = []
-    places = queries @ axes
+    # A vector's place in each sorted line; it lies in a window when its place does.
+    kind = np.uint16 if len(data) < 2**16 else np.uint32
+    places = np.empty(order.shape, kind)
+    np.put_along_axis(places, order, np.arange(len(data), dtype=kind)[None, :], axis=1)
+    asked, windows, found = queries @ axes, [], []
     for i, query in enumerate(queries):
-        hits = np.zeros(len(data), np.int16)
-        low = high = [int(np.searchsorted(line, p)) for line, p in zip(lines, places[i])]
-        width = FIRST_WIDTH * spread
-        while True:
-            new_low = [int(np.searchsorted(line, p - width)) for line, p in zip(lines, places[i])]
-            new_high = [int(np.searchsorted(line, p + width, "right")) for line, p in zip(lines, places[i])]
-            for ids, a, b, c, d in zip(order, new_low, low, high, new_high):
-                hits[ids[a:b]] += 1
-                hits[ids[c:d]] += 1
-            low, high = new_low, new_high
+        for level in itertools.count():
+            if level == len(windows):  # all queries' windows of a width are found at once
+                width = FIRST_WIDTH * WIDENING**level * spread
+                low = np.array([np.searchsorted(line, p - width) for line, p in zip(lines, asked.T)], kind)
+                high = np.array([np.searchsorted(line, p + width, "right") for line, p in zip(lines, asked.T)], kind)
+                windows.append((low, high - low))
+            low, size = windows[level]
+            # Places before the window wrap around to large numbers.
+            inside = ((places - low[:, i, None]) < size[:, i, None]).view(np.uint8)
+            hits = sum(np.add.reduce(inside[j:j + 128], axis=0, dtype=np.uint8).astype(np.int32)
+                       for j in range(0, PROJECTIONS, 128))
             chosen = np.flatnonzero(hits >= needed)
             if len(chosen) >= enough:
                 break
-            width *= WIDENING
         distance = np.sqrt(((data[chosen] - query) ** 2).sum(axis=1))
         if len(chosen) > k:
             near = distance <= np.partition(distance, k - 1)[k - 1]
