@@ -18,7 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from attemptflow.functions.dates import as_date, monday_of, utc_clock
-from attemptflow.plans import checks, loading, reporting, transform
+from attemptflow.plans import backlog, checks, loading, reporting, transform
 from attemptflow.sinks.warehouse import Warehouse
 from attemptflow.sources.http_source import fetch_weeks, land_responses
 
@@ -45,6 +45,10 @@ def _parser() -> argparse.ArgumentParser:
         c.add_argument("--export-root", required=True)
 
     sub.add_parser("backfill", help="load every week the landed responses hold")
+    sub.add_parser("load-changed", help="load the weeks whose responses are newer than their summary")
+    b = sub.add_parser("rerun-backlog", help="rerun the jobs whose latest request did not succeed")
+    b.add_argument("--specs", required=True, help="Parquet table of report specs")
+    b.add_argument("--export-root", required=True)
     r = sub.add_parser("summary-refresh", help="recompute and upsert summary rows")
     r.add_argument("--ds", help="one week (default: every loaded week)")
 
@@ -88,6 +92,13 @@ def run(args: list[str], spark: SparkSession | None = None) -> int:
         elif cmd == "backfill":
             report = loading.weekly_backfill(wh, wh.table("api_responses"))
             print(f"loaded {report.loaded}, skipped {report.skipped}, quarantined {report.quarantined}")
+        elif cmd == "load-changed":
+            loading.load_changed_weeks(wh, wh.table("api_responses")).show(truncate=False)
+        elif cmd == "rerun-backlog":
+            specs = reporting.load_specs(spark.read.parquet(opts.specs))
+            outcomes = backlog.rerun_backlog(wh, wh.table("api_responses"), specs, opts.export_root)
+            outcomes.show(truncate=False)
+            return 0 if outcomes.where("outcome = 'failed'").isEmpty() else 1
         elif cmd == "summary-refresh":
             weeks = None if opts.ds is None else [monday_of(opts.ds)]
             print(f"summary rows written: {loading.refresh_summary(wh, weeks, utc_clock())}")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from attemptflow.functions.dates import as_date, monday_of, utc_clock
 from attemptflow.operators.reconcile import period_ready
-from attemptflow.operators.reports import period_summary_all
+from attemptflow.operators.reports import correct_ratio, period_summary_all
 from attemptflow.sinks.export import read_csv, summary_export_path, write_single_csv
 from attemptflow.sinks.warehouse import (
     AGG_STATS,
@@ -35,6 +35,7 @@ from attemptflow.sinks.warehouse import (
 from attemptflow.sources.api import (
     chosen_responses,
     explode_records,
+    page_choices,
     rejection_reasons,
     staged_rows,
     week_readiness,
@@ -193,3 +194,34 @@ def weekly_backfill(wh: Warehouse, responses: DataFrame, clock: dt.datetime | No
                     ) -> LoadReport:
     """Load every week the responses hold in one job, quarantining invalid records."""
     return load_weeks(wh, responses, None, strict=False, clock=clock)
+
+
+def load_changed_weeks(wh: Warehouse, responses: DataFrame, clock: dt.datetime | None = None
+                       ) -> DataFrame:
+    """Load only the weeks whose API data is newer than their summary.
+
+    Returns one row per week of the responses: week, reason ('new' without a
+    summary row, 'changed' when a response to load was fetched after the
+    summary was written, else 'unchanged'), loaded (its raw rows were
+    replaced), and the week's total_attempts and correct_ratio afterwards.
+    """
+    fetched = page_choices(responses).groupBy(F.col("requested_start").alias("week")).agg(
+        F.max("chosen_fetched_at").alias("fetched_at"))
+    written = wh.table(AGG_STATS.name).select(
+        F.col("period").alias("week"), "last_updated", F.lit(True).alias("summarised"))
+    reason = (F.when(F.col("summarised").isNull(), "new")
+              .when(F.col("last_updated").isNull() | (F.col("last_updated") < F.col("fetched_at")), "changed")
+              .otherwise("unchanged"))
+    reasons = {r.week: r.reason for r in
+               fetched.join(written, "week", "left").select("week", reason.alias("reason")).collect()}
+    due = [w for w, why in reasons.items() if w is not None and why != "unchanged"]
+    loaded = load_weeks(wh, responses, due, clock=clock).loaded if due else {}
+    totals = (wh.table(RAW_STATS.name)
+              .where(F.col("upload_period").isin([w for w in reasons if w is not None]))
+              .groupBy(F.col("upload_period").alias("week"))
+              .agg(F.count(F.lit(1)).alias("total_attempts"), correct_ratio().alias("correct_ratio")))
+    outcome = wh.spark.createDataFrame(
+        [(w, why, w in loaded) for w, why in reasons.items()], "week date, reason string, loaded boolean")
+    return outcome.join(totals, "week", "left").select(
+        "week", "reason", "loaded",
+        F.coalesce("total_attempts", F.lit(0)).cast("bigint").alias("total_attempts"), "correct_ratio")

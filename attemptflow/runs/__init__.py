@@ -126,13 +126,17 @@ from attemptflow.runs.jobs import (
     USER_ATTEMPTS_SNAPSHOT_SQL,
     EXPORT_SNAPSHOT_BACKFILL_SQL,
     configured_reports,
+    export_manifest,
+    export_snapshot_parts,
     export_summary_csv,
     export_snapshot_backfill,
     export_type_metrics_csv,
     export_user_attempts_csv,
     gated_weekly_load,
     incremental_type_metrics,
+    load_changed_weeks,
     report_backfill,
+    rerun_backlog,
     sql_transform,
     summary_backfill,
     summary_refresh,
@@ -154,6 +158,10 @@ from attemptflow.runs.streams import (
 )
 
 __all__ = [
+    "export_manifest",
+    "export_snapshot_parts",
+    "load_changed_weeks",
+    "rerun_backlog",
     "ATTEMPTS_BY_WEEKDAY_HOUR_SQL",
     "attempts_by_weekday_hour",
     "REPORT_BACKFILL_SQL",

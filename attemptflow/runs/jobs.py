@@ -7,14 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attemptflow.functions.dates import as_date, monday_of
-from attemptflow.plans import loading, reporting, transform
-from attemptflow.runs._common import folder_responses, folder_table, run_clock, store_copy
+from attemptflow.plans import backlog, loading, reporting, transform
+from attemptflow.runs._common import (
+    folder_responses,
+    folder_table,
+    raw_after_load,
+    requested_weeks,
+    run_clock,
+    store_copy,
+    week_store,
+)
 from attemptflow.session import new_run_dir
 from attemptflow.sinks.constraints import ConstraintError
 from attemptflow.sinks.export import (
+    export_manifest as list_exports,
     read_csv,
+    read_csv_parts,
     snapshot_export_path,
+    snapshot_parts_path,
     summary_export_path,
+    write_csv_parts,
     write_single_csv,
 )
 from attemptflow.sinks.warehouse import AGG_STATS, AGG_TYPE_METRICS, AGG_USER_ATTEMPTS, RAW_STATS
@@ -26,32 +38,50 @@ def weekly_load(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") ->
     A rejected week leaves every table unchanged, so the unchanged table is
     returned in that case.
     """
-    wh, run_dir = store_copy(spark, tables_dir, ("raw_stats", "agg_stats"))
+    wh, run_dir = week_store(spark, tables_dir, [monday_of(ds)])
     try:
         loading.weekly_load(wh, folder_responses(spark, tables_dir), ds, f"{run_dir}/exports")
     except loading.LoadRejected:
         pass
-    return wh.table(RAW_STATS.name)
+    return raw_after_load(wh, tables_dir, [monday_of(ds)])
 
 
 def weekly_load_with_quarantine(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08"
                                 ) -> DataFrame:
     """Weekly load of ``ds`` setting invalid records aside; returns raw_stats."""
-    wh, run_dir = store_copy(spark, tables_dir, ("raw_stats", "agg_stats"))
+    wh, run_dir = week_store(spark, tables_dir, [monday_of(ds)])
     loading.weekly_load(wh, folder_responses(spark, tables_dir), ds, f"{run_dir}/exports", strict=False)
-    return wh.table(RAW_STATS.name)
+    return raw_after_load(wh, tables_dir, [monday_of(ds)])
 
 
 def weekly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every week the API holds in one job; returns raw_stats."""
-    wh, _ = store_copy(spark, tables_dir, ("raw_stats", "agg_stats"))
-    loading.weekly_backfill(wh, folder_responses(spark, tables_dir))
-    return wh.table(RAW_STATS.name)
+    responses = folder_responses(spark, tables_dir)
+    weeks = requested_weeks(responses)
+    wh, _ = week_store(spark, tables_dir, weeks)
+    loading.weekly_backfill(wh, responses)
+    return raw_after_load(wh, tables_dir, weeks)
+
+
+def load_changed_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the weeks whose API pages changed since their summary; one row per week."""
+    responses = folder_table(spark, tables_dir, "api_page_responses")
+    wh, _ = week_store(spark, tables_dir, requested_weeks(responses))
+    return loading.load_changed_weeks(wh, responses)
+
+
+def rerun_backlog(spark: SparkSession, tables_dir: str,
+                  also: tuple[tuple[str, str], ...] = (("weekly_load", "2026-04-05"),)) -> DataFrame:
+    """Rerun all unfinished job runs, and those in ``also``; one row per job and date."""
+    wh, run_dir = store_copy(spark, tables_dir, ("raw_stats", "agg_stats", "agg_user_attempts",
+                                                 "agg_type_metrics", "run_requests"))
+    specs = reporting.load_specs(folder_table(spark, tables_dir, "report_specs"))
+    return backlog.rerun_backlog(wh, folder_responses(spark, tables_dir), specs, f"{run_dir}/exports", also)
 
 
 def gated_weekly_load(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") -> DataFrame:
     """Load, summarise and export the week of ``ds`` behind the presence gate."""
-    wh, run_dir = store_copy(spark, tables_dir, ("raw_stats", "agg_stats"))
+    wh, run_dir = week_store(spark, tables_dir, [monday_of(ds)])
     return loading.gated_weekly_load(wh, folder_responses(spark, tables_dir), ds, f"{run_dir}/exports")
 
 
@@ -253,6 +283,28 @@ def export_snapshot_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def export_snapshot_parts(spark: SparkSession, tables_dir: str, ds: str = "2026-03-01",
+                          max_rows: int = 250) -> DataFrame:
+    """Export one date's per-learner snapshot as several ordered CSV files; returns them read back."""
+    d = as_date(ds)
+    rows = (folder_table(spark, tables_dir, AGG_USER_ATTEMPTS.name)
+            .where(F.col("report_date") == F.lit(d)).select(*AGG_USER_ATTEMPTS.names))
+    folder = snapshot_parts_path(f"{new_run_dir(spark, 'export')}/exports", AGG_USER_ATTEMPTS.name, d.isoformat())
+    if write_csv_parts(rows, folder, "lti_user_id", max_rows) == 0:
+        return rows.withColumn("part", F.lit(None).cast("int"))
+    return read_csv_parts(spark, folder, _plain(AGG_USER_ATTEMPTS.schema), "lti_user_id")
+
+
+def export_manifest(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08") -> DataFrame:
+    """Export every stored snapshot and the summary, then list the files that landed."""
+    root = f"{new_run_dir(spark, 'export')}/exports"
+    for spec in (AGG_USER_ATTEMPTS, AGG_TYPE_METRICS):
+        reporting.export_all_dates(folder_table(spark, tables_dir, spec.name), spec, root)
+    write_single_csv(folder_table(spark, tables_dir, AGG_STATS.name).select(*AGG_STATS.names),
+                     summary_export_path(root, as_date(ds).isoformat()), ["period"])
+    return list_exports(spark, root)
+
+
 # Reference SQL (DuckDB) for export_summary_csv: the whole summary table.
 EXPORT_SUMMARY_CSV_SQL = """
 SELECT period, total_attempts, correct_ratio, last_updated FROM agg_stats
@@ -284,7 +336,7 @@ def sql_transform(spark: SparkSession, tables_dir: str, ds: str = "2026-03-08")
     overwrites the period's partition of agg_stats with a recomputation from
     raw_stats, and the function returns agg_stats afterwards.
     """
-    wh, _ = store_copy(spark, tables_dir, ("raw_stats", "agg_stats"))
+    wh, _ = store_copy(spark, tables_dir, ("agg_stats",), attached=("raw_stats",))
     with wh.using():
         transform.sql_transform(spark, sql=transform.WEEK_SUMMARY_SCRIPT, ds=ds)
     return wh.table(AGG_STATS.name)

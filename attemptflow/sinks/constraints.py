@@ -30,41 +30,36 @@ def key_text(key: list[str]) -> F.Column:
 
 
 def violations(rows: DataFrame, key: list[str], schema: T.StructType) -> DataFrame:
-    """Rows breaking the declared constraints.
+    """The distinct ways in which rows break the declared constraints.
 
     Columns: kind ('null_key', 'duplicate_key', 'too_long', 'overflow'),
     column, value. ``rows`` carries the declared column names; its values may
-    still be of wider types (overflow is checked before the cast).
+    still be of wider types (overflow is checked before the cast). Every row
+    lists its own violations and its key, so that the rows are read once.
     """
-    out = []
+    def entry(kind: str, column: str, value: F.Column) -> F.Column:
+        return F.struct(F.lit(kind).alias("kind"), F.lit(column).alias("column"),
+                        value.cast("string").alias("value"))
+
     any_null = F.lit(False)
     for k in key:
         any_null = any_null | F.col(k).isNull()
-    out.append(rows.where(any_null).select(F.lit("null_key").alias("kind"),
-                                           F.lit(",".join(key)).alias("column"),
-                                           F.lit(None).cast("string").alias("value")))
-    dup = (rows.where(~any_null).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-           .where(F.col("n") > 1))
-    out.append(dup.select(F.lit("duplicate_key").alias("kind"), F.lit(",".join(key)).alias("column"),
-                          key_text(key).alias("value")))
+    names = ",".join(key)
+    entries = [F.when(any_null, entry("null_key", names, F.lit(None)))
+               .otherwise(entry("duplicate_key", names, key_text(key)))]
     for field in schema.fields:
         if field.name not in rows.columns:
             continue
         c = F.col(field.name)
         if isinstance(field.dataType, (T.VarcharType, T.CharType)):
             bad = F.length(c.cast("string")) > F.lit(field.dataType.length)
-            out.append(rows.where(bad).select(F.lit("too_long").alias("kind"),
-                                              F.lit(field.name).alias("column"),
-                                              c.cast("string").alias("value")))
+            entries.append(F.when(bad, entry("too_long", field.name, c)))
         elif isinstance(field.dataType, INTEGRAL):
             bad = c.isNotNull() & c.try_cast(field.dataType).isNull()
-            out.append(rows.where(bad).select(F.lit("overflow").alias("kind"),
-                                              F.lit(field.name).alias("column"),
-                                              c.cast("string").alias("value")))
-    result = out[0]
-    for part in out[1:]:
-        result = result.unionByName(part)
-    return result
+            entries.append(F.when(bad, entry("overflow", field.name, c)))
+    return (rows.select(F.explode(F.array_compact(F.array(*entries))).alias("v")).select("v.*")
+            .groupBy("kind", "column", "value").agg(F.count(F.lit(1)).alias("n"))
+            .where((F.col("kind") != "duplicate_key") | (F.col("n") > 1)).drop("n"))
 
 
 def enforce(rows: DataFrame, table: str, key: list[str], schema: T.StructType,

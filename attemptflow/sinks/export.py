@@ -8,14 +8,15 @@ gathered into one partition, sorted by the key there (spilling to disk when
 large) and written in that order; the part file is then renamed over the
 target name, replacing an older file. Nothing is written when there are no
 rows, so an older file stays. Exports of many dates at once write one file per
-date in parallel (``write_csv_per_value``).
+date in parallel (``write_csv_per_value``). A snapshot too large for one writer
+goes out as several ordered files instead (``write_csv_parts``).
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +36,9 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# Tasks number their files up to 999 and Spark its tasks up to 99999 in names that sort.
+MAX_PART_TASKS = 10_000
+
 
 def _hadoop(spark: SparkSession):
     jvm = spark.sparkContext._jvm
@@ -132,11 +136,85 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .option("mode", "FAILFAST").option("multiLine", "true").csv(path))
 
 
+def write_csv_parts(df: DataFrame, folder: str, order_by: str, max_rows: int) -> int:
+    """Write ``df`` as several CSV files in ``folder``; returns the rows written.
+
+    The rows are split into ranges of ``order_by`` and written side by side, at
+    most ``max_rows`` to a file. Taken by name, the files continue one another's
+    order. They replace all files of an older export in that folder; with no
+    rows, the folder is left untouched.
+    """
+    if max_rows < 1:
+        raise ValueError("max_rows must be at least 1")
+    n = df.count()
+    if n:
+        tasks = min(-(-n // max_rows), MAX_PART_TASKS)
+        (df.repartitionByRange(tasks, order_by).sortWithinPartitions(order_by)
+         .write.options(**CSV_OPTIONS).option("maxRecordsPerFile", max_rows)
+         .mode("overwrite").csv(folder))
+    return n
+
+
+def read_csv_parts(spark: SparkSession, folder: str, schema: T.StructType, key: str) -> DataFrame:
+    """The rows of ``write_csv_parts`` with ``part``, their file's number by name from 1.
+
+    ``key`` is a text column without NULL, so an empty field of it is empty text.
+    """
+    rows = (read_csv(spark, folder, schema).select("*", F.col("_metadata.file_name").alias("_file"))
+            .withColumn(key, F.coalesce(key, F.lit(""))))
+    numbers = rows.select("_file").distinct().withColumn(
+        "part", F.row_number().over(Window.orderBy("_file")))  # one row per file
+    return rows.join(numbers, "_file").drop("_file")
+
+
+def export_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per CSV file at any depth of ``folder``, to check that a run's exports landed.
+
+    Columns: path (below the folder), table_name and file_date (from names like
+    ``<table>_<date>.csv``; other names give their stem and NULL), rows (records
+    after the header; a line break inside quotes starts none) and bytes. Files
+    and folders whose names start with ``_`` or ``.`` are unfinished writes and
+    give no row.
+    """
+    jvm, conf = _hadoop(spark)
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(conf)
+    cut = len(fs.makeQualified(root).toString().rstrip("/")) + 1
+    listed = []  # one entry per file, empty files included, which Spark's readers pass over
+    statuses = fs.listFiles(root, True)
+    while statuses.hasNext():
+        status = statuses.next()
+        path = status.getPath().toString()[cut:]
+        if path.endswith(".csv") and not any(p.startswith(("_", ".")) for p in path.split("/")):
+            listed.append((status.getPath().toUri().getRawPath(), path, status.getLen()))
+    files = spark.createDataFrame(listed, "file string, path string, bytes bigint")
+    if not any(size for *_, size in listed):
+        records = spark.createDataFrame([], "file string, rows bigint")
+    else:
+        records = (spark.read.schema("field string").options(**CSV_OPTIONS)
+                   .options(multiLine="true", pathGlobFilter="*.csv", recursiveFileLookup="true").csv(folder)
+                   .groupBy(F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "").alias("file"))
+                   .agg(F.count(F.lit(1)).alias("rows")))
+    stem = F.regexp_extract("path", r"([^/]*)\.csv\z", 1)
+    dated = r"(?s)\A(.+)_(\d{4}-\d{2}-\d{2})\z"
+    date = F.regexp_extract(stem, dated, 2).try_cast("date")
+    return files.join(records, "file", "left").select(
+        "path",
+        F.when(date.isNotNull(), F.regexp_extract(stem, dated, 1)).otherwise(stem).alias("table_name"),
+        date.alias("file_date"),
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "bytes")
+
+
 def snapshot_export_path(root: str, table: str, ds: str) -> str:
     """Where a snapshot of one date is exported: ``reports/dynamic/{table}_{ds}.csv``."""
     return f"{root.rstrip('/')}/reports/dynamic/{table}_{ds}.csv"
 
 
+def snapshot_parts_path(root: str, table: str, ds: str) -> str:
+    """The folder for a snapshot in several files: ``reports/dynamic/{table}_{ds}/``."""
+    return f"{root.rstrip('/')}/reports/dynamic/{table}_{ds}"
+
+
 def summary_export_path(root: str, ds: str) -> str:
     """Where the whole weekly summary is exported: ``reports/agg_results_{ds}.csv``."""
     return f"{root.rstrip('/')}/reports/agg_results_{ds}.csv"

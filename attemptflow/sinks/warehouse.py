@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attemptflow.session import shared_dir, sql_conf
+from attemptflow.session import sql_conf
 
 DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 
@@ -92,8 +92,15 @@ ID_SEQUENCES = TableSpec(
     "high BIGINT, sequence STRING",
     "sequence", ("sequence",))
 
+RUN_REQUESTS = TableSpec(
+    "run_requests",
+    "run_id BIGINT, job_name STRING, ds DATE, requested_at TIMESTAMP_NTZ, state STRING, "
+    "finished_at TIMESTAMP_NTZ",
+    "ds", ("run_id",))
+
 STORE_TABLES = {t.name: t for t in (RAW_STATS, AGG_STATS, AGG_USER_ATTEMPTS, AGG_TYPE_METRICS,
-                                    API_RESPONSES, LOAD_QUARANTINE, TYPE_PARTIALS, ID_SEQUENCES)}
+                                    API_RESPONSES, LOAD_QUARANTINE, TYPE_PARTIALS, ID_SEQUENCES,
+                                    RUN_REQUESTS)}
 
 
 def _quote(name: str) -> str:
@@ -107,7 +114,6 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
-        shared_dir(spark)  # upserts stage through checkpoint(), which needs the folder set
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{self.location}'")
         self.specs: dict[str, TableSpec] = dict(STORE_TABLES)
 
@@ -219,6 +225,20 @@ class Warehouse:
             self._write_sequence(name, max(floor, int(result.get("high") or 0)))
         return int(result.get("n", 0))
 
+    @contextlib.contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The rows read from files of their own, which are removed after the block.
+
+        Rows that derive from a table must be staged before they replace its files.
+        """
+        folder = f"{self.location}/_staged-{uuid.uuid4().hex}"
+        try:
+            rows.write.mode("errorifexists").parquet(folder)
+            yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        finally:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     # -- id sequences ---------------------------------------------------------
     def id_high(self, name: str, column: str = "id") -> int:
         """The largest id given out for a table (0 when it has none).
@@ -305,8 +325,8 @@ class Warehouse:
         When the key is the partition column, overwriting the touched
         partitions is the whole upsert. Otherwise the touched partitions'
         current rows are anti-joined with the new keys (NULL equal to NULL),
-        unioned with the new rows and staged through a reliable checkpoint,
-        which cuts the lineage to the files about to be replaced.
+        unioned with the new rows and staged, which cuts the lineage to the
+        files about to be replaced.
         """
         spec = self.specs[name]
         key = tuple(key or spec.key)
@@ -320,7 +340,8 @@ class Warehouse:
                                  [current[k].eqNullSafe(new_keys[f"_k_{k}"]) for k in key])
         kept = current.join(new_keys, match, "left_anti")
         merged = kept.unionByName(self._in_table_order(name, rows).select(*spec.names))
-        return self.replace_partitions(name, merged.checkpoint(eager=True))
+        with self.staged(merged) as rows:
+            return self.replace_partitions(name, rows)
 
 
 def with_ids_above(rows: DataFrame, top: int, column: str = "id") -> DataFrame:

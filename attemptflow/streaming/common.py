@@ -13,20 +13,21 @@ from attemptflow.session import sql_conf
 # on local disk instead of the executor heap.
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Files in one micro-batch, so that a long backlog is worked off in steps.
+FILES_PER_TRIGGER = 1000
+
 
 def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Parquet files arriving in ``folder``, read as a stream with a fixed schema."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A stored table of a folder (``<name>.parquet`` file or directory) read as a stream."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema

@@ -47,27 +47,31 @@ def apply_responses(wh: Warehouse, batch: DataFrame) -> None:
              .where(F.col("s_id").isNull()
                     | (F.struct("fetched_at", "response_id") > F.struct("s_at", "s_id")))
              .select(*PAGE_KEY, "response_id", "fetched_at"))
-    winners = (batch.join(newer.select("response_id"), "response_id", "left_semi")
-               .select("response_id", *PAGE_KEY, "body", parse_body("body").alias("records"))
-               .checkpoint(eager=True))
-    if winners.isEmpty():
-        return
+    won = (batch.drop("fetched_at").join(newer.select("response_id", "fetched_at"), "response_id")
+           .select("response_id", *PAGE_KEY, "fetched_at", "body", parse_body("body").alias("records")))
+    with wh.staged(won) as winners:
+        if not winners.isEmpty():
+            _store_winners(wh, winners)
+
+
+def _store_winners(wh: Warehouse, winners: DataFrame) -> None:
+    """Replace the records of the pages that ``winners`` are the chosen responses of."""
     pages = winners.select(*PAGE_KEY)
-    weeks = pages.select("requested_start").distinct()
-    kept = (wh.table(INGEST_RECORDS.name).join(weeks, "requested_start", "left_semi")
+    weeks = [r.requested_start for r in pages.select("requested_start").distinct().collect()]
+    kept = (wh.table(INGEST_RECORDS.name).where(F.col("requested_start").isin(weeks))
             .join(pages, list(PAGE_KEY), "left_anti"))
     fresh = explode_records(winners.where(F.col("records").isNotNull())).select(*RECORD_COLUMNS)
-    merged = kept.unionByName(fresh).checkpoint(eager=True)
-    wh.replace_partitions(INGEST_RECORDS.name, merged)
-    present = {r.requested_start for r in merged.select("requested_start").distinct().collect()}
-    for r in weeks.collect():
-        if r.requested_start not in present:
-            wh.clear_partition(INGEST_RECORDS.name, r.requested_start)
+    with wh.staged(kept.unionByName(fresh)) as merged:
+        wh.replace_partitions(INGEST_RECORDS.name, merged)
+        present = {r.requested_start for r in merged.select("requested_start").distinct().collect()}
+    for week in weeks:
+        if week not in present:
+            wh.clear_partition(INGEST_RECORDS.name, week)
     wh.upsert(INGEST_QUARANTINE.name, winners.where(F.col("records").isNull()).select(
         "response_id", "page", F.length("body").cast("int").alias("body_chars"), "requested_start"))
-    wh.upsert(INGEST_PAGES.name, winners.join(newer.select("response_id", "fetched_at"), "response_id")
-              .select("page", "response_id", "fetched_at",
-                      F.col("records").isNotNull().alias("readable"), "requested_start"))
+    wh.upsert(INGEST_PAGES.name, winners.select(
+        "page", "response_id", "fetched_at", F.col("records").isNotNull().alias("readable"),
+        "requested_start"))
 
 
 def stream_ingest_responses(wh: Warehouse, responses_stream: DataFrame, checkpoint: str,
