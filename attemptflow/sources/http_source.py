@@ -59,10 +59,10 @@ def fetch(url: str, timeout: float) -> tuple[int, str | None]:
             names = sorted(n for n in os.listdir(path) if not n.startswith((".", "_")))
             if not names:
                 return 404, None
-            return 200, "".join(open(os.path.join(path, n), encoding="utf-8").read() for n in names)
+            return 200, "".join(open(os.path.join(path, n), encoding="utf-8", newline="").read() for n in names)
         if not os.path.exists(path):
             return 404, None
-        return 200, open(path, encoding="utf-8").read()
+        return 200, open(path, encoding="utf-8", newline="").read()
     try:
         with urllib.request.urlopen(url, timeout=timeout) as reply:
             return reply.status, reply.read().decode("utf-8", errors="replace")
@@ -98,7 +98,8 @@ class AttemptsApiReader(DataSourceReader):
                   "start": partition.week.isoformat(), "end": end.isoformat(),
                   "page": str(partition.page)}
         status, body = fetch(request_url(self.url, params), self.timeout)
-        yield (self.client, partition.week, end, partition.page, dt.datetime.now(), status, body)
+        fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        yield (self.client, partition.week, end, partition.page, fetched_at, status, body)
 
 
 class AttemptsApiSource(DataSource):
