@@ -17,7 +17,8 @@ from attemptflow.llm.staging import staged
 BLANK = r"[\x20\x09-\x0D]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MIN_LANGUAGE_SHARE = 0.01   # a language needs this share of documents to be a reference
+MIN_LANGUAGE_SHARE = 0.01   # a language with this share of documents is a reference for all
+MIN_LANGUAGE_DOCUMENTS = 10  # a rarer one with so many is a reference for its own documents
 MIN_CHARACTERS = 200        # below, character classes aren't compared
 MIN_COMMON_WORDS = 100      # below, in words, common words aren't compared
 MAX_CLASS_DISTANCE = 0.25
@@ -111,31 +112,39 @@ def shares(counts: Column) -> Column:
                lambda total: F.transform(counts, lambda n: n / F.greatest(total, F.lit(1))))
 
 
-def divergence(own: Column, reference: list[float]) -> Column:
+def divergence(own: Column, reference: Column) -> Column:
     """Jensen-Shannon distance between two distributions, from 0 to 1."""
     def term(p: Column, q: Column) -> Column:
         middle = (p + q) / 2
         return (F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0)
                 + F.when(q > 0, q * F.log2(q / middle)).otherwise(0.0))
 
-    parts = F.zip_with(own, F.array(*map(F.lit, reference)), term)
+    parts = F.zip_with(own, reference, term)
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(parts, F.lit(0.0), lambda total, x: total + x)) / 2)
 
 
-def language_references(counts: DataFrame) -> list[dict[str, list[float]]]:
-    """Mean character and word distributions of the corpus and of each common language in it.
+def language_references(counts: DataFrame) -> tuple[list[dict[str, list[float]]], DataFrame]:
+    """Mean character and word distributions of the corpus and its languages.
 
-    At most ``1 / MIN_LANGUAGE_SHARE`` languages reach the share, so the result
-    is small. Documents that the counting rules reject don't count.
+    The list holds those of the whole corpus and of each common language; at most
+    ``1 / MIN_LANGUAGE_SHARE`` languages are common, so it is small. The table
+    has a row for every language with a reference: ``reference_lang``, and
+    ``own_classes`` and ``own_words``, which are null where the list has them.
+    Documents that the counting rules reject don't count.
     """
     sizes = {"classes": len(CLASSES) + 1, "words": len(COMMON_WORDS) + 1}
-    means = [F.avg(F.col(name)[i]).alias(f"{name}{i}") for name, n in sizes.items() for i in range(n)]
+    means = [F.array(*(F.avg(F.col(name)[i]) for i in range(n))).alias(name) for name, n in sizes.items()]
     sound = counts.where(~F.col("base_failed")).select(
         "lang", shares(F.col("classes")).alias("classes"), shares(F.col("words")).alias("words"))
-    rows = sound.rollup("lang").agg(F.count("*").alias("n"), F.grouping("lang").alias("whole"), *means)
-    total = sound.count()
-    kept = rows.where(F.col("n") >= MIN_LANGUAGE_SHARE * total).orderBy("whole", "lang").collect()
-    return [{name: [row[f"{name}{i}"] for i in range(n)] for name, n in sizes.items()} for row in kept]
+    rows = staged(sound.rollup("lang").agg(F.count("*").alias("n"), F.grouping("lang").alias("whole"), *means),
+                  "language-references")
+    whole = rows.where("whole = 1").first()
+    common = F.col("n") >= MIN_LANGUAGE_SHARE * (whole.n if whole else 0)
+    listed = rows.where(common).orderBy("whole", "lang").collect()
+    table = rows.where("whole = 0").where(common | (F.col("n") >= MIN_LANGUAGE_DOCUMENTS)).select(
+        F.col("lang").alias("reference_lang"), F.lit(True).alias("has_reference"),
+        *(F.when(~common, F.col(name)).alias(f"own_{name}") for name in sizes))
+    return [{name: row[name] for name in sizes} for row in listed if row.n], table
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -145,28 +154,35 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     document fails the counting rules with fewer than ``MIN_WORDS`` words or
     more than ``MAX_REPEATED_PERCENT`` of its words in repeated three-word
     windows. One that passes is rejected when it is long enough to compare and
-    further from every reference than ``MAX_CLASS_DISTANCE`` in its characters
-    or ``MAX_WORD_DISTANCE`` in its common words. References come from all
-    documents by ``lang``, which may be null or wrong for single documents.
+    further than ``MAX_CLASS_DISTANCE`` in its characters or
+    ``MAX_WORD_DISTANCE`` in its common words from its own language and from
+    every common one, as ``lang`` may be wrong for single documents. A language
+    with too few documents for a reference says nothing about how its text
+    should look, so only the counting rules apply to it. Null ``lang`` is
+    treated as a language of its own.
     Null text has no words. Returns ``doc_id``, ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed``,
-    ``kept``, ``class_distance`` and ``word_distance``.
+    ``kept``, and ``class_distance`` and ``word_distance`` to the nearest reference.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     counts = staged(text_counts(docs).withColumn("base_failed", failed), "text-counts")
-    references = language_references(counts)
+    references, table = language_references(counts)
 
     def nearest(name: str) -> Column:
         if not references:
             return F.lit(0.0)
+        rare = F.col(f"own_{name}")
         return let(shares(F.col(name)), lambda own: F.array_min(F.array(
-            *(divergence(own, reference[name]) for reference in references))))
+            *(divergence(own, F.array(*map(F.lit, reference[name]))) for reference in references),
+            F.when(rare.isNotNull(), divergence(own, rare)))))
 
-    judged = counts.withColumn("class_distance", nearest("classes")).withColumn("word_distance", nearest("words"))
+    judged = (counts.join(table, F.col("lang").eqNullSafe(F.col("reference_lang")), "left")
+              .withColumn("class_distance", nearest("classes")).withColumn("word_distance", nearest("words")))
     characters = F.aggregate("classes", F.lit(0), lambda total, n: total + n)
     strange = ((characters >= MIN_CHARACTERS) & (F.col("class_distance") > MAX_CLASS_DISTANCE)
                | (F.col("n_words") >= MIN_COMMON_WORDS) & (F.col("word_distance") > MAX_WORD_DISTANCE))
+    strange &= F.coalesce("has_reference", F.lit(False))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", (~F.col("base_failed") & ~strange).alias("kept"),
                          "class_distance", "word_distance")

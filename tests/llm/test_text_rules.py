@@ -1,5 +1,6 @@
 """Secrets, pseudonyms, quality rules and the quality classifier."""
 
+import random
 import re
 from collections import Counter
 
@@ -80,6 +81,22 @@ def test_quality_counts_equal_plain_python(spark):
     assert quality_rules.judge_quality(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_rare_languages_are_judged_by_their_own_text(spark):
+    # Invented text.
+    def text(words, seed):
+        return " ".join(random.Random(seed).choices(words.split(), k=120))
+
+    english = "the cat and dog of house in garden is old for that sleeps to bright morning river walks under stone"
+    russian = "кот и собака в старом доме спят под тёплым солнцем пока река течёт мимо сада где растут яблони"
+    greek = "η γάτα και ο σκύλος στο παλιό σπίτι κοιμούνται κάτω από τον ήλιο ενώ το ποτάμι κυλά δίπλα"
+    rows = [(i, text(english, i), "en") for i in range(1500)]
+    rows += [(2000 + i, text(russian, i), "ru") for i in range(12)] + [(3000, text(greek, 0), "el")]
+    rows += [(4000, text(english.upper(), 0), "en"), (4001, text(english.upper(), 1), "ru")]
+    out = quality_rules.judge_quality(spark.createDataFrame(rows, DOCS))
+    assert {r.doc_id for r in out.where("NOT kept").collect()} == {4000, 4001}
+    assert out.count() == len(rows)
+
+
 def test_classifier_separates_held_out_documents(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.1" / "documents.parquet"))
     labels = spark.read.parquet(str(data_root / "sf0.1" / "labels.parquet"))
