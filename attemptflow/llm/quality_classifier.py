@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 TRAINING_DOCUMENTS = 1500     # labelled documents of each class that training takes at most
 TRAINING_CHARACTERS = 20_000  # longer documents are scored but not trained on
-DICTIONARY_BYTES = 110_000
+DICTIONARY_BYTES = 300_000    # 400 of each example when the sample is full
 LEVEL = 3
 ACCEPT_SCORE = 0.7
 
@@ -31,9 +31,9 @@ class Model(NamedTuple):
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
-    """Excerpts of examples, end to end."""
-    share = max(400, DICTIONARY_BYTES // max(1, len(texts)))
-    return b"".join(t[len(t) // 3:][:share] for t in texts)[:DICTIONARY_BYTES]
+    """Excerpts of all examples, end to end."""
+    share = DICTIONARY_BYTES // max(1, len(texts))
+    return b"".join(t[len(t) // 3:][:share] for t in texts)
 
 
 def compression_features(texts: list[bytes], good: bytes, bad: bytes) -> np.ndarray:

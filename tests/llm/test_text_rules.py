@@ -107,6 +107,13 @@ def test_classifier_separates_held_out_documents(spark, data_root):
     assert abs(rows.score.mean() - rows.quality.mean()) < 0.05
 
 
+def test_every_example_is_in_the_dictionary():
+    texts = [f"{i:04}".encode() * 300 for i in range(750)]
+    dictionary = quality_classifier._dictionary(texts)
+    assert len(dictionary) <= quality_classifier.DICTIONARY_BYTES
+    assert all(t[:8] in dictionary for t in texts)
+
+
 def test_classifier_without_labels_or_text(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", None), (3, "some text", None)], DOCS)
     none = spark.createDataFrame([], "doc_id long, quality int")
