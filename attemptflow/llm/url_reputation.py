@@ -18,6 +18,10 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 GOOD_SHARE = 0.5      # a host is blocked when its share of good pages is surely below
 BOUND_DEVIATIONS = 2.0  # standard deviations from the posterior mean to its upper bound
 PRIOR_PAGES = (2.0, 1000.0)  # least and greatest weight of a prior, in pages
+# Common endings of two labels under which anyone can register a name.
+PUBLIC_SUFFIXES = (
+    r"(?:co|org|me|ltd|plc|net|ac|gov)\.uk", r"(?:com|net|org|edu|gov)\.(?:au|br|cn|tw|hk|sg|my|mx|ar|tr|ua)",
+    r"(?:co|or|ne|ac|go)\.(?:jp|kr)", r"(?:co|net|org|ac|govt)\.nz", r"(?:co|org|net|ac|gov)\.(?:in|za|il)")
 
 
 def url_host(url: Column) -> Column:
@@ -44,7 +48,8 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def registered_domain(host: Column) -> Column:
-    return F.regexp_extract(host, r"([^.]*\.)?[^.]*$", 0)
+    """The last two labels of a host, or three where the last two are a public suffix."""
+    return F.regexp_extract(host, rf"([^.]*\.)?(?:{'|'.join(PUBLIC_SUFFIXES)}|[^.]*)$", 0)
 
 
 def host_suffix(host: Column) -> Column:
