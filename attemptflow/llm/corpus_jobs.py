@@ -11,8 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from attemptflow.llm import (collision_search, near_duplicates, packing, piece_encoding, pseudonyms,
-                             quality_classifier, quality_rules, role_repair, secret_ledger, url_reputation)
+from attemptflow.llm import (collision_search, curriculum, hard_negatives, near_duplicates, packing, piece_encoding,
+                             pseudonyms, quality_classifier, quality_rules, role_repair, secret_ledger,
+                             url_reputation, whitening)
 from attemptflow.session import new_run_dir
 from attemptflow.sources.tables import read_table
 
@@ -106,3 +107,23 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = piece_encoding.encode_documents(read_table(spark, tables_dir, "documents"), tokenizer_file(PIECE_MODEL))
     return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four whitened components of every vector."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings")).withColumn(
+        "deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, with a seventh of the labels moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, tables_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a curriculum over all sources takes of every document, in the order of first reading."""
+    mix = curriculum.mix_sources(read_table(spark, tables_dir, "documents"))
+    return mix.orderBy(F.try_element_at("takes", F.lit(1))["position"].asc_nulls_last(), "doc_id").select(
+        "doc_id", "size", "source_size", "target", "taken", F.col("takes")["position"].alias("positions"))
