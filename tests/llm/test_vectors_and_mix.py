@@ -65,7 +65,7 @@ def test_whitening_without_variance_or_rows(spark):
 
 
 def brute_negatives(rows, every, positives=5, negatives=3):
-    x = {i: np.floor(256 * np.array(v)).astype(object) for i, _, v, *_ in rows}
+    x = {i: np.floor(256 * np.array(v)).astype(np.int64).astype(object) for i, _, v, *_ in rows}
     labels = {i: label for i, label, *_ in rows}
     found = set()
     for a in (i for i in x if i % every == 0):
