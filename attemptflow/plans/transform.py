@@ -37,12 +37,22 @@ def read_sql_text(spark: SparkSession, path: str) -> str:
     return "".join(r.value for r in rows)
 
 
+# Comments, quoted text or names, and single characters other than blanks.
+_SQL_TOKEN = re.compile(r"""--[^\n]*|/\*.*?\*/|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|\S""", re.DOTALL)
+
+
 def as_script(sql: str) -> str:
-    """Wrap statements in a SQL script block unless they already form one."""
-    body = sql.strip().rstrip(";").strip()
-    if re.match(r"(?i)begin\b", body):
-        return body
-    return f"BEGIN\n{body};\nEND"
+    """Wrap statements in a SQL script block unless they already form one.
+
+    Comments and semicolons after the last statement are left out, as are comments before the first.
+    """
+    code = [t.span() for t in _SQL_TOKEN.finditer(sql) if not t[0].startswith(("--", "/*"))]
+    while code and sql[slice(*code[-1])] == ";":
+        code.pop()
+    if not code:
+        raise ValueError("the SQL text has no statement")
+    body = sql[code[0][0]:code[-1][1]]
+    return body if re.match(r"(?i)begin\b", body) else f"BEGIN\n{body};\nEND"
 
 
 def sql_transform(spark: SparkSession, sql: str | None = None, path: str | None = None,

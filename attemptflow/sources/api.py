@@ -31,6 +31,11 @@ BODY_SCHEMA = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 
 PAGE_KEY = ("requested_start", "page")
 
+# A JSON number with a fraction or an exponent, and all that may stand before the next one: whole strings,
+# whole numbers and other characters. \G continues from the match before, so that text inside strings never counts.
+_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++)(?=\s*+[,}\]])"
+_UP_TO_FRACTION = r"""\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9]++(?![0-9.eE]))*+)"""
+
 
 def page_choices(responses: DataFrame) -> DataFrame:
     """Per (requested_start, page): the chosen response and its fetch counts.
@@ -59,11 +64,19 @@ def parse_body(body: Column | str) -> Column:
 
     The body is read as the only element of an enclosing array, so text after
     it makes it unreadable, as do single quotes and elements that aren't objects.
+    Numbers with a fraction or an exponent are quoted first, since the JSON
+    reader would print 1.50 as 1.5.
     """
     body = F.col(body) if isinstance(body, str) else body
-    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(BODY_SCHEMA),
+    exact = F.regexp_replace(body, f"{_UP_TO_FRACTION}({_FRACTION})", '$1"$2"')
+    wrapped = F.from_json(F.concat(F.lit("["), exact, F.lit("]")), T.ArrayType(BODY_SCHEMA),
                           {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.when((F.size(wrapped) == 1) & ~F.exists(wrapped[0], lambda r: r.isNull()), wrapped[0])
+
+    def readable(found: Column) -> Column:
+        return F.when((F.size(found) == 1) & ~F.exists(found[0], lambda r: r.isNull()), found[0])
+
+    # A lambda's argument is evaluated once, however often it is used.
+    return F.transform(F.array(wrapped), readable)[0]
 
 
 def chosen_responses(responses: DataFrame) -> DataFrame:
@@ -81,12 +94,10 @@ def chosen_responses(responses: DataFrame) -> DataFrame:
                   .where(F.col("chosen_response_id").isNotNull())
                   .select(F.col("chosen_response_id").alias("response_id")))
     chosen = responses.join(chosen_ids, "response_id", "left_semi").repartition("response_id")
-    records = parse_body("body")
     return chosen.select(
         "response_id", "requested_start", "requested_end", "page", "fetched_at",
-        records.alias("records"),
-        records.isNotNull().alias("readable"),
-    )
+        parse_body("body").alias("records"),
+    ).withColumn("readable", F.col("records").isNotNull())
 
 
 def explode_records(parsed: DataFrame) -> DataFrame:

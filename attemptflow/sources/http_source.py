@@ -23,6 +23,7 @@ Options:
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import os
 import sys
 import urllib.error
@@ -51,7 +52,10 @@ def request_url(url: str, params: dict[str, str]) -> str:
 
 
 def fetch(url: str, timeout: float) -> tuple[int, str | None]:
-    """GET one URL; returns (status, body text). Failures keep their status."""
+    """GET one URL; returns (status, body text).
+
+    Failures keep their status and body. No answer at all, or one that breaks off, gives 599 and no body.
+    """
     parsed = urllib.parse.urlparse(url)
     if parsed.scheme == "file":
         path = urllib.request.url2pathname(parsed.path)
@@ -64,12 +68,13 @@ def fetch(url: str, timeout: float) -> tuple[int, str | None]:
             return 404, None
         return 200, open(path, encoding="utf-8", newline="").read()
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as reply:
+        try:
+            reply = urllib.request.urlopen(url, timeout=timeout)
+        except urllib.error.HTTPError as error:  # an answer, too
+            reply = error
+        with reply:
             return reply.status, reply.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as error:
-        body = error.read().decode("utf-8", errors="replace") if error.fp else None
-        return error.code, body
-    except (urllib.error.URLError, TimeoutError, OSError):
+    except (OSError, http.client.HTTPException):  # timeouts and refused connections are OSErrors
         return 599, None
 
 

@@ -1,5 +1,6 @@
 """Composite jobs on small made-up stores and API responses."""
 
+import dataclasses
 import datetime as dt
 import os
 
@@ -155,7 +156,18 @@ def test_configured_reports_run_every_spec(spark, tmp_path):
     assert statuses["per_user"].status == "ok" and statuses["per_user"].rows_written == 2
     lines = open(f"{exports}/reports/dynamic/snap_users_2026-03-08.csv").read().splitlines()
     assert lines == ["report_date,lti_user_id,attempts_count", "2026-03-08,a,2", "2026-03-08,b,1"]
-    assert wh.exists("snap_types") is False or wh.table("snap_types").count() == 0
+    assert wh.table("snap_types").count() == 0
+
+
+@pytest.mark.parametrize("query", ["SELECT * FROM no_such_table", "SELECT 1", "SELECT"])
+def test_a_failing_report_leaves_its_empty_table(spark, tmp_path, query):
+    wh = seeded(spark, tmp_path, [raw_row(1, "a", W1)])
+    broken = dataclasses.replace(SPECS[0], spec_name="broken", table_name="snap_broken", table_dml=query)
+    status = reporting.configured_reports(wh, [broken, SPECS[0]], "2026-03-08", str(tmp_path), raise_on_failure=False)
+    assert [r.status for r in status.collect()] == ["failed", "ok"]
+    assert wh.exists("snap_broken")
+    assert wh.table("snap_broken").columns == ["report_date", "lti_user_id", "attempts_count"]
+    assert wh.table("snap_broken").count() == 0
 
 
 def test_configured_reports_replace_only_their_date(spark, tmp_path):
@@ -230,6 +242,19 @@ def test_sql_transform_rebuilds_week_summary(spark, tmp_path):
     assert got == [(W1, 2, 0.5), (W2, 1, 1.0)]
 
 
+@pytest.mark.parametrize("sql, value", [
+    ("SELECT 1 AS x -- done", 1), ("SELECT 1 AS x; -- done;", 1), ("SELECT '-- x;' AS x ;; /* all\n; */ ", "-- x;"),
+    ("-- first\nSELECT 1 AS x; SELECT 2 AS x;", 2), ("/* a */ BEGIN SELECT 3 AS x; END -- done", 3),
+    ("SELECT 'it\\'s -- ' AS x", "it's -- ")])
+def test_sql_transform_takes_comments_anywhere(spark, sql, value):
+    assert transform.sql_transform(spark, sql=sql).first().x == value
+
+
+def test_sql_transform_needs_a_statement(spark):
+    with pytest.raises(ValueError):
+        transform.sql_transform(spark, sql=" ; -- nothing")
+
+
 def test_reload_without_invalid_records_clears_old_quarantine(spark, tmp_path):
     wh = seeded(spark, tmp_path, [raw_row(10, "old", W1)])
     exports = str(tmp_path / "exports")
