@@ -86,6 +86,10 @@ TYPE_PARTIALS = TableSpec(
     "type_partials",
     "week DATE, attempt_type STRING, attempts BIGINT, correct BIGINT",
     "week", ("week", "attempt_type"))
+LEARNER_SKETCHES = TableSpec(
+    "learner_sketches",
+    "week DATE, attempts BIGINT, learners BINARY",
+    "week", ("week",))
 
 ID_SEQUENCES = TableSpec(
     "id_sequences",
@@ -99,8 +103,8 @@ RUN_REQUESTS = TableSpec(
     "ds", ("run_id",))
 
 STORE_TABLES = {t.name: t for t in (RAW_STATS, AGG_STATS, AGG_USER_ATTEMPTS, AGG_TYPE_METRICS,
-                                    API_RESPONSES, LOAD_QUARANTINE, TYPE_PARTIALS, ID_SEQUENCES,
-                                    RUN_REQUESTS)}
+                                    API_RESPONSES, LOAD_QUARANTINE, TYPE_PARTIALS, LEARNER_SKETCHES,
+                                    ID_SEQUENCES, RUN_REQUESTS)}
 
 
 def _quote(name: str) -> str:
