@@ -88,6 +88,42 @@ def write_single_csv(df: DataFrame, target: str, order_by: list[str]) -> int:
     return n
 
 
+def write_csvs_together(spark: SparkSession, root: str, files: list[tuple[DataFrame, str, list[str]]]) -> dict[str, int]:
+    """Write several CSV files under ``root`` so that all of them appear or none; returns the rows by target.
+
+    ``files`` holds the rows, the target and the order of each file, as in
+    ``write_single_csv``. Readers see nothing until every file is written. A
+    failure, also one between the final renames, puts older files back and
+    leaves no trace of this call. Only a stop of the calling process between
+    the renames can leave some of them undone.
+    """
+    jvm, conf = _hadoop(spark)
+    path = jvm.org.apache.hadoop.fs.Path
+    staging = f"{root.rstrip('/')}/_run-{uuid.uuid4().hex}"
+    fs = path(staging).getFileSystem(conf)
+    moved: list[tuple[str, str, bool]] = []
+    try:
+        written = {target: write_single_csv(rows, f"{staging}/{i}.csv", order)
+                   for i, (rows, target, order) in enumerate(files)}
+        for i, (target, n) in enumerate(written.items()):
+            if n:
+                replaced = fs.exists(path(target))
+                if replaced:
+                    _move_over(spark, target, f"{staging}/old-{i}.csv")
+                moved.append((target, f"{staging}/old-{i}.csv", replaced))
+                _move_over(spark, f"{staging}/{i}.csv", target)
+        return written
+    except BaseException:
+        for target, old, replaced in moved:
+            if replaced:
+                _move_over(spark, old, target)
+            else:
+                fs.delete(path(target), False)  # written by this call, if at all
+        raise
+    finally:
+        fs.delete(path(staging), True)
+
+
 def write_csv_per_value(df: DataFrame, column: str, order_by: list[str], target_for
                         ) -> dict:
     """Write one CSV file per distinct value of ``column``; returns {value: target path}.
