@@ -16,10 +16,11 @@ repaired in pieces on many machines, with the result of one pass over it.
 
 from __future__ import annotations
 
+import itertools
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from attemptflow.session import shared_dir
@@ -29,6 +30,7 @@ START, SYSTEM, USER, ASSISTANT = range(4)
 NAMES = ("", *ROLES)
 MERGE, RELABEL, UNKNOWN, INSERT = 1, 2, 1, 3
 FAR = 10**15  # cost of what isn't allowed
+MARKER = re.compile(r"<\|(im_start|im_end)\|>")  # in a text, it gets a blank, so that it opens or ends no turn
 
 
 def _step(before: int, after: int) -> tuple[int, tuple[int, ...], bool]:
@@ -92,7 +94,7 @@ def rendered(turns: list[tuple], states: list[int], entry: int, last: bool) -> I
             yield None, NAMES[missing], "insert", _opening(before, missing)
             before = missing
         action = "merge" if merged else "keep" if role == NAMES[state] else "relabel"
-        yield turn, NAMES[state], action, ("\n" if merged else _opening(before, state)) + (text or "")
+        yield turn, NAMES[state], action, ("\n" if merged else _opening(before, state)) + MARKER.sub(r"< |\1|>", text or "")
         before = state
     if last:
         for missing in ENDINGS[before]:
@@ -104,18 +106,13 @@ def _opening(before: int, state: int) -> str:
     return ("" if before == START else "<|im_end|>\n") + f"<|im_start|>{NAMES[state]}\n"
 
 
-def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, list[tuple]]]:
-    """The conversations of a sorted partition, one after the other."""
-    current, turns = None, []
-    for batch in batches:
-        for conv, *turn in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "turn", "role", "text"))):
-            if turns and conv != current:
-                yield current, turns
-                turns = []
-            current = conv
-            turns.append(tuple(turn))
-    if turns:
-        yield current, turns
+def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int | None, list[tuple]]]:
+    """The conversations of sorted parts: part, place in the part, ``conv_id`` and turns."""
+    names = ("part", "conv_id", "turn", "role", "text")
+    rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in names)))
+    for part, own in itertools.groupby(rows, key=lambda row: row[0]):
+        for place, (conv, turns) in enumerate(itertools.groupby(own, key=lambda row: row[1])):
+            yield part, place, conv, [turn[2:] for turn in turns]
 
 
 def _matrix(turns: list[tuple]) -> list[int]:
@@ -127,19 +124,17 @@ EDGES = "part int, conv_id long, place int, costs array<long>"
 
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cost matrices of a partition's first and last conversation, which others may continue."""
+    """Cost matrices of a part's first and last conversation, which others may continue."""
     found, last = [], None
-    for place, (conv, turns) in enumerate(_conversations(batches)):
-        last = (place, conv, turns)
-        if place == 0:
-            found.append((0, conv, _matrix(turns)))
-    if last and last[0] > 0:
-        found.append((last[0], last[1], _matrix(last[2])))
-    part = TaskContext.get().partitionId()
+    for last in _conversations(batches):
+        if last[1] == 0:
+            found.append(last)
+    if last and last[1] > 0:
+        found.append(last)
+    parts, places, convs, turns = zip(*found) if found else ((),) * 4
     yield pa.RecordBatch.from_arrays(
-        [pa.array([part] * len(found), pa.int32()), pa.array([c for _, c, _ in found], pa.int64()),
-         pa.array([p for p, _, _ in found], pa.int32()), pa.array([m for _, _, m in found], pa.list_(pa.int64()))],
-        ["part", "conv_id", "place", "costs"])
+        [pa.array(parts, pa.int32()), pa.array(convs, pa.int64()), pa.array(places, pa.int32()),
+         pa.array(map(_matrix, turns), pa.list_(pa.int64()))], ["part", "conv_id", "place", "costs"])
 
 
 def joined_states(stretches: list[list[int]]) -> list[tuple[int, int | None]]:
@@ -165,7 +160,8 @@ def repair_roles(turns: DataFrame) -> DataFrame:
 
     Takes ``conv_id``, ``turn``, ``role``, ``text``; other columns are ignored.
     Turns are ordered by ``turn``, nulls first, and ties by role and text; a
-    repeated row is a turn of its own and merges with its copy. Roles other
+    repeated row is a turn of its own and merges with its copy. Turn markers
+    in a text lose their meaning by a blank after the ``<``. Roles other
     than system, user and assistant, in any letter case, count as unknown. Null
     text is empty. Rows with a null conv_id form one conversation. Returns, in
     the order of ``conv_id``, ``part``, ``line``, one row per turn plus one for
@@ -181,10 +177,11 @@ def repair_roles(turns: DataFrame) -> DataFrame:
         F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
         F.lower(F.trim("role")).alias("role"), F.col("text").cast("string").alias("text"),
         F.monotonically_increasing_id().alias("copy"))
-    # The checkpoint keeps partitions and their order for the second pass.
-    dealt = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("copy").checkpoint()
+    # The checkpoint keeps the parts and their order for the second pass, whatever task then reads them.
+    dealt = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("copy").withColumn(
+        "part", F.spark_partition_id()).checkpoint()
     edges = sorted(dealt.mapInArrow(_edges, EDGES).collect(), key=lambda e: (e.part, e.place))
-    # Two rows per partition: the stretches of conversations that cross partitions.
+    # Two rows per part: the stretches of conversations that cross parts.
     chains: list[list] = []
     for e in edges:
         if chains and chains[-1][-1].conv_id == e.conv_id and chains[-1][-1].part != e.part:
@@ -197,8 +194,8 @@ def repair_roles(turns: DataFrame) -> DataFrame:
             fixed[e.part, e.place] = (entry, leave, i == len(chain) - 1)
 
     def repaired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, out = TaskContext.get().partitionId(), []
-        for place, (conv, own) in enumerate(_conversations(batches)):
+        out = []
+        for part, place, conv, own in _conversations(batches):
             entry, leave, last = fixed.get((part, place), (START, None, True))
             states = best_states([role for _, role, _ in own], entry, leave)
             out += [(conv, part, line, *row) for line, row in enumerate(rendered(own, states, entry, last))]
