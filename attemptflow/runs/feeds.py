@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from attemptflow.runs._common import folder_responses, folder_table, store_copy
 from attemptflow.sinks.warehouse import API_RESPONSES
-from attemptflow.streaming import api_feed
+from attemptflow.streaming import api_feed, inactivity
 
 
 def fetch_api_week(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,3 +33,31 @@ def stream_api_pages(spark: SparkSession, tables_dir: str, step: dt.timedelta =
         api_feed.stream_api_pages(wh, fetch, f"{run_dir}/checkpoints/api_pages", first,
                                   last + dt.timedelta(microseconds=1), step)
     return wh.table(wh.ensure(api_feed.API_PAGES).name)
+
+
+# Reference SQL (DuckDB) for inactive_learners with its default pause.
+INACTIVE_LEARNERS_SQL = """
+WITH used AS (
+  SELECT DISTINCT lti_user_id, created_at FROM raw_stats WHERE lti_user_id IS NOT NULL AND created_at IS NOT NULL
+), following AS (
+  SELECT lti_user_id, created_at AS last_attempt_at,
+         lead(created_at) OVER (PARTITION BY lti_user_id ORDER BY created_at) AS returned_at
+  FROM used
+)
+SELECT lti_user_id, last_attempt_at, returned_at FROM following
+WHERE coalesce(returned_at, (SELECT max(created_at) FROM used)) - last_attempt_at >= INTERVAL 336 HOUR
+"""
+
+
+def inactive_learners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Breaks of two weeks or more in each learner's practice, found while one week after the other is read."""
+    wh, run_dir = store_copy(spark, tables_dir, ())
+    raw = folder_table(spark, tables_dir, "raw_stats")
+    first, last = raw.agg(F.min("upload_period"), F.max("upload_period")).first()
+
+    def attempts(start: dt.date, end: dt.date) -> DataFrame:
+        return raw.where((F.col("upload_period") >= start) & (F.col("upload_period") < end))
+
+    if first is not None:
+        inactivity.stream_inactive_learners(wh, attempts, f"{run_dir}/checkpoints/inactivity", first, last)
+    return inactivity.inactive_learners(wh)

@@ -1,25 +1,21 @@
 """Following the attempts API: every new response is landed once.
 
-The stream's source is a clock. It gives one window of time after the other,
-and its offsets, kept in the checkpoint, say up to when the API was read. Each
-micro-batch asks for the responses of its window only. A window that was
-finished is never asked for again; one that was interrupted is asked for with
-the same bounds, and what it had landed already is left out.
+Each micro-batch asks for the responses of one window of time (``clock``), so a
+load never fetches whole weeks again. After a stop within a window, only what
+it hadn't landed yet is added.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+from pyspark.sql.streaming import StreamingQuery
 
 from attemptflow.sinks.warehouse import TableSpec, Warehouse
-from attemptflow.streaming.common import run_batches
+from attemptflow.streaming.clock import follow_clock
 
 API_PAGES = TableSpec(
     "api_page_responses",
@@ -28,73 +24,20 @@ API_PAGES = TableSpec(
     "requested_start", ("response_id",))
 
 
-class ClockReader(SimpleDataSourceStreamReader):
-    """Windows of ``step`` seconds from ``begin`` on, none of them past ``until`` or the present."""
-
-    def __init__(self, options: dict[str, str]):
-        self.begin = options["begin"]
-        self.step = dt.timedelta(seconds=float(options["step"]))
-        self.until = options.get("until")
-        self.delay = dt.timedelta(seconds=float(options.get("delay", "0")))
-
-    def initialOffset(self) -> dict:
-        return {"at": self.begin}
-
-    def _end(self) -> dt.datetime:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - self.delay
-        return dt.datetime.fromisoformat(self.until) if self.until else now
-
-    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
-        after = dt.datetime.fromisoformat(start["at"])
-        end = {"at": max(after, min(after + self.step, self._end())).isoformat()}
-        return self.readBetweenOffsets(start, end), end
-
-    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
-        window = tuple(dt.datetime.fromisoformat(o["at"]) for o in (start, end))
-        return iter([window] if window[0] < window[1] else [])
-
-
-class ClockSource(DataSource):
-    """Windows of time as a stream: ``after`` (included) and ``before`` (excluded)."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "api_clock"
-
-    def schema(self) -> str:
-        return "after timestamp_ntz, before timestamp_ntz"
-
-    def simpleStreamReader(self, schema) -> SimpleDataSourceStreamReader:
-        return ClockReader(self.options)
-
-
 def stream_api_pages(wh: Warehouse, fetch: Callable[[dt.datetime, dt.datetime], DataFrame], checkpoint: str,
                      begin: dt.datetime, until: dt.datetime | None = None,
-                     step: dt.timedelta = dt.timedelta(hours=1), delay: dt.timedelta = dt.timedelta(0)):
+                     step: dt.timedelta = dt.timedelta(hours=1), delay: dt.timedelta = dt.timedelta(0)
+                     ) -> StreamingQuery:
     """Land the responses that ``fetch(after, before)`` gives for every window of time since ``begin``.
 
     Responses go to the store's ``api_page_responses`` unchanged, with the ids
-    the API gave them. With ``until`` the job ends there; without it, it follows
-    the present at a distance of ``delay``, for an API that shows new responses
-    late, until the caller stops the returned query.
+    the API gave them. ``delay`` is for an API that shows new responses late;
+    see ``follow_clock`` for the other parameters.
     """
     wh.ensure(API_PAGES)
 
-    def land(windows: DataFrame, _batch: int) -> None:
-        for after, before in windows.collect():  # one window
-            landed = wh.table(API_PAGES.name).where(F.col("fetched_at").between(after, before)).select("response_id")
-            wh.append(API_PAGES.name, fetch(after, before).join(landed, "response_id", "left_anti"))
+    def land(after: dt.datetime, before: dt.datetime) -> None:
+        landed = wh.table(API_PAGES.name).where(F.col("fetched_at").between(after, before)).select("response_id")
+        wh.append(API_PAGES.name, fetch(after, before).join(landed, "response_id", "left_anti"))
 
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    wh.spark.dataSource.register(ClockSource)
-    clock = wh.spark.readStream.format(ClockSource.name()).option("begin", begin.isoformat()).option(
-        "step", str(step.total_seconds())).option("delay", str(delay.total_seconds()))
-    if until is not None:
-        clock = clock.option("until", until.isoformat())
-    query = run_batches(clock.load(), land, checkpoint, output_mode="append", once=False)
-    if until is not None:
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
-    return query
+    return follow_clock(wh.spark, land, checkpoint, begin, until, step, delay)
