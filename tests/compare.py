@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("raw_stats", "api_responses", "agg_stats", "agg_user_attempts", "agg_type_metrics",
-          "report_specs", "readiness_checks", "run_requests")
+          "report_specs", "readiness_checks", "run_requests", "api_page_responses")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
