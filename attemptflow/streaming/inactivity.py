@@ -18,11 +18,11 @@ from attemptflow.operators.learners import joined_spans, learner_breaks, merge_s
 from attemptflow.sinks.warehouse import TableSpec, Warehouse
 from attemptflow.streaming.clock import follow_clock
 
-BUCKETS = 16  # groups of learners whose spans are stored and replaced together
+# ``through`` names the weeks read so far: attempts loaded for weeks before that day.
 PRACTICE_SPANS = TableSpec(
     "practice_spans",
-    "lti_user_id STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, bucket INT",
-    "bucket", ("lti_user_id", "started_at"))
+    "lti_user_id STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, through DATE",
+    "through", ("through", "lti_user_id", "started_at"))
 PAUSE = dt.timedelta(days=14)
 
 
@@ -37,11 +37,14 @@ def stream_inactive_learners(wh: Warehouse, attempts: Callable[[dt.date, dt.date
     wh.ensure(PRACTICE_SPANS)
 
     def add(after: dt.datetime, before: dt.datetime) -> None:
+        spans = wh.table(PRACTICE_SPANS.name)
+        known = spans.where(F.col("through") == after.date()).drop("through")
         fresh = joined_spans(attempts(after.date(), before.date()), pause)
-        known = wh.table(PRACTICE_SPANS.name).drop("bucket")
-        bucket = F.pmod(F.xxhash64("lti_user_id"), F.lit(BUCKETS)).cast("int")
-        with wh.staged(merge_spans(known.union(fresh), pause).withColumn("bucket", bucket)) as spans:
-            wh.replace_partitions(PRACTICE_SPANS.name, spans.repartition("bucket"))
+        wh.replace_partitions(PRACTICE_SPANS.name, merge_spans(known.union(fresh), pause).withColumn(
+            "through", F.lit(before.date())))
+        # Only the batch just done can be repeated, and it needs no older spans than those it started from.
+        for row in spans.where(F.col("through") < after.date()).select("through").distinct().collect():
+            wh.clear_partition(PRACTICE_SPANS.name, row.through)
 
     def midnight(day: dt.date) -> dt.datetime:
         return dt.datetime.combine(day, dt.time())
@@ -56,4 +59,6 @@ def inactive_learners(wh: Warehouse, pause: dt.timedelta = PAUSE) -> DataFrame:
     ``returned_at`` is NULL for learners who are still away at the latest
     attempt of all, so a tutor can write to them before they are back.
     """
-    return learner_breaks(wh.table(PRACTICE_SPANS.name).drop("bucket"), pause)
+    spans = wh.table(PRACTICE_SPANS.name)
+    latest = spans.agg(F.max("through")).first()[0]
+    return learner_breaks(spans.where(F.col("through") == F.lit(latest)).drop("through"), pause)
