@@ -66,19 +66,20 @@ def repeated_words(words: Column, width: int = 3) -> Column:
                                for k in range(width)))
         return F.transform(parts, lambda p: F.xxhash64(*(p[f"w{k}"] for k in range(width))))
 
-    def twice(hashes: Column) -> Column:
-        return let(F.sort_array(hashes), lambda s: F.array_distinct(F.filter(
-            F.slice(s, 2, F.greatest(F.size(s) - 1, F.lit(0))), lambda h, i: s[i] == h)))
+    # Sorted by hash, equal windows are neighbours; their places, sorted, tell how far each one reaches.
+    def places(hashes: Column) -> Column:
+        placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
+        return let(placed, lambda all_placed: F.sort_array(F.transform(F.filter(
+            all_placed, lambda p, i: (F.get(all_placed, i - 1)["hash"] == p["hash"])
+            | (F.get(all_placed, i + 1)["hash"] == p["hash"])), lambda p: p["place"])))
 
-    # The state is ten times the words covered so far plus how many more the last window covers.
-    def covered(state: Column, again: Column) -> Column:
-        return F.when(again, state - state % 10 + 10 + width - 1).when(
-            state % 10 > 0, state + 9).otherwise(state)
+    def covered(found: Column) -> Column:
+        return F.aggregate(F.transform(found, lambda place, i: F.least(
+            F.lit(width), F.get(found, i + 1) - place)), F.lit(0).cast("long"), lambda total, n: total + n)
 
     def total(hashes: Column) -> Column:
-        return let(twice(hashes), lambda found: F.when(F.size(found) == 0, F.lit(0).cast("long")).otherwise(
-            F.aggregate(F.transform(hashes, lambda h: F.array_contains(found, h)), F.lit(0).cast("long"), covered,
-                        lambda s: (s / 10).cast("long") + s % 10)))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(
+            let(places(hashes), covered))
 
     return F.when(F.size(words) > width, let(windows(words), total)).otherwise(F.lit(0).cast("long"))
 

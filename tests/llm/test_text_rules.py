@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from attemptflow.llm import pseudonyms, quality_classifier, quality_rules, secret_ledger
 from attemptflow.session import new_run_dir
 
@@ -81,6 +83,17 @@ def test_quality_counts_equal_plain_python(spark):
     assert quality_rules.judge_quality(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_repeated_words_of_a_long_text(spark):
+    """An invented text whose many windows all occur twice, far apart."""
+    half = [f"{i}" for i in range(60_000)]
+    rng = random.Random(4)
+    mixed = [rng.choice("abcdefgh") for _ in range(300)]
+    for words in (half + half, mixed):
+        row = spark.createDataFrame([(words,)], "words array<string>").select(
+            quality_rules.repeated_words(F.col("words")).alias("n")).first()
+        assert row.n == counted(" ".join(words))[4]
+
+
 def test_rare_languages_are_judged_by_their_own_text(spark):
     # Invented text.
     def text(words, seed):
