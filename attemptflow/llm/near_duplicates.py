@@ -13,7 +13,8 @@ sets. Three observations keep the join small:
   rarer prefix is joined and the longest posting lists are never merged.
 
 Candidates are kept as links of a spanning forest, never as all pairs of a
-group. Groups of candidates are then confirmed block against block.
+group. Large groups are narrowed by their rarest shingles, which takes out
+documents that only share a passage, and then confirmed block against block.
 """
 
 from __future__ import annotations
@@ -263,6 +264,46 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _as_links(links)
 
 
+def _texts_of(texts: DataFrame, families: DataFrame) -> DataFrame:
+    """``rep``, ``family`` and the ``shingles`` of the documents in candidate families."""
+    # A family is named after its smallest member; the comparison lets Spark
+    # derive a Bloom filter that drops other documents before the shuffle.
+    return texts.join(families.where("family <= rep"), "rep").select("rep", "family", "text").mapInArrow(
+        _sets, "rep long, family long, shingles array<long>")
+
+
+def narrowed_families(texts: DataFrame, families: DataFrame) -> DataFrame:
+    """Candidate families, those of more than ``SET_BLOCK`` documents split by their rare shingles.
+
+    A similar pair shares at least ``SIMILARITY_PERCENT`` of each side's
+    shingles. So, with the rarest first, the first shingle that both hold comes
+    before the last ``SIMILARITY_PERCENT`` of either set. Only documents that
+    share one of these stay together, and no similar pair is parted. Documents
+    that merely hold the same licence text or quotation have other shingles
+    there and leave, however many they are.
+    """
+    large = families.groupBy("family").agg(F.count("*").alias("n")).where(F.col("n") > SET_BLOCK).select("family")
+    large = staged(large, "large-families")
+    if large.isEmpty():
+        return families
+    with sql_conf(texts.sparkSession, EARLY_FILTER):
+        sets = staged(_texts_of(texts, families.join(large, "family", "left_semi")), "large-sets")
+    posts = sets.select("family", "rep", F.size("shingles").alias("size"), F.explode("shingles").alias("value"))
+    # Staged before the join, so that Spark can split the rows of a very common shingle.
+    held = staged(posts.groupBy("family", "value").agg(F.count("*").alias("n")).where("n > 1"), "shared-shingles")
+    needed = F.ceil(F.col("size") * SIMILARITY_PERCENT / 100).cast("int")
+    rare = staged(
+        posts.join(held, ["family", "value"]).groupBy("family", "rep", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("held"))
+        .where(F.size("held") >= needed)
+        .select("family", "rep", F.explode(F.slice("held", F.lit(1), F.size("held") - needed + 1)["value"])
+                .alias("value")), "rare-shingles")
+    least = staged(rare.groupBy("family", "value").agg(F.min("rep").alias("least")), "least-holders")
+    links = rare.join(least, ["family", "value"]).select(F.col("rep").alias("u"), F.col("least").alias("v"))
+    parts = connected_components(links).select(F.col("id").alias("rep"), F.col("root").alias("family"))
+    return staged(families.join(large, "family", "left_anti").select("rep", "family").union(parts), "families")
+
+
 def _compare(members: DataFrame) -> DataFrame:
     """Confirmed links within each ``task`` of ``rep``, ``shingles`` rows."""
     return (members.select("task", "rep", "shingles").repartition("task")
@@ -280,12 +321,8 @@ def confirmed_links(texts: DataFrame, families: DataFrame) -> DataFrame:
     """
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / SET_BLOCK).alias("blocks"))
     with sql_conf(texts.sparkSession, EARLY_FILTER):
-        # A family is named after its smallest member; the comparison lets Spark
-        # derive a Bloom filter that drops other documents before the shuffle.
         sets = staged(
-            texts.join(families.where("family <= rep"), "rep").select("rep", "family", "text").mapInArrow(
-                _sets, "rep long, family long, shingles array<long>")
-            .join(sizes, "family")
+            _texts_of(texts, families).join(sizes, "family")
             .withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks"))), "sets")
 
     def task(*parts) -> F.Column:
@@ -336,7 +373,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                   "representatives")
     families = staged(connected_components(candidate_links(reps)).select(
         F.col("id").alias("rep"), F.col("root").alias("family")), "families")
-    links = confirmed_links(rows.withColumnRenamed("doc_id", "rep"), families)
+    texts = rows.withColumnRenamed("doc_id", "rep")
+    links = confirmed_links(texts, narrowed_families(texts, families))
     roots = connected_components(links)
     classes = reps.select("set_key", "rep").join(roots.withColumnRenamed("id", "rep"), "rep", "left").select(
         "set_key", F.coalesce("root", "rep").alias("root"))

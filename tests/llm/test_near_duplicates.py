@@ -59,6 +59,21 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch, blocks):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got) and len(got) == len(rows)
 
 
+def test_documents_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    """Half of each invented text is one passage; only the near copies among them stay together."""
+    monkeypatch.setattr(near_duplicates, "SET_BLOCK", 16)
+    passage = " ".join(f"p{i}" for i in range(100))
+    texts = [f"{passage} " + " ".join(f"own{i}x{k}" for k in range(90)) for i in range(200)]
+    texts[70] = texts[30] + " more"
+    texts[90] = texts[30].replace("own30x5 ", "other ")
+    docs = spark.createDataFrame(list(enumerate(texts)), "rep long, text string")
+    together = docs.selectExpr("rep", "0L AS family")
+    parts = near_duplicates.narrowed_families(docs, together)
+    assert {(r.rep, r.family) for r in parts.collect()} == {(30, 30), (70, 30), (90, 30)}
+    monkeypatch.setattr(near_duplicates, "SET_BLOCK", 200)
+    assert near_duplicates.narrowed_families(docs, together).count() == 200
+
+
 def test_empty_table_and_repeated_ids(spark):
     schema = "doc_id long, text string"
     assert near_duplicates.near_duplicates(spark.createDataFrame([], schema)).collect() == []
