@@ -8,6 +8,7 @@ that holds the content.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -17,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from attemptflow.llm.staging import staged
 
-RULES_VERSION = "2026-01"
-
 # Kind, pattern, and the shortest match (or group, where one is named) that counts.
 RULES = (
     ("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -30,6 +29,15 @@ RULES = (
 )
 KINDS = tuple(kind for kind, _, _ in RULES)
 
+
+def rules_version(rules: tuple) -> str:
+    """A name for ``rules`` that changes with every edit, so that contents are then scanned again."""
+    parts = [(kind, pattern.pattern, pattern.flags, least) for kind, pattern, least in rules]
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
+
+RULES_VERSION = rules_version(RULES)
+
 FINDINGS = "blob string, spans array<struct<kind: string, start: long, end: long>>"
 LEDGER = FINDINGS + ", rules string"
 

@@ -34,6 +34,15 @@ def test_ledger_scans_each_content_once_and_reports_every_path(spark):
     assert secret_ledger.read_ledger(spark, ledger).count() == 8
 
 
+def test_every_edit_of_the_rules_is_a_new_version():
+    rules = secret_ledger.RULES
+    kind, pattern, least = rules[0]
+    edits = [rules, rules[1:], ((kind, pattern, least + 1), *rules[1:]),
+             ((kind, re.compile(pattern.pattern, re.ASCII), least), *rules[1:])]
+    assert len({secret_ledger.rules_version(r) for r in edits}) == len(edits)
+    assert secret_ledger.rules_version(tuple(rules)) == secret_ledger.RULES_VERSION
+
+
 def test_pseudonyms_keep_formats_links_and_all_other_text(spark):
     # Invented personal data.
     text = ("Ana bo.42@mail.example.com, +1 (555) 123-4567; 4041894974608795 or 4041 8949 7460 8795 "
