@@ -100,17 +100,20 @@ def chosen_responses(responses: DataFrame) -> DataFrame:
     ).withColumn("readable", F.col("records").isNotNull())
 
 
-def explode_records(parsed: DataFrame) -> DataFrame:
+def explode_records(parsed: DataFrame, also: tuple[str, ...] = (), outer: bool = False) -> DataFrame:
     """One row per record of parsed responses, position counting from 1.
 
-    Keeps ``record`` (the map of key to JSON text) next to the named fields.
+    Keeps ``record`` (the map of key to JSON text) next to the named fields,
+    and the response's columns in ``also``. With ``outer``, a response without
+    records has one row, whose position is NULL.
     """
+    explode = F.posexplode_outer if outer else F.posexplode
     exploded = parsed.select(
-        "response_id", "requested_start", "page",
-        F.posexplode("records").alias("pos", "record"))
+        "response_id", "requested_start", "page", *also,
+        explode("records").alias("pos", "record"))
     r = F.col("record")
     return exploded.select(
-        "response_id", "requested_start", "page",
+        "response_id", "requested_start", "page", *also,
         (F.col("pos") + 1).cast("int").alias("position"),
         r["lti_user_id"].alias("lti_user_id"),
         r["passback_params"].alias("passback_params"),

@@ -16,6 +16,9 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 # Files in one micro-batch, so that a long backlog is worked off in steps.
 FILES_PER_TRIGGER = 1000
 
+# Rows that the Parquet reader decodes at once where a row may take megabytes; Spark's default is 4096.
+LARGE_ROWS_AT_ONCE = 16
+
 
 def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
                 max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
@@ -41,12 +44,14 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
-                output_mode: str = "update", once: bool = True, rocksdb: bool = False
-                ) -> StreamingQuery:
+                output_mode: str = "update", once: bool = True, rocksdb: bool = False,
+                large_rows: bool = False) -> StreamingQuery:
     """Start ``stream`` with a ``foreachBatch`` sink and a checkpoint.
 
     ``once`` processes everything available and stops (``availableNow``);
-    otherwise the query keeps running and the caller owns it.
+    otherwise the query keeps running and the caller owns it. Batches are
+    cached while they are handled. With ``large_rows``, for rows of megabytes,
+    they are read anew instead, a few rows at a time.
     """
     def persisted(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
@@ -57,9 +62,11 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
 
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(persisted))
+              .foreachBatch(handle if large_rows else persisted))
     writer = writer.trigger(availableNow=True) if once else writer
     settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB} if rocksdb else {}
+    if large_rows:
+        settings["spark.sql.parquet.columnarReaderBatchSize"] = str(LARGE_ROWS_AT_ONCE)
     with sql_conf(stream.sparkSession, settings):
         query = writer.start()
     if once:

@@ -46,32 +46,40 @@ def apply_responses(wh: Warehouse, batch: DataFrame) -> None:
     newer = (candidates.join(stored, list(PAGE_KEY), "left")
              .where(F.col("s_id").isNull()
                     | (F.struct("fetched_at", "response_id") > F.struct("s_at", "s_id")))
-             .select(*PAGE_KEY, "response_id", "fetched_at"))
-    won = (batch.drop("fetched_at").join(newer.select("response_id", "fetched_at"), "response_id")
-           .select("response_id", *PAGE_KEY, "fetched_at", "body", parse_body("body").alias("records")))
-    with wh.staged(won) as winners:
-        if not winners.isEmpty():
+             .select("response_id"))
+    with wh.staged(newer) as newer:
+        if newer.isEmpty():
+            return
+        # Parsing is the expensive step, and a landed file may hold many bodies in one split.
+        won = (batch.join(newer, "response_id", "left_semi").repartition("response_id")
+               .select("response_id", *PAGE_KEY, "fetched_at", F.length("body").cast("int").alias("body_chars"),
+                       parse_body("body").alias("records"))
+               .withColumn("readable", F.col("records").isNotNull()))
+        # Staged as one row per record, since a row with a whole body can have any size.
+        records = explode_records(won, ("fetched_at", "body_chars", "readable"), outer=True).drop("record")
+        with wh.staged(records) as winners:
             _store_winners(wh, winners)
 
 
 def _store_winners(wh: Warehouse, winners: DataFrame) -> None:
-    """Replace the records of the pages that ``winners`` are the chosen responses of."""
-    pages = winners.select(*PAGE_KEY)
-    weeks = [r.requested_start for r in pages.select("requested_start").distinct().collect()]
+    """Replace the records of the pages that ``winners`` are the chosen responses' records of."""
+    # Every response has one row that is its first record or stands for having none.
+    responses = winners.where(F.coalesce("position", F.lit(1)) == 1)
+    weeks = [r.requested_start for r in responses.select("requested_start").distinct().collect()]
     kept = (wh.table(INGEST_RECORDS.name).where(F.col("requested_start").isin(weeks))
-            .join(pages, list(PAGE_KEY), "left_anti"))
-    fresh = explode_records(winners.where(F.col("records").isNotNull())).select(*RECORD_COLUMNS)
-    with wh.staged(kept.unionByName(fresh)) as merged:
+            .join(responses.select(*PAGE_KEY), list(PAGE_KEY), "left_anti"))
+    fresh = winners.where(F.col("position").isNotNull()).select(*RECORD_COLUMNS)
+    with wh.staged(kept) as kept:
+        merged = kept.unionByName(fresh)
         wh.replace_partitions(INGEST_RECORDS.name, merged)
         present = {r.requested_start for r in merged.select("requested_start").distinct().collect()}
     for week in weeks:
         if week not in present:
             wh.clear_partition(INGEST_RECORDS.name, week)
-    wh.upsert(INGEST_QUARANTINE.name, winners.where(F.col("records").isNull()).select(
-        "response_id", "page", F.length("body").cast("int").alias("body_chars"), "requested_start"))
-    wh.upsert(INGEST_PAGES.name, winners.select(
-        "page", "response_id", "fetched_at", F.col("records").isNotNull().alias("readable"),
-        "requested_start"))
+    wh.upsert(INGEST_QUARANTINE.name, responses.where(~F.col("readable")).select(
+        "response_id", "page", "body_chars", "requested_start"))
+    wh.upsert(INGEST_PAGES.name, responses.select(
+        "page", "response_id", "fetched_at", "readable", "requested_start"))
 
 
 def stream_ingest_responses(wh: Warehouse, responses_stream: DataFrame, checkpoint: str,
@@ -80,4 +88,4 @@ def stream_ingest_responses(wh: Warehouse, responses_stream: DataFrame, checkpoi
     for spec in (INGEST_PAGES, INGEST_RECORDS, INGEST_QUARANTINE):
         wh.ensure(spec)
     return run_batches(responses_stream, lambda batch, _: apply_responses(wh, batch), checkpoint,
-                       output_mode="append", once=once)
+                       output_mode="append", once=once, large_rows=True)

@@ -88,3 +88,29 @@ def test_ingest_keeps_latest_good_response_in_any_order(spark, tmp_path):
     got = sorted((tuple(r) for r in wh.table("ingest_records").collect()), key=repr)
     assert got == want
     assert [r.response_id for r in wh.table("ingest_quarantine").collect()] == [5]
+
+
+def test_ingest_stages_records_and_never_whole_bodies(spark, tmp_path, monkeypatch):
+    """A page may be a body of megabytes, so no stored or cached row may hold one."""
+    wh = new_store(spark, tmp_path)
+    columns, cached, read_at_once = set(), [], []
+    staged, apply = wh.staged, ingest.apply_responses
+
+    def watched(wh, batch):
+        cached.append(batch.is_cached)
+        read_at_once.append(int(batch.sparkSession.conf.get("spark.sql.parquet.columnarReaderBatchSize")))
+        apply(wh, batch)
+
+    monkeypatch.setattr(wh, "staged", lambda rows: columns.update(rows.columns) or staged(rows))
+    monkeypatch.setattr(ingest, "apply_responses", watched)
+    rows = [response(1, W1, [record("a"), record("b")]), response(2, W2, []),
+            response(3, W1, None, page=1, body="no JSON")]  # made-up unreadable body
+    landing = str(tmp_path / "landing")
+    land(spark, landing, rows, RESP_DDL, "part")
+    ingest.stream_ingest_responses(
+        wh, file_stream(spark, landing + "/*", spark.createDataFrame([], RESP_DDL).schema), str(tmp_path / "ck"))
+    assert columns and not columns & {"body", "records"}
+    assert cached == [False] and read_at_once[0] <= 64
+    assert sorted((r.response_id, r.position) for r in wh.table("ingest_records").collect()) == [(1, 1), (1, 2)]
+    assert {r.response_id: r.readable for r in wh.table("ingest_pages").collect()} == {1: True, 2: True, 3: False}
+    assert [(r.response_id, r.body_chars) for r in wh.table("ingest_quarantine").collect()] == [(3, 7)]
