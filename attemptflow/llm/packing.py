@@ -30,8 +30,8 @@ END_OF_DOCUMENT = 0
 BLOCK_PIECES = 4096   # pieces that one packing problem has on average
 ISLANDS = 2
 EPOCHS = 2
-GENERATIONS = 3       # crossovers on each island between migrations
-POPULATION = 3
+POPULATION = 8        # packings that an island keeps
+PATIENCE = 20         # generations without a better packing after which an island has settled
 WELL_FILLED = 0.99    # share of a sequence from which a crossover hands it on whole
 
 # The splitting rule and the special token of the byte-level vocabulary.
@@ -159,23 +159,32 @@ def fitness(lengths: np.ndarray, bins: np.ndarray) -> tuple[int, float]:
 
 
 def evolve(lengths: np.ndarray, elites: list[np.ndarray], seed: int) -> np.ndarray:
-    """The best packing of an island after ``GENERATIONS`` crossovers."""
+    """The best packing of an island once it has settled.
+
+    Crossovers go on until no packing can have fewer sequences, or until the
+    best one has stayed the same for ``PATIENCE`` generations.
+    """
     rng = np.random.default_rng(seed)
-    people = list(elites)
-    while len(people) < POPULATION:
+    fewest = -(-int(lengths.sum()) // SEQUENCE_TOKENS)
+    people = [(fitness(lengths, bins), bins) for bins in elites]
+    while len(people) < POPULATION and all(fit[0] > fewest for fit, _ in people):
         noise = rng.random(len(lengths)) * (0 if not people else 40)
         bins = np.full(len(lengths), -1)
         best_fit(lengths, np.argsort(-(lengths + noise), kind="stable"), bins, [])
-        people.append(bins)
-    for _ in range(GENERATIONS):
-        people.sort(key=lambda p: fitness(lengths, p))
-        if fitness(lengths, people[0])[0] == -(-int(lengths.sum()) // SEQUENCE_TOKENS):
-            break  # no packing has fewer sequences
-        other = int(rng.integers(1, len(people)))
-        people[-1] = crossover(lengths, people[0], people[other], rng)
-        people.append(crossover(lengths, people[other], people[0], rng))
-        people = sorted(people, key=lambda p: fitness(lengths, p))[:POPULATION]
-    return min(people, key=lambda p: fitness(lengths, p))
+        people.append((fitness(lengths, bins), bins))
+    people.sort(key=lambda person: person[0])
+    settled = 0
+    while people[0][0][0] > fewest and settled < PATIENCE:
+        best, mother = people[0]
+        father = people[int(rng.integers(1, len(people)))][1]
+        for pair in ((mother, father), (father, mother)):
+            child = crossover(lengths, *pair, rng)
+            fit = fitness(lengths, child)
+            if all(fit != other for other, _ in people):  # packings that repeat leave nothing to cross
+                people.append((fit, child))
+        people = sorted(people, key=lambda person: person[0])[:POPULATION]
+        settled = 0 if people[0][0] < best else settled + 1
+    return people[0][1]
 
 
 def _epoch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

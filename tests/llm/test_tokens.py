@@ -82,6 +82,18 @@ def test_crossover_hands_on_whole_sequences():
     assert np.bincount(child, lengths).max() <= packing.SEQUENCE_TOKENS and np.bincount(child).min() > 0
 
 
+def test_packings_evolve_until_they_settle():
+    """Thirds that fill sequences exactly are hard to find; a few crossovers hardly improve on best fit."""
+    rng = np.random.default_rng(1)
+    a, b = rng.integers(500, 800, 1300), rng.integers(500, 700, 1300)
+    lengths = np.stack([a, b, packing.SEQUENCE_TOKENS - a - b], 1).ravel()
+    loads = []
+    packing.best_fit(lengths, np.argsort(-lengths, kind="stable"), np.full(len(lengths), -1), loads)
+    bins = packing.evolve(lengths, [], 5)
+    assert np.bincount(bins, lengths).max() <= packing.SEQUENCE_TOKENS
+    assert packing.fitness(lengths, bins)[0] <= len(loads) - 4
+
+
 @pytest.mark.parametrize("job", [lambda d: piece_encoding.encode_documents(d, MODEL),
                                  lambda d: packing.pack_documents(d, RANKS)])
 def test_empty_tables(spark, job):
