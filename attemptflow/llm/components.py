@@ -2,45 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from attemptflow.llm.staging import staged
 
 
 def _stars(edges: DataFrame) -> DataFrame:
-    """One large-star and one small-star step: links move towards the smallest id around them."""
-    both = edges.union(edges.select("v", "u"))
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
-    large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
-    large = large.where("u > v").distinct()
-    low = large.groupBy("u").agg(F.min("v").alias("low"))
-    moved = large.join(low, "u").where("v > low").select(F.col("v").alias("u"), F.col("low").alias("v"))
-    return moved.union(low.select("u", F.col("low").alias("v"))).distinct()
+    """One large-star and one small-star step: links move towards the smallest id around them.
+
+    Every link runs from its larger end ``u`` to its smaller end ``v``, so the
+    smallest id around an id is the least ``v`` it links to, or itself.
+    """
+    low = edges.groupBy(F.col("u").alias("v")).agg(F.min("v").alias("low"))
+    large = edges.join(low, "v", "left").select("u", F.coalesce("low", "v").alias("v"))
+    low = F.min("v").over(Window.partitionBy("u"))
+    ends = F.explode(F.array("u", "v")).alias("u")
+    return large.withColumn("low", low).select(ends, F.col("low").alias("v")).where("u > v").distinct()
 
 
-def _state(edges: DataFrame) -> tuple:
-    digest: Column = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
-    return tuple(edges.agg(F.count("*"), digest).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether every component is a star: ids that link to a smaller one have no other link."""
+    ends = edges.select(F.col("u").alias("id"), F.lit(True).alias("leaf")).union(
+        edges.select("v", F.lit(False)))
+    return not ends.groupBy("id").agg(F.count("*").alias("n"), F.max("leaf").alias("leaf")).agg(
+        F.count_if(F.expr("leaf AND n > 1"))).first()[0]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest id reachable from every id of the links ``u``, ``v`` (long).
 
-    Alternates large-star and small-star steps (Kiveris et al., 2014) until the
-    links no longer change, which takes a number of steps that grows with the
-    logarithm of the longest chain. Links stay in tables; only a count and a
-    checksum per step reach the driver. Self-links, nulls and repeated links do
-    no harm: a row ``u = v`` adds nothing, a null on either side is ignored.
+    Alternates large-star and small-star steps (Kiveris et al., 2014) until
+    every component is a star around its smallest id, which takes a number of
+    steps that grows with the logarithm of the longest chain. Links that are
+    stars already take none. Links stay in tables; only a count per step
+    reaches the driver. Self-links, nulls and repeated links do no harm: a row
+    ``u = v`` adds nothing, a null on either side is ignored.
     Returns ``id``, ``root`` for ids that have a link to another id.
     """
     current = staged(edges.where("u != v").select(F.greatest("u", "v").alias("u"),
                                                   F.least("u", "v").alias("v")).distinct(), "links")
-    before = _state(current)
-    while before[0]:
+    while not _settled(current):
         current = staged(_stars(current), "links")
-        after = _state(current)
-        if after == before:
-            break
-        before = after
     roots = current.select(F.col("u").alias("id"), F.col("v").alias("root"))
     return roots.union(current.select(F.col("v").alias("id"), F.col("v").alias("root")).distinct())

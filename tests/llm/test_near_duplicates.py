@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from attemptflow.llm import near_duplicates
+from attemptflow.llm import components, near_duplicates
 from attemptflow.llm.components import connected_components
 
 
@@ -89,6 +89,17 @@ def test_components_of_long_chains_and_stars(spark):
     assert got == {i: 10 for i in range(10, 61)} | {i: 100 for i in [*range(100, 150), 200]}
 
 
+def test_links_that_are_stars_already_take_no_step(spark, monkeypatch):
+    steps = []
+    stars = components._stars
+    monkeypatch.setattr(components, "_stars", lambda edges: steps.append(1) or stars(edges))
+    star = spark.createDataFrame([(i, i % 3) for i in range(3, 60)], "u long, v long")
+    assert {r.id: r.root for r in connected_components(star).collect()} == {i: i % 3 for i in range(60)}
+    assert not steps
+    assert {r.root for r in connected_components(star.union(star.selectExpr("u + 1", "u"))).collect()} == {0}
+    assert steps
+
+
 def test_similar_counts_exactly_at_the_threshold():
     sets = [np.arange(7), np.arange(7 + 1), np.arange(3, 7), np.arange(1, 9)]
     assert near_duplicates.similar(sets).tolist() == [
